@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.jobs.common import models, publish
-from ordermart.plans import marts
+from ordermart.operators.sketches import heavy_hitters
+from ordermart.plans import marts, reports, staging
 from ordermart.schemas import CUSTOMERS, PRODUCTS, history_columns
 
 
@@ -92,3 +93,53 @@ def top_categories(spark: SparkSession, root: str) -> DataFrame:
 def new_vs_returning(spark: SparkSession, root: str) -> DataFrame:
     m = models(spark, root)
     return marts.new_vs_returning(m.fct_orders, m.mart_customer_retention)
+
+
+def revenue_by_city_at_order(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return reports.revenue_by_city(m.fct_orders_table, m.dim_customer)
+
+
+def category_margin_by_month(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return reports.category_margin(m.fct_order_items_table, m.dim_product).select(
+        "month", "category", "revenue", "estimated_cost", "gross_margin", "margin_ratio")
+
+
+def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payment_mix(models(spark, root).fct_orders_table)
+
+
+def order_fulfilment_times(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return reports.fulfilment_times(m.staged("orders"), staging.clean_orders(m.visible("orders")))
+
+
+def order_subtotal_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return reports.subtotal_reconciliation(m.staged("orders"), m.staged("order_items"))
+
+
+def approx_daily_buyers(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Distinct buyers per day estimated with HyperLogLog++ (relative standard deviation ``rsd``)."""
+    rec = marts.recognised(models(spark, root).fct_orders_table)
+    return rec.groupBy("order_date").agg(
+        F.count("order_id").alias("order_count"),
+        F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Median, 90th and 99th percentile of recognised order totals per month (rank error 1/accuracy)."""
+    rec = marts.recognised(models(spark, root).fct_orders_table).where(
+        F.col("order_date").isNotNull() & F.col("total_amount").isNotNull())
+    q = F.percentile_approx(F.col("total_amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
+    agg = rec.groupBy(F.trunc("order_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("order_count"), q.alias("_q"))
+    return agg.select("month", "order_count", *[F.col("_q")[i].cast("double").alias(n)
+                                                 for i, n in enumerate(("p50", "p90", "p99"))])
+
+
+def approx_heavy_products(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
+    lines = marts.recognised(models(spark, root).fct_order_items_table)
+    hh = heavy_hitters(lines, "product_id", "quantity", min_share=min_share)
+    return hh.select("product_id", F.col("approx_share").alias("approx_unit_share"))

@@ -1,0 +1,14 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, used to test them.
+
+Each ``<query>.sql`` file in this folder is one SELECT over the shop's tables
+registered as views under their names.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    folder = resources.files(__name__)
+    return {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}

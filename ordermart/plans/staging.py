@@ -23,7 +23,7 @@ def _newest(df: DataFrame, entity: Entity) -> DataFrame:
     return latest(df, entity.key).select(*entity.staged_columns)
 
 
-def clean_customers(raw: DataFrame) -> DataFrame:
+def clean_customers(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
         clean_text("customer_id").alias("customer_id"),
         clean_text("customer_name").alias("customer_name"),
@@ -32,11 +32,11 @@ def clean_customers(raw: DataFrame) -> DataFrame:
         clean_text("city").alias("city"),
         clean_text("country").alias("country"),
         clean_enum("customer_status", CUSTOMER_STATUSES).alias("customer_status"),
-        "created_at", "updated_at", "ingested_at",
+        "created_at", "updated_at", "ingested_at", *keep,
     )
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
+def clean_products(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
         clean_text("product_id").alias("product_id"),
         clean_text("product_name").alias("product_name"),
@@ -45,11 +45,11 @@ def clean_products(raw: DataFrame) -> DataFrame:
         money("unit_price").alias("unit_price"),
         money("cost").alias("cost"),
         clean_enum("product_status", PRODUCT_STATUSES).alias("product_status"),
-        "created_at", "updated_at", "ingested_at",
+        "created_at", "updated_at", "ingested_at", *keep,
     )
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
+def clean_orders(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
         clean_text("order_id").alias("order_id"),
         clean_text("customer_id").alias("customer_id"),
@@ -63,7 +63,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
         money("discount_amount", "0.00").alias("discount_amount"),
         money("shipping_fee", "0.00").alias("shipping_fee"),
         money("total_amount").alias("total_amount"),
-        "created_at", "updated_at", "ingested_at",
+        "created_at", "updated_at", "ingested_at", *keep,
     )
 
 
@@ -74,7 +74,7 @@ def reconcile_lines(items: DataFrame) -> DataFrame:
             .withColumn("line_amount_diff", (F.col("line_amount") - F.col("calculated_line_amount")).cast(LINE_MONEY)))
 
 
-def clean_order_items(raw: DataFrame) -> DataFrame:
+def clean_order_items(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     cleaned = raw.select(
         clean_text("order_item_id").alias("order_item_id"),
         clean_text("order_id").alias("order_id"),
@@ -83,7 +83,7 @@ def clean_order_items(raw: DataFrame) -> DataFrame:
         money("unit_price").alias("unit_price"),
         money("discount_amount", "0.00").alias("discount_amount"),
         money("line_amount").alias("line_amount"),
-        "created_at", "updated_at", "ingested_at",
+        "created_at", "updated_at", "ingested_at", *keep,
     )
     return reconcile_lines(cleaned)
 
@@ -110,3 +110,24 @@ STAGERS = {
     "orders": stage_orders,
     "order_items": stage_order_items,
 }
+
+
+CLEANERS = {
+    "customers": clean_customers,
+    "products": clean_products,
+    "orders": clean_orders,
+    "order_items": clean_order_items,
+}
+
+
+def newest_raw_rows(visible_raw: DataFrame, entity: Entity, keys: list[str] | None = None) -> DataFrame:
+    """Newest visible raw row per cleaned key, chosen as staging chooses, with raw columns as stored.
+
+    ``keys`` restricts the result to those cleaned keys (filtered before the shuffle).
+    """
+    raw_cols = visible_raw.columns
+    tagged = CLEANERS[entity.name](visible_raw.withColumn("_row", F.struct(*raw_cols)), keep=("_row",))
+    if keys is not None:
+        tagged = tagged.where(F.col(entity.key).isin(list(keys)))
+    ties = [c for c in entity.staged_columns if c not in (entity.key, "updated_at", "ingested_at")]
+    return latest(tagged, entity.key, ties=ties).select("_row.*")
