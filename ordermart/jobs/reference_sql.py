@@ -213,11 +213,21 @@ mart_customer_churn AS (SELECT customer_id, last_order_date,
     AS churn_flag_90d,
   total_orders AS lifetime_orders, total_revenue AS lifetime_revenue FROM mart_customer_retention)"""
 
-TOP_PRODUCTS_CTE = f"""
+PRODUCT_ATTRS_CTE = """
+product_attrs AS (SELECT DISTINCT ON (product_version_sk) product_version_sk, product_name, category
+  FROM dim_product WHERE product_version_sk IS NOT NULL
+  ORDER BY product_version_sk, product_name DESC NULLS LAST, category DESC NULLS LAST)"""
+
+CUSTOMER_ATTRS_CTE = """
+customer_attrs AS (SELECT DISTINCT ON (customer_version_sk) customer_version_sk, city, country
+  FROM dim_customer WHERE customer_version_sk IS NOT NULL
+  ORDER BY customer_version_sk, city DESC NULLS LAST, country DESC NULLS LAST)"""
+
+TOP_PRODUCTS_CTE = PRODUCT_ATTRS_CTE + ",\n" + f"""
 mart_top_products AS (SELECT f.product_id, coalesce(d.product_name, 'unknown') AS product_name,
   coalesce(d.category, 'unknown') AS category, CAST(sum(f.quantity) AS INT) AS units_sold,
   CAST(count(DISTINCT f.order_id) AS BIGINT) AS order_count, CAST(sum(f.line_amount) AS DECIMAL(12,2)) AS revenue
-  FROM fct_order_items f LEFT JOIN dim_product d ON f.product_version_sk = d.product_version_sk
+  FROM fct_order_items f LEFT JOIN product_attrs d ON f.product_version_sk = d.product_version_sk
   WHERE f.{RECOGNISED} GROUP BY 1, 2, 3)"""
 
 
@@ -455,11 +465,11 @@ SELECT customer_id, customer_version_number, email, city, country, customer_stat
   FROM dim_customer WHERE valid_from <= TIMESTAMPTZ '2025-06-30 00:00:00+00'
     AND TIMESTAMPTZ '2025-06-30 00:00:00+00' < valid_to) WHERE rn = 1"""
 
-REVENUE_BY_CITY_AT_ORDER_SQL = _with(*CORE_ORDERS) + f"""
+REVENUE_BY_CITY_AT_ORDER_SQL = _with(*CORE_ORDERS, CUSTOMER_ATTRS_CTE) + f"""
 SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS month, coalesce(d.country, 'unknown') AS country,
   coalesce(d.city, 'unknown') AS city, CAST(count(DISTINCT f.order_id) AS BIGINT) AS order_count,
   CAST(sum(f.total_amount) AS DECIMAL(22,2)) AS net_revenue
-FROM fct_orders f LEFT JOIN dim_customer d ON f.customer_version_sk = d.customer_version_sk
+FROM fct_orders f LEFT JOIN customer_attrs d ON f.customer_version_sk = d.customer_version_sk
 WHERE f.{RECOGNISED} AND f.order_date IS NOT NULL GROUP BY 1, 2, 3"""
 
 PAYMENT_METHOD_MIX_SQL = _with(*CORE_ORDERS, f"""
@@ -469,11 +479,11 @@ g AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, payment_met
 SELECT month, payment_method, CAST(n AS BIGINT) AS order_count, CAST(t AS DECIMAL(22,2)) AS net_revenue,
   CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY month) AS order_share FROM g"""
 
-CATEGORY_MARGIN_BY_MONTH_SQL = _with(*CORE_ITEMS, f"""
+CATEGORY_MARGIN_BY_MONTH_SQL = _with(*CORE_ITEMS, PRODUCT_ATTRS_CTE, f"""
 g AS (SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS month, coalesce(d.category, 'unknown') AS category,
   CAST(sum(f.line_amount) AS DECIMAL(22,2)) AS revenue, CAST(sum(f.estimated_cost_amount) AS DECIMAL(22,2))
   AS estimated_cost, CAST(sum(f.estimated_gross_margin_amount) AS DECIMAL(22,2)) AS gross_margin
-  FROM fct_order_items f LEFT JOIN dim_product d ON f.product_version_sk = d.product_version_sk
+  FROM fct_order_items f LEFT JOIN product_attrs d ON f.product_version_sk = d.product_version_sk
   WHERE f.{RECOGNISED} AND f.order_date IS NOT NULL AND f.product_version_sk IS NOT NULL GROUP BY 1, 2)""") + """
 SELECT month, category, revenue, estimated_cost, gross_margin,
   CASE WHEN revenue <> 0 THEN CAST(gross_margin AS DOUBLE) / CAST(revenue AS DOUBLE) END AS margin_ratio FROM g"""

@@ -25,6 +25,17 @@ def average(total: Column, count: Column, dtype=MONEY) -> Column:
     return F.round(F.try_divide(total, count), 2).cast(dtype)
 
 
+def version_attributes(dim: DataFrame, sk: str, columns: dict[str, str]) -> DataFrame:
+    """One row per version key with the given attributes renamed (``{source: alias}``).
+
+    A history with exactly repeated versions repeats their key; reading one row
+    per key keeps lookups from multiplying fact rows.
+    """
+    picked = dim.where(F.col(sk).isNotNull()).groupBy(F.col(sk).alias("_sk")).agg(
+        F.max(F.struct(*[F.col(c).alias(a) for c, a in columns.items()])).alias("_a"))
+    return picked.select("_sk", *[F.col(f"_a.{a}").alias(a) for a in columns.values()])
+
+
 def daily_revenue(fct_orders: DataFrame) -> DataFrame:
     """Per order day: orders, buyers, gross (subtotal) and net (total) revenue, average order value.
 
@@ -43,8 +54,7 @@ def daily_revenue(fct_orders: DataFrame) -> DataFrame:
 
 def product_sales(fct_order_items: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Units, orders and line revenue per product and the name and category it had when sold."""
-    attrs = dim_product.select(F.col("product_version_sk").alias("_sk"),
-                               F.col("product_name").alias("_name"), F.col("category").alias("_cat"))
+    attrs = version_attributes(dim_product, "product_version_sk", {"product_name": "_name", "category": "_cat"})
     lines = recognised(fct_order_items)
     named = lines.join(attrs, lines["product_version_sk"] == attrs["_sk"], "left")
     return (named.groupBy("product_id",

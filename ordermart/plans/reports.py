@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.plans.marts import UNKNOWN, recognised
+from ordermart.plans.marts import UNKNOWN, recognised, version_attributes
 from ordermart.schemas import WIDE_MONEY
 
 HOUR_MICROS = 3_600_000_000
@@ -116,8 +116,7 @@ def _month(col: str = "order_date") -> Column:
 
 def revenue_by_city(fct_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Monthly recognised revenue by the customer's city and country on the order day."""
-    attrs = dim_customer.select(F.col("customer_version_sk").alias("_sk"), F.col("city").alias("_city"),
-                                F.col("country").alias("_country"))
+    attrs = version_attributes(dim_customer, "customer_version_sk", {"city": "_city", "country": "_country"})
     rec = recognised(fct_orders).where(F.col("order_date").isNotNull())
     j = rec.join(attrs, rec["customer_version_sk"] == attrs["_sk"], "left")
     return (j.groupBy(_month(), F.coalesce("_country", F.lit(UNKNOWN)).alias("country"),
@@ -128,7 +127,7 @@ def revenue_by_city(fct_orders: DataFrame, dim_customer: DataFrame) -> DataFrame
 
 def category_margin(fct_order_items: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Monthly line revenue, estimated cost and gross margin per category at sale time."""
-    attrs = dim_product.select(F.col("product_version_sk").alias("_sk"), F.col("category").alias("_cat"))
+    attrs = version_attributes(dim_product, "product_version_sk", {"category": "_cat"})
     lines = recognised(fct_order_items).where(F.col("order_date").isNotNull()
                                               & F.col("product_version_sk").isNotNull())
     j = lines.join(attrs, lines["product_version_sk"] == attrs["_sk"], "left")
