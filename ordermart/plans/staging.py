@@ -120,14 +120,17 @@ CLEANERS = {
 }
 
 
-def newest_raw_rows(visible_raw: DataFrame, entity: Entity, keys: list[str] | None = None) -> DataFrame:
+def newest_raw_rows(visible_raw: DataFrame, entity: Entity, keys: list[str] | DataFrame | None = None) -> DataFrame:
     """Newest visible raw row per cleaned key, chosen as staging chooses, with raw columns as stored.
 
-    ``keys`` restricts the result to those cleaned keys (filtered before the shuffle).
+    ``keys`` (a list, or a DataFrame with the key column) restricts the result
+    to those cleaned keys; the restriction is applied before the shuffle.
     """
     raw_cols = visible_raw.columns
     tagged = CLEANERS[entity.name](visible_raw.withColumn("_row", F.struct(*raw_cols)), keep=("_row",))
-    if keys is not None:
+    if isinstance(keys, DataFrame):
+        tagged = tagged.join(keys.select(entity.key), entity.key, "left_semi")
+    elif keys is not None:
         tagged = tagged.where(F.col(entity.key).isin(list(keys)))
     ties = [c for c in entity.staged_columns if c not in (entity.key, "updated_at", "ingested_at")]
     return latest(tagged, entity.key, ties=ties).select("_row.*")
