@@ -59,3 +59,41 @@ def dim_customer(history: DataFrame) -> DataFrame:
 
 def dim_product(history: DataFrame) -> DataFrame:
     return dimension(PRODUCTS, history)
+
+
+def run_table(load_runs: DataFrame) -> DataFrame:
+    """Succeeded runs numbered by start time, with their visibility window (epoch).
+
+    A full refresh opens a new epoch; rows landed before it stop being visible.
+    The table has one row per landing run, so it is small enough to broadcast
+    and to number with a single ordered window.
+    """
+    ok = load_runs.where(F.col("run_status") == "succeeded")
+    w = Window.orderBy("started_at", "batch_id")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ok.select(
+        "batch_id", F.col("started_at").alias("_r"),
+        F.row_number().over(w).alias("_run"),
+        F.sum(F.when(F.col("load_mode") == "full_refresh", 1).otherwise(0)).over(upto).alias("_epoch"),
+        F.lead("started_at").over(w).alias("_next_r"))
+
+
+def replay_rows(entity: Entity, raw: DataFrame, runs: DataFrame, cleaner) -> DataFrame:
+    """Cleaned raw rows with the run from which each is visible and its epoch.
+
+    A row of a succeeded batch is visible from that run until the next full
+    refresh.  A row without a batch id cannot be placed in a batch; it is
+    visible from the run during which it was ingested and never expires.
+    Rows of failed or unknown batches are never visible.
+    """
+    cleaned = cleaner(raw, keep=("batch_id",)).where(F.col(entity.key).isNotNull())
+    r = F.broadcast(runs)
+    placed = (cleaned.where(F.col("batch_id").isNotNull())
+              .join(r.select("batch_id", "_run", "_epoch"), "batch_id")
+              .drop("batch_id"))
+    lone = cleaned.where(F.col("batch_id").isNull()).drop("batch_id")
+    lone = (lone.join(r.select("_run", "_r", "_next_r"),
+                      ((F.col("ingested_at") >= F.col("_r")) | ((F.col("_run") == 1) & (F.col("ingested_at") < F.col("_r"))))
+                      & (F.col("_next_r").isNull() | (F.col("ingested_at") < F.col("_next_r"))))
+            .select(*lone.columns, "_run", F.lit(None).cast("long").alias("_epoch")))
+    return placed.unionByName(lone)
