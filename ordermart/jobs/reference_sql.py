@@ -559,4 +559,6 @@ ORACLES = {
     "category_margin_by_month": CATEGORY_MARGIN_BY_MONTH_SQL,
     "hard_deleted_keys": HARD_DELETED_KEYS_SQL,
     "current_vs_staging_counts": CURRENT_VS_STAGING_COUNTS_SQL,
+    "stream_latest_orders": STG_ORDERS_SQL,
+    "stream_daily_revenue": MART_DAILY_REVENUE_SQL,
 }

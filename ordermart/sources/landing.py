@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,13 +51,13 @@ def extract(pages: DataFrame, entity: Entity) -> DataFrame:
     return typed_records(recs, entity)
 
 
-def write_batches(df: DataFrame, path: str) -> None:
-    """Replace the batch partitions present in ``df`` under ``path`` (other batches stay)."""
+def write_batches(df: DataFrame, path: str, parts: tuple[str, ...] = ("batch_id",)) -> None:
+    """Replace the partitions present in ``df`` under ``path`` (other partitions stay)."""
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+        df.write.mode("overwrite").partitionBy(*parts).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -72,52 +73,101 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.createDataFrame([], LOAD_RUNS_SCHEMA)
 
 
+def land_records(pages: DataFrame, target: str, load_runs: DataFrame, source_system: str = SOURCE_SYSTEM,
+                 epoch: int | None = None) -> None:
+    """Write the records of ``pages`` into ``target/raw_<dataset>`` and ``target/quarantine/<dataset>``.
+
+    Pages of batches that ``load_runs`` records as succeeded are skipped.  Output
+    is partitioned by batch (and by ``_epoch`` when given, so that a stream's
+    micro-batches never replace each other and a retried micro-batch replaces
+    only its own output).  The (dataset, batch) pairs seen are kept in
+    ``target/_seen`` so that empty batches are reported too.
+    """
+    spark = pages.sparkSession
+    done = load_runs.where(F.col("run_status") == "succeeded").select(F.col("batch_id").alias("_done"))
+    pending = with_batch(pages).join(done, F.col("batch_id") == F.col("_done"), "left_anti")
+    pending = pending.drop("_done", "batch_id", "_landed_at")
+    parts = ("batch_id", "_epoch") if epoch is not None else ("batch_id",)
+
+    def tagged(df: DataFrame) -> DataFrame:
+        return df.withColumn("_epoch", F.lit(epoch)) if epoch is not None else df
+
+    for name in DATASETS:
+        entity = ENTITIES[name]
+        # Parse once: the typed records are written once and both outputs read them.
+        work = f"{target}/_typed/{name}" + (f"/_epoch={epoch}" if epoch is not None else "")
+        extract(pending, entity).drop("_rec").write.mode("overwrite").parquet(work)
+        typed = spark.read.parquet(work)
+        write_batches(tagged(stamp(typed.where(F.size("_faults") == 0), entity, source_system)),
+                      f"{target}/raw_{name}", parts)
+        write_batches(tagged(typed.where(F.size("_faults") > 0).select(
+            "page_id", "ordinal", "record", F.array_join("_faults", ",").alias("failing_field"), "batch_id")),
+            f"{target}/quarantine/{name}", parts)
+    seen = with_batch(pages).select(F.col("endpoint").alias("dataset"), "batch_id", "_landed_at").distinct()
+    write_batches(tagged(seen), f"{target}/_seen", parts)
+
+
+def _count_by_batch(spark: SparkSession, path: str, name: str) -> DataFrame:
+    data = read_written(spark, path)
+    if data is None:
+        return spark.createDataFrame([], f"batch_id string, {name} bigint")
+    return data.groupBy("batch_id").agg(F.count(F.lit(1)).alias(name))
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A folder this module wrote, or None when it holds no rows (an empty write leaves no data files)."""
+    from ordermart.sources.store import exists
+    if not exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def landing_summary(spark: SparkSession, target: str) -> DataFrame:
+    """Rows appended and quarantined per dataset and batch seen, from what was written."""
+    frames = []
+    for name in DATASETS:
+        appended = _count_by_batch(spark, f"{target}/raw_{name}", "rows_appended")
+        quarantined = _count_by_batch(spark, f"{target}/quarantine/{name}", "rows_quarantined")
+        frames.append(appended.join(quarantined, "batch_id", "full").withColumn("dataset", F.lit(name)))
+    counts = frames[0]
+    for f in frames[1:]:
+        counts = counts.unionByName(f)
+    seen = spark.read.parquet(f"{target}/_seen").select("dataset", "batch_id").distinct()
+    return (seen.join(counts, ["dataset", "batch_id"], "left")
+            .select("dataset", "batch_id",
+                    F.coalesce("rows_appended", F.lit(0)).cast("bigint").alias("rows_appended"),
+                    F.coalesce("rows_quarantined", F.lit(0)).cast("bigint").alias("rows_quarantined")))
+
+
+def record_landed(spark: SparkSession, target: str, load_runs: DataFrame, mode: str = "incremental") -> None:
+    """Record every batch landed under ``target`` and not yet recorded as a succeeded run."""
+    done = load_runs.where(F.col("run_status") == "succeeded").select(F.col("batch_id").alias("_done"))
+    mine = read_log(spark, f"{target}/load_runs").select(F.col("batch_id").alias("_done"))
+    new_runs = (spark.read.parquet(f"{target}/_seen").select("batch_id", "_landed_at").distinct()
+                .join(done.unionByName(mine), F.col("batch_id") == F.col("_done"), "left_anti")
+                .select("batch_id", F.lit(mode).alias("load_mode"), F.col("_landed_at").alias("started_at"),
+                        F.current_timestamp().alias("finished_at"), F.lit("succeeded").alias("run_status")))
+    record_runs(spark, new_runs, f"{target}/load_runs")
+
+
 def land_pages(pages: DataFrame, target: str, load_runs: DataFrame, source_system: str = SOURCE_SYSTEM,
                mode: str = "incremental") -> DataFrame:
     """Land every pending page into ``target/raw_<dataset>`` as daily batches.
 
     ``load_runs`` is the log as it stands (batches it records as succeeded are
-    skipped); new runs are appended to ``target/load_runs`` after all four
+    skipped); new runs are appended to ``target/load_runs`` only after all four
     tables are written.  Uncastable records go to ``target/quarantine/<dataset>``
     with page_id, ordinal, record and failing field.  Returns one row per
     dataset and batch present in the pages: rows_appended, rows_quarantined.
     """
     spark = pages.sparkSession
-    done = load_runs.where(F.col("run_status") == "succeeded").select(F.col("batch_id").alias("_done"))
-    pending = with_batch(pages).join(done, F.col("batch_id") == F.col("_done"), "left_anti").drop("_done")
-    pending = pending.drop("batch_id", "_landed_at")
-
-    summaries = []
-    for name in DATASETS:
-        entity = ENTITIES[name]
-        # Parse once: the typed records are written once and every output reads them.
-        work = f"{target}/_typed/{name}"
-        extract(pending, entity).drop("_rec").write.mode("overwrite").parquet(work)
-        typed = spark.read.parquet(work)
-        write_batches(stamp(typed.where(F.size("_faults") == 0), entity, source_system), f"{target}/raw_{name}")
-        write_batches(typed.where(F.size("_faults") > 0).select(
-            "page_id", "ordinal", "record", F.array_join("_faults", ",").alias("failing_field"), "batch_id"),
-            f"{target}/quarantine/{name}")
-        summaries.append(typed.groupBy("batch_id").agg(
-            F.count_if(F.size("_faults") == 0).alias("rows_appended"),
-            F.count_if(F.size("_faults") > 0).alias("rows_quarantined")).withColumn("dataset", F.lit(name)))
-
-    batches = with_batch(pages).select("batch_id", "_landed_at").distinct()
-    new_runs = batches.join(done, F.col("batch_id") == F.col("_done"), "left_anti").select(
-        "batch_id", F.lit(mode).alias("load_mode"), F.col("_landed_at").alias("started_at"),
-        F.current_timestamp().alias("finished_at"), F.lit("succeeded").alias("run_status"))
-    counts = summaries[0]
-    for s in summaries[1:]:
-        counts = counts.unionByName(s)
-    result = (pages.select(F.col("endpoint").alias("dataset"), batch_of(F.to_date("fetched_at")).alias("batch_id"))
-              .distinct()
-              .join(counts, ["dataset", "batch_id"], "left")
-              .select("dataset", "batch_id",
-                      F.coalesce("rows_appended", F.lit(0)).cast("bigint").alias("rows_appended"),
-                      F.coalesce("rows_quarantined", F.lit(0)).cast("bigint").alias("rows_quarantined")))
+    land_records(pages, target, load_runs, source_system)
     summary_path = f"{target}/_landing_summary/{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-    result.write.parquet(summary_path)
-    record_runs(spark, new_runs, f"{target}/load_runs")
+    landing_summary(spark, target).write.parquet(summary_path)
+    record_landed(spark, target, load_runs, mode)
     return spark.read.parquet(summary_path)
 
 
