@@ -18,6 +18,7 @@ from ordermart.operators.visibility import RunMarks, committed, run_marks
 from ordermart.plans import facts, history, marts, staging
 from ordermart.schemas import CUSTOMERS, ENTITIES, PRODUCTS
 from ordermart.session import new_run_dir
+from ordermart.sources import store
 from ordermart.sources.tables import ShopTables
 
 MODEL_NAMES = (
@@ -29,9 +30,11 @@ MODEL_NAMES = (
 
 class ShopModels:
     def __init__(self, tables: ShopTables, workdir: str | None = None,
-                 histories: dict[str, DataFrame] | None = None, run_ts: Column | None = None):
+                 histories: dict[str, DataFrame] | None = None, run_ts: Column | None = None,
+                 reuse: bool = False):
         self.tables = tables
         self._workdir = workdir
+        self._reuse = reuse
         self._lazy: dict[str, DataFrame] = {}
         self._kept: dict[str, DataFrame] = {}
         self._histories = dict(histories or {})
@@ -56,7 +59,8 @@ class ShopModels:
         """The model written once to the work folder, for use by later models."""
         if name not in self._kept:
             path = f"{self.workdir}/{name}"
-            self._model(name, build).write.mode("overwrite").parquet(path)
+            if not (self._reuse and store.exists(self.spark, f"{path}/_SUCCESS")):
+                self._model(name, build).write.mode("overwrite").parquet(path)
             self._kept[name] = self.spark.read.parquet(path)
         return self._kept[name]
 

@@ -34,3 +34,28 @@ class ShopTables:
     def history(self, entity: Entity | str) -> DataFrame:
         e = ENTITIES[entity] if isinstance(entity, str) else entity
         return self.table(f"{e.name[:-1]}_history")
+
+
+class LandedTables(ShopTables):
+    """The shop's tables plus batches landed since into ``landed`` (raw tables and load log)."""
+
+    def __init__(self, spark: SparkSession, root: str, landed: str):
+        object.__setattr__(self, "spark", spark)
+        object.__setattr__(self, "root", root)
+        object.__setattr__(self, "landed", landed)
+
+    def _extra(self, name: str) -> DataFrame | None:
+        from ordermart.sources.landing import read_written
+        return read_written(self.spark, f"{self.landed.rstrip('/')}/{name}")
+
+    def raw(self, entity: Entity | str) -> DataFrame:
+        base = super().raw(entity)
+        e = ENTITIES[entity] if isinstance(entity, str) else entity
+        extra = self._extra(f"raw_{e.name}")
+        return base if extra is None else base.unionByName(extra.select(*base.columns))
+
+    @property
+    def load_runs(self) -> DataFrame:
+        base = self.table("load_runs")
+        extra = self._extra("load_runs")
+        return base if extra is None else base.unionByName(extra.select(*base.columns))
