@@ -95,3 +95,7 @@ def model_null_counts(spark: SparkSession, root: str) -> DataFrame:
     return union_all(checks.null_counts(name, m.model_table(name)) for name in MODEL_NAMES)
 
 
+
+
+def customer_record_faults(spark: SparkSession, root: str) -> DataFrame:
+    return checks.customer_record_faults(models(spark, root).visible("customers"))

@@ -505,6 +505,24 @@ c AS (SELECT 'customers' AS entity, (SELECT count(*) FROM snap_customers WHERE v
   (SELECT count(*) FROM stg_products))""") + """
 SELECT entity, CAST(o AS BIGINT) AS open_versions, CAST(s AS BIGINT) AS staged_rows, o = s AS agree FROM c"""
 
+_NO_SPACE_AT = "[^@ \\t\\n\\x0B\\f\\r]"
+CUSTOMER_RECORD_FAULTS_SQL = _with(RUNS, _visible("customers")) + f"""
+SELECT customer_id, batch_id, updated_at, faults FROM (
+  SELECT customer_id, batch_id, updated_at, list_filter([
+    CASE WHEN customer_id IS NULL THEN 'missing_customer_id' END,
+    CASE WHEN customer_name IS NULL THEN 'missing_customer_name' END,
+    CASE WHEN email IS NULL THEN 'missing_email' END,
+    CASE WHEN city IS NULL THEN 'missing_city' END,
+    CASE WHEN country IS NULL THEN 'missing_country' END,
+    CASE WHEN customer_status IS NULL THEN 'missing_customer_status' END,
+    CASE WHEN created_at IS NULL THEN 'missing_created_at' END,
+    CASE WHEN updated_at IS NULL THEN 'missing_updated_at' END,
+    CASE WHEN email IS NOT NULL AND NOT regexp_full_match(email,
+      '{_NO_SPACE_AT}+@{_NO_SPACE_AT}*\\.{_NO_SPACE_AT}*') THEN 'bad_email' END,
+    CASE WHEN length(customer_id) > 50 THEN 'too_long_customer_id' END,
+    CASE WHEN length(customer_status) > 30 THEN 'too_long_customer_status' END], lambda x: x IS NOT NULL) AS faults
+  FROM vis_customers) WHERE len(faults) > 0"""
+
 ORACLES = {
     "committed_raw_orders": COMMITTED_RAW_ORDERS_SQL,
     "stg_customers": STG_CUSTOMERS_SQL,
@@ -559,6 +577,7 @@ ORACLES = {
     "category_margin_by_month": CATEGORY_MARGIN_BY_MONTH_SQL,
     "hard_deleted_keys": HARD_DELETED_KEYS_SQL,
     "current_vs_staging_counts": CURRENT_VS_STAGING_COUNTS_SQL,
+    "customer_record_faults": CUSTOMER_RECORD_FAULTS_SQL,
     "stream_latest_orders": STG_ORDERS_SQL,
     "stream_daily_revenue": MART_DAILY_REVENUE_SQL,
 }
