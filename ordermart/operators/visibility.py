@@ -5,7 +5,8 @@ succeeded full refresh; rows without a batch id cannot be placed and stay
 visible.  The rule works on any raw table with a ``batch_id`` column.
 
 The load log has one row per landing run, so its marks (the latest run, the
-latest full refresh and the visible batch ids) are read once per job.  The
+latest full refresh and the visible batch ids) are read once per job; the
+whole-log window that computes them runs over that small table only.  The
 visible ids then select raw rows with an ``IN`` filter, which prunes batch
 partitions of a partitioned raw table at planning time.  When there are more
 visible batches than ``MAX_LISTED_BATCHES`` the same rule runs as a join.
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_LISTED_BATCHES = 20_000
@@ -47,17 +48,21 @@ def succeeded_runs(load_runs: DataFrame) -> DataFrame:
 
 
 def run_marks(load_runs: DataFrame) -> RunMarks:
+    """Read the marks in one small job: the visible batch ids with the two marks on every row."""
     ok = succeeded_runs(load_runs)
-    row = ok.agg(
-        F.unix_micros(F.max("started_at")).alias("last_run"),
-        F.unix_micros(F.max(F.when(F.col("load_mode") == "full_refresh", F.col("started_at")))).alias("last_full"),
-    ).first()
-    last_run, last_full = row["last_run"], row["last_full"]
-    vis = ok.where(F.col("batch_id").isNotNull())
-    if last_full is not None:
-        vis = vis.where(F.col("started_at") >= _ts(last_full))
-    ids = [r[0] for r in vis.select("batch_id").limit(MAX_LISTED_BATCHES + 1).collect()]
-    listed = tuple(sorted(set(ids))) if len(ids) <= MAX_LISTED_BATCHES else None
+    everything = Window.partitionBy()
+    full = F.when(F.col("load_mode") == "full_refresh", F.col("started_at"))
+    marked = ok.select("batch_id", "started_at",
+                       F.unix_micros(F.max("started_at").over(everything)).alias("_last"),
+                       F.unix_micros(F.max(full).over(everything)).alias("_full"))
+    visible = marked.where(F.col("_full").isNull() | (F.unix_micros("started_at") >= F.col("_full")))
+    rows = visible.select("batch_id", "_last", "_full").limit(MAX_LISTED_BATCHES + 1).collect()
+    if not rows:
+        row = ok.agg(F.unix_micros(F.max("started_at")).alias("_last")).first()
+        return RunMarks(row["_last"], None, ())
+    last_run, last_full = rows[0]["_last"], rows[0]["_full"]
+    ids = [r["batch_id"] for r in rows if r["batch_id"] is not None]
+    listed = tuple(sorted(set(ids))) if len(rows) <= MAX_LISTED_BATCHES else None
     return RunMarks(last_run, last_full, listed)
 
 
