@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from ordermart.jobs.common import tables
-from ordermart.operators.scd2_replay import replay
+from ordermart.operators.scd2_replay import candidates, replay
 from ordermart.plans.history import replay_rows, run_table
 from ordermart.plans.staging import clean_customers
 from ordermart.schemas import CUSTOMERS, Entity, history_columns
@@ -35,6 +35,10 @@ def replay_history(spark: SparkSession, entity: Entity, history: DataFrame, raw:
     if not store.exists(spark, f"{rows_path}/_SUCCESS"):
         replay_rows(entity, raw, runs, cleaner).write.mode("overwrite").parquet(rows_path)
     rows = spark.read.parquet(rows_path)
+    cand_path = f"{base}/_candidates"
+    if not store.exists(spark, f"{cand_path}/_SUCCESS"):
+        candidates(rows, entity.key, entity.staged_columns).write.mode("overwrite").parquet(cand_path)
+    cand = spark.read.parquet(cand_path)
     n_runs = runs.count()
 
     done = store.committed_versions(spark, f"{base}/history")
@@ -45,8 +49,13 @@ def replay_history(spark: SparkSession, entity: Entity, history: DataFrame, raw:
         applied, current = 0, history.select(*cols)
     while applied < n_runs:
         last = min(applied + runs_per_step, n_runs)
+        def keep(df: DataFrame, _last: int = last) -> DataFrame:
+            path = f"{base}/_effective/{_last}"
+            df.write.mode("overwrite").parquet(path)
+            return spark.read.parquet(path)
+
         step = replay(current, rows, runs, entity.key, entity.tracked, applied + 1, last,
-                      cumulative=cumulative, close_missing=close_missing).select(*cols)
+                      cumulative=cumulative, close_missing=close_missing, cand=cand, keep=keep).select(*cols)
         path = store.write_version(step, f"{base}/history", seq=last)
         current, applied = spark.read.parquet(path), last
     return current

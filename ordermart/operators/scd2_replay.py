@@ -20,7 +20,7 @@ runs per key) and joins on key; nothing is collected.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,8 +36,19 @@ def _same_tracked(a: str, b: str | None, tracked: Sequence[str]) -> Column:
     return reduce(lambda x, y: x & y, [side(a, c).eqNullSafe(side(b, c)) for c in tracked])
 
 
+def candidates(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Best row per (key, run, epoch) as a struct ``_s`` ordered as staging orders rows.
+
+    A partial aggregate: a key with many rows in one run costs one row per task.
+    """
+    order = ["updated_at", "ingested_at"] + [c for c in columns if c not in (key, "updated_at", "ingested_at")]
+    best = F.struct(*[F.col(c) for c in order])
+    return rows.groupBy(key, "_run", "_epoch").agg(F.max(best).alias("_s"))
+
+
 def replay(history: DataFrame, rows: DataFrame, runs: DataFrame, key: str, tracked: Sequence[str],
-           first_run: int, last_run: int, cumulative: bool = True, close_missing: bool = True) -> DataFrame:
+           first_run: int, last_run: int, cumulative: bool = True, close_missing: bool = True,
+           cand: DataFrame | None = None, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """History after applying runs ``first_run .. last_run`` in order.
 
     ``rows``: cleaned candidate rows (the staged columns) with ``_run`` (index of
@@ -49,13 +60,11 @@ def replay(history: DataFrame, rows: DataFrame, runs: DataFrame, key: str, track
     rows of that run.  ``close_missing`` closes keys absent from a run.
     """
     cols = [c for c in history.columns if c not in ("scd_id", "valid_from", "valid_to")]
-    order = ["updated_at", "ingested_at"] + [c for c in cols if c not in (key, "updated_at", "ingested_at")]
-    best = F.struct(*[F.col(c) for c in order])
-
-    rows = rows.where(F.col("_run") <= last_run)
+    if cand is None:
+        cand = candidates(rows, key, cols)
+    cand = cand.where(F.col("_run") <= last_run)
     if not cumulative:
-        rows = rows.where(F.col("_run") >= first_run)
-    cand = rows.groupBy(key, "_run", "_epoch").agg(F.max(best).alias("_s"))
+        cand = cand.where(F.col("_run") >= first_run)
 
     in_step = (F.col("_run") >= first_run) & (F.col("_run") <= last_run)
     run_info = F.broadcast(runs.select("_run", "_epoch", "_r"))
@@ -116,6 +125,8 @@ def replay(history: DataFrame, rows: DataFrame, runs: DataFrame, key: str, track
            .withColumn("_bound", F.when(present, F.col("_b")).otherwise(F.col("_r")))
            .withColumn("_next", F.lead("_bound").over(ew))
            .withColumn("_n", F.row_number().over(ew)))
+    if keep is not None:
+        eff = keep(eff)
 
     inserts = eff.where(present).select(
         key, *[F.col(f"_cur.{c}").alias(c) for c in cols if c != key],
