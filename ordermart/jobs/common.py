@@ -1,21 +1,62 @@
-"""Helpers shared by the job entry points."""
+"""Helpers shared by the job entry points.
+
+Jobs over the same shop share the models they write: models live in a folder
+named after a fingerprint of the input tables (file counts, sizes and
+modification times) and of the library's code, so a model is built once per
+state of its inputs and every later job reads it.  Any change to an input or
+to the code gives a new folder and a rebuild.
+"""
 
 from __future__ import annotations
 
+import hashlib
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.operators.visibility import RunMarks, run_marks
 from ordermart.plans.models import ShopModels
-from ordermart.session import new_run_dir, prepare
+from ordermart.session import new_run_dir, prepare, shared_root
 from ordermart.sources import store
 from ordermart.sources.tables import ShopTables
 
+MODEL_INPUTS = ("raw_customers", "raw_products", "raw_orders", "raw_order_items", "load_runs",
+                "customer_history", "product_history")
+
+
+def _code_digest() -> str:
+    package = Path(__file__).resolve().parents[1]
+    h = hashlib.sha256()
+    for f in sorted(package.rglob("*.py")):
+        h.update(f.relative_to(package).as_posix().encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()
+
+
+CODE_DIGEST = _code_digest()
+_MARKS: dict[str, RunMarks] = {}
+
 
 def tables(spark: SparkSession, root: str) -> ShopTables:
     return ShopTables(prepare(spark), root)
 
 
-def models(spark: SparkSession, root: str) -> ShopModels:
-    return ShopModels(tables(spark, root))
+def model_dir(spark: SparkSession, root: str) -> str:
+    """Shared folder of the models built from ``root`` in its current state."""
+    paths = [f"{root.rstrip('/')}/{name}.parquet" for name in MODEL_INPUTS]
+    state = repr((CODE_DIGEST, store.fingerprint(spark, paths)))
+    return f"{shared_root(spark)}/ordermart/models/{hashlib.sha256(state.encode()).hexdigest()[:24]}"
+
+
+def models(spark: SparkSession, root: str, shared: bool = True) -> ShopModels:
+    """The model graph of the shop at ``root``; with ``shared`` it reuses models written by earlier jobs."""
+    t = tables(spark, root)
+    if not shared:
+        return ShopModels(t)
+    workdir = model_dir(spark, root)
+    if workdir not in _MARKS:
+        _MARKS[workdir] = run_marks(t.load_runs)
+    return ShopModels(t, workdir=workdir, reuse=True, marks=_MARKS[workdir])
 
 
 def publish(spark: SparkSession, job: str, df: DataFrame, table: str) -> DataFrame:

@@ -74,8 +74,7 @@ def run_table(load_runs: DataFrame) -> DataFrame:
     return ok.select(
         "batch_id", F.col("started_at").alias("_r"),
         F.row_number().over(w).alias("_run"),
-        F.sum(F.when(F.col("load_mode") == "full_refresh", 1).otherwise(0)).over(upto).alias("_epoch"),
-        F.lead("started_at").over(w).alias("_next_r"))
+        F.sum(F.when(F.col("load_mode") == "full_refresh", 1).otherwise(0)).over(upto).alias("_epoch"))
 
 
 def replay_rows(entity: Entity, raw: DataFrame, runs: DataFrame, cleaner) -> DataFrame:
@@ -87,13 +86,15 @@ def replay_rows(entity: Entity, raw: DataFrame, runs: DataFrame, cleaner) -> Dat
     Rows of failed or unknown batches are never visible.
     """
     cleaned = cleaner(raw, keep=("batch_id",)).where(F.col(entity.key).isNotNull())
-    r = F.broadcast(runs)
     placed = (cleaned.where(F.col("batch_id").isNotNull())
-              .join(r.select("batch_id", "_run", "_epoch"), "batch_id")
+              .join(F.broadcast(runs.select("batch_id", "_run", "_epoch")), "batch_id")
               .drop("batch_id"))
+    # The runs' start times, in order (one value per landing run): a row without a batch
+    # belongs to the last run started at or before its ingestion (the first run if none).
+    starts = [r[0] for r in runs.orderBy("_run").select("_r").collect()]
+    started = F.array(*[F.lit(s) for s in starts]) if starts else F.array().cast("array<timestamp>")
+    run_of = F.greatest(F.size(F.filter(started, lambda s: s <= F.col("ingested_at"))), F.lit(1))
     lone = cleaned.where(F.col("batch_id").isNull()).drop("batch_id")
-    lone = (lone.join(r.select("_run", "_r", "_next_r"),
-                      ((F.col("ingested_at") >= F.col("_r")) | ((F.col("_run") == 1) & (F.col("ingested_at") < F.col("_r"))))
-                      & (F.col("_next_r").isNull() | (F.col("ingested_at") < F.col("_next_r"))))
-            .select(*lone.columns, "_run", F.lit(None).cast("long").alias("_epoch")))
+    lone = lone.select(*lone.columns, run_of.cast(placed.schema["_run"].dataType).alias("_run"),
+                       F.lit(None).cast(placed.schema["_epoch"].dataType).alias("_epoch"))
     return placed.unionByName(lone)

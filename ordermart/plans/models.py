@@ -31,8 +31,12 @@ MODEL_NAMES = (
 class ShopModels:
     def __init__(self, tables: ShopTables, workdir: str | None = None,
                  histories: dict[str, DataFrame] | None = None, run_ts: Column | None = None,
-                 reuse: bool = False):
+                 reuse: bool = False, marks: RunMarks | None = None):
+        """``workdir`` holds the written models; with ``reuse`` a model already written
+        there (a complete version) is read instead of rebuilt."""
         self.tables = tables
+        if marks is not None:
+            self.__dict__["marks"] = marks
         self._workdir = workdir
         self._reuse = reuse
         self._lazy: dict[str, DataFrame] = {}
@@ -58,9 +62,10 @@ class ShopModels:
     def _table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The model written once to the work folder, for use by later models."""
         if name not in self._kept:
-            path = f"{self.workdir}/{name}"
-            if not (self._reuse and store.exists(self.spark, f"{path}/_SUCCESS")):
-                self._model(name, build).write.mode("overwrite").parquet(path)
+            base = f"{self.workdir}/{name}"
+            path = store.latest_version(self.spark, base) if self._reuse else None
+            if path is None:
+                path = store.write_version(self._model(name, build), base)
             self._kept[name] = self.spark.read.parquet(path)
         return self._kept[name]
 

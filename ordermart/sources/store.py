@@ -65,3 +65,20 @@ def publish(df: DataFrame, base: str) -> DataFrame:
     """Replace the table at ``base`` by ``df`` (as a new version) and read it back."""
     path = write_version(df, base)
     return df.sparkSession.read.parquet(path)
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int, int]]:
+    """(path, files, bytes, newest modification) of each path, from a recursive file listing."""
+    out = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        files = size = newest = 0
+        if fs.exists(p):
+            it = fs.listFiles(p, True)
+            while it.hasNext():
+                st = it.next()
+                files += 1
+                size += int(st.getLen())
+                newest = max(newest, int(st.getModificationTime()))
+        out.append((path, files, size, newest))
+    return out
