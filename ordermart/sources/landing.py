@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.schemas import BATCH_PREFIX, ENTITIES, LOAD_RUNS_SCHEMA, Entity
-from ordermart.sources.pages import typed_records, unnest_pages
+from ordermart.sources.pages import typed_any, typed_records, unnest_pages
 
 DATASETS = ("customers", "products", "orders", "order_items")
 SOURCE_SYSTEM = "shop_api"
@@ -75,7 +75,7 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
 
 def land_records(pages: DataFrame, target: str, load_runs: DataFrame, source_system: str = SOURCE_SYSTEM,
                  epoch: int | None = None) -> None:
-    """Write the records of ``pages`` into ``target/raw_<dataset>`` and ``target/quarantine/<dataset>``.
+    """Write the records of ``pages`` into ``target/raw_<dataset>`` and ``target/quarantine`` (by dataset).
 
     Pages of batches that ``load_runs`` records as succeeded are skipped.  Output
     is partitioned by batch (and by ``_epoch`` when given, so that a stream's
@@ -92,26 +92,23 @@ def land_records(pages: DataFrame, target: str, load_runs: DataFrame, source_sys
     def tagged(df: DataFrame) -> DataFrame:
         return df.withColumn("_epoch", F.lit(epoch)) if epoch is not None else df
 
-    for name in DATASETS:
-        entity = ENTITIES[name]
-        # Parse once: the typed records are written once and both outputs read them.
-        work = f"{target}/_typed/{name}" + (f"/_epoch={epoch}" if epoch is not None else "")
-        extract(pending, entity).drop("_rec").write.mode("overwrite").parquet(work)
-        typed = spark.read.parquet(work)
-        write_batches(tagged(stamp(typed.where(F.size("_faults") == 0), entity, source_system)),
-                      f"{target}/raw_{name}", parts)
-        write_batches(tagged(typed.where(F.size("_faults") > 0).select(
-            "page_id", "ordinal", "record", F.array_join("_faults", ",").alias("failing_field"), "batch_id")),
-            f"{target}/quarantine/{name}", parts)
+    # Parse once for all endpoints; every output reads the typed records.
+    entities = [ENTITIES[n] for n in DATASETS]
+    work = f"{target}/_typed" + (f"/_epoch={epoch}" if epoch is not None else "")
+    recs = with_batch(unnest_pages(pending.where(F.col("endpoint").isin(list(DATASETS))), keep_variant=True))
+    typed_any(recs, entities).drop("_rec").write.mode("overwrite").partitionBy("endpoint").parquet(work)
+    typed = read_written(spark, work)
     seen = with_batch(pages).select(F.col("endpoint").alias("dataset"), "batch_id", "_landed_at").distinct()
     write_batches(tagged(seen), f"{target}/_seen", parts)
-
-
-def _count_by_batch(spark: SparkSession, path: str, name: str) -> DataFrame:
-    data = read_written(spark, path)
-    if data is None:
-        return spark.createDataFrame([], f"batch_id string, {name} bigint")
-    return data.groupBy("batch_id").agg(F.count(F.lit(1)).alias(name))
+    if typed is None:
+        return
+    for name in DATASETS:
+        mine = typed.where((F.col("endpoint") == name) & (F.size("_faults") == 0))
+        write_batches(tagged(stamp(mine, ENTITIES[name], source_system)), f"{target}/raw_{name}", parts)
+    bad = typed.where(F.size("_faults") > 0).select(
+        F.col("endpoint").alias("dataset"), "page_id", "ordinal", "record",
+        F.array_join("_faults", ",").alias("failing_field"), "batch_id")
+    write_batches(tagged(bad), f"{target}/quarantine", ("dataset", *parts))
 
 
 def read_written(spark: SparkSession, path: str) -> DataFrame | None:
@@ -126,16 +123,16 @@ def read_written(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def landing_summary(spark: SparkSession, target: str) -> DataFrame:
-    """Rows appended and quarantined per dataset and batch seen, from what was written."""
-    frames = []
-    for name in DATASETS:
-        appended = _count_by_batch(spark, f"{target}/raw_{name}", "rows_appended")
-        quarantined = _count_by_batch(spark, f"{target}/quarantine/{name}", "rows_quarantined")
-        frames.append(appended.join(quarantined, "batch_id", "full").withColumn("dataset", F.lit(name)))
-    counts = frames[0]
-    for f in frames[1:]:
-        counts = counts.unionByName(f)
+    """Rows appended and quarantined per dataset and batch seen, from the typed records written."""
+    typed = read_written(spark, f"{target}/_typed")
     seen = spark.read.parquet(f"{target}/_seen").select("dataset", "batch_id").distinct()
+    if typed is None:
+        counts = spark.createDataFrame([], "dataset string, batch_id string, rows_appended bigint, "
+                                           "rows_quarantined bigint")
+    else:
+        counts = typed.groupBy(F.col("endpoint").alias("dataset"), "batch_id").agg(
+            F.count_if(F.size("_faults") == 0).alias("rows_appended"),
+            F.count_if(F.size("_faults") > 0).alias("rows_quarantined"))
     return (seen.join(counts, ["dataset", "batch_id"], "left")
             .select("dataset", "batch_id",
                     F.coalesce("rows_appended", F.lit(0)).cast("bigint").alias("rows_appended"),
@@ -159,7 +156,7 @@ def land_pages(pages: DataFrame, target: str, load_runs: DataFrame, source_syste
 
     ``load_runs`` is the log as it stands (batches it records as succeeded are
     skipped); new runs are appended to ``target/load_runs`` only after all four
-    tables are written.  Uncastable records go to ``target/quarantine/<dataset>``
+    tables are written.  Uncastable records go to ``target/quarantine`` (by dataset)
     with page_id, ordinal, record and failing field.  Returns one row per
     dataset and batch present in the pages: rows_appended, rows_quarantined.
     """
