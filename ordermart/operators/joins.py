@@ -28,25 +28,21 @@ def as_of(facts: DataFrame, dim: DataFrame, key: str, at: str, fact_key: str | S
     ``[valid_from, valid_to)`` contains the fact's ``at``; the highest ``rank`` wins when
     several do.  ``take`` maps dim columns to output names (NULL when nothing matches).
 
-    Facts with a NULL key or time skip the join.  When ``hot`` (a small frame of hot key
-    values in ``_hot_key``, e.g. from :func:`hot_keys` on a cheap input) is given, the
-    facts of those keys are spread over ``salt_buckets`` tasks and their few dim rows
-    are copied to each bucket, so one hot key does not end up in a single task.
-    Without it, AQE's skew-join handling splits oversized partitions at run time.  The
-    pick of the highest rank reuses the join's partitioning and adds no shuffle.
+    Facts with a NULL key join on a synthetic key that matches nothing, so they are
+    spread over tasks instead of meeting in one.  When ``hot`` (a small frame of hot
+    key values in ``_hot_key``, e.g. from :func:`hot_keys`) is given, the facts of those
+    keys are spread over ``salt_buckets`` tasks and their few dim rows are copied to
+    each bucket.  Without it, AQE's skew-join handling splits oversized partitions at
+    run time.  The pick of the highest rank reuses the join's partitioning.
     """
     fkeys = [fact_key] if isinstance(fact_key, str) else list(fact_key)
     out_cols = facts.columns + list(take.values())
-    typed_nulls = {name: dim.schema[src].dataType for src, name in take.items()}
+    unmatched = F.concat(F.lit("\u0000"), F.xxhash64(*fkeys).cast("string"))
+    probing = facts.withColumn("_jk", F.coalesce(F.col(key).cast("string"), unmatched))
 
-    probe_ok = F.col(key).isNotNull() & F.col(at).isNotNull()
-    skipped = facts.where(~probe_ok).select(
-        *facts.columns, *[F.lit(None).cast(t).alias(n) for n, t in typed_nulls.items()])
-    probing = facts.where(probe_ok)
-
-    d = dim.select(F.col(key).alias("_dk"), F.col(valid_from).alias("_vf"), F.col(valid_to).alias("_vt"),
-                   F.col(rank).alias("_rank"), *[F.col(src).alias(f"_t_{name}") for src, name in take.items()])
-    d = d.where(F.col("_dk").isNotNull())
+    d = dim.where(F.col(key).isNotNull()).select(
+        F.col(key).cast("string").alias("_dk"), F.col(valid_from).alias("_vf"), F.col(valid_to).alias("_vt"),
+        F.col(rank).alias("_rank"), *[F.col(src).alias(f"_t_{name}") for src, name in take.items()])
 
     salted = hot is not None and salt_buckets > 1
     if salted:
@@ -60,16 +56,16 @@ def as_of(facts: DataFrame, dim: DataFrame, key: str, at: str, fact_key: str | S
                                                     F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
                                              .otherwise(F.array(F.lit(0)))))
              .drop("_hot_key"))
-        cond = (probing[key] == d["_dk"]) & (probing["_salt"] == d["_dsalt"])
+        cond = (probing["_jk"] == d["_dk"]) & (probing["_salt"] == d["_dsalt"])
     else:
-        cond = probing[key] == d["_dk"]
+        cond = probing["_jk"] == d["_dk"]
     cond = cond & (probing[at] >= d["_vf"]) & (probing[at] < d["_vt"])
     joined = probing.join(d, cond, "left")
-    w_part = [F.col(key)] + ([F.col("_salt")] if salted else []) + [F.col(k) for k in fkeys]
+    w_part = [F.col("_jk")] + ([F.col("_salt")] if salted else []) + [F.col(k) for k in fkeys]
     w = Window.partitionBy(*w_part).orderBy(F.col("_rank").desc_nulls_last())
-    picked = (joined.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-              .select(*facts.columns, *[F.col(f"_t_{name}").alias(name) for name in take.values()]))
-    return picked.unionByName(skipped).select(*out_cols)
+    picked = joined.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return picked.select(*facts.columns, *[F.col(f"_t_{name}").alias(name) for name in take.values()]) \
+                 .select(*out_cols)
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import as_of
+from ordermart.operators.joins import as_of, hot_keys
 from ordermart.schemas import MONEY
 
 ORDER_FACT_COLUMNS = (
@@ -48,21 +48,28 @@ def with_margin(items: DataFrame) -> DataFrame:
                         (F.col("line_amount") - F.col("estimated_cost_amount")).cast(MONEY)))
 
 
-def item_facts(stg_order_items: DataFrame, fct_orders: DataFrame, dim_product: DataFrame) -> DataFrame:
+HOT_PRODUCT_SHARE = 0.02
+
+
+def item_facts(stg_order_items: DataFrame, fct_orders: DataFrame, dim_product: DataFrame,
+               hot_share: float | None = HOT_PRODUCT_SHARE) -> DataFrame:
     """Every staged line with its order header, both version keys, list price, cost and margin.
 
     Lines whose order is missing keep NULL header columns and get no product
-    version (there is no order day to look it up at).
+    version (there is no order day to look it up at).  A few products can hold
+    a large share of all lines; products above ``hot_share`` of the lines are
+    salted across tasks in the version lookup.
     """
     header = fct_orders.select(
         F.col("order_id").alias("_oid"), "customer_id", "customer_version_sk", "order_date", "order_status",
         "payment_method", "shipping_city", "shipping_country")
     lines = stg_order_items.join(header, stg_order_items["order_id"] == header["_oid"], "left").drop("_oid")
     probe = lines.withColumn("_at", F.to_timestamp("order_date"))
+    hot = hot_keys(stg_order_items, "product_id", hot_share) if hot_share else None
     joined = as_of(probe, dim_product, key="product_id", at="_at", fact_key="order_item_id",
                    take={"product_version_sk": "product_version_sk", "unit_price": "product_unit_price_at_order",
                          "cost": "product_cost_at_order"},
-                   rank="product_version_number")
+                   rank="product_version_number", hot=hot)
     facts = with_margin(
         joined.withColumnRenamed("unit_price", "sold_unit_price")
         .withColumnRenamed("discount_amount", "item_discount_amount")
