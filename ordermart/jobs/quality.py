@@ -9,6 +9,7 @@ from ordermart.jobs.common import models
 
 from ordermart.plans import checks
 from ordermart.plans.models import MODEL_NAMES, ShopModels
+from ordermart.schemas import ENTITIES
 from ordermart.operators.quality import union_all
 
 
@@ -99,3 +100,18 @@ def model_null_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_record_faults(spark: SparkSession, root: str) -> DataFrame:
     return checks.customer_record_faults(models(spark, root).visible("customers"))
+
+
+def product_record_faults(spark: SparkSession, root: str) -> DataFrame:
+    """Visible raw product rows breaking the source's record contract, with every fault named."""
+    return checks.record_faults(models(spark, root).visible("products"), ENTITIES["products"])
+
+
+def order_record_faults(spark: SparkSession, root: str) -> DataFrame:
+    """Visible raw order rows breaking the source's record contract, with every fault named."""
+    return checks.record_faults(models(spark, root).visible("orders"), ENTITIES["orders"])
+
+
+def order_item_record_faults(spark: SparkSession, root: str) -> DataFrame:
+    """Visible raw order-line rows breaking the source's record contract, with every fault named."""
+    return checks.record_faults(models(spark, root).visible("order_items"), ENTITIES["order_items"])

@@ -523,6 +523,31 @@ SELECT customer_id, batch_id, updated_at, faults FROM (
     CASE WHEN length(customer_status) > 30 THEN 'too_long_customer_status' END], lambda x: x IS NOT NULL) AS faults
   FROM vis_customers) WHERE len(faults) > 0"""
 
+def _record_faults_sql(entity: str, fields: list[str], non_negative: tuple[str, ...], positive: tuple[str, ...],
+                       lengths: tuple[tuple[str, int], ...]) -> str:
+    cases = [f"CASE WHEN {c} IS NULL THEN 'missing_{c}' END" for c in fields]
+    cases += [f"CASE WHEN {c} < 0 THEN 'negative_{c}' END" for c in non_negative]
+    cases += [f"CASE WHEN {c} <= 0 THEN 'non_positive_{c}' END" for c in positive]
+    cases += [f"CASE WHEN length({c}) > {n} THEN 'too_long_{c}' END" for c, n in lengths]
+    return _with(RUNS, _visible(entity)) + f"""
+SELECT {fields[0]}, batch_id, updated_at, faults FROM (
+  SELECT {fields[0]}, batch_id, updated_at, list_filter([{", ".join(cases)}], lambda x: x IS NOT NULL) AS faults
+  FROM vis_{entity}) WHERE len(faults) > 0"""
+
+
+PRODUCT_RECORD_FAULTS_SQL = _record_faults_sql(
+    "products", ["product_id", "product_name", "category", "brand", "unit_price", "cost", "product_status",
+                 "created_at", "updated_at"], ("unit_price", "cost"), (), (("product_id", 50), ("product_status", 30)))
+ORDER_RECORD_FAULTS_SQL = _record_faults_sql(
+    "orders", ["order_id", "customer_id", "order_date", "order_status", "payment_method", "shipping_city",
+               "shipping_country", "subtotal", "discount_amount", "shipping_fee", "total_amount", "created_at",
+               "updated_at"], ("subtotal", "discount_amount", "shipping_fee", "total_amount"), (),
+    (("order_id", 50), ("customer_id", 50), ("order_status", 30), ("payment_method", 50)))
+ORDER_ITEM_RECORD_FAULTS_SQL = _record_faults_sql(
+    "order_items", ["order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount_amount",
+                    "line_amount", "created_at", "updated_at"], ("unit_price", "discount_amount", "line_amount"),
+    ("quantity",), (("order_item_id", 80), ("order_id", 50), ("product_id", 50)))
+
 ORACLES = {
     "committed_raw_orders": COMMITTED_RAW_ORDERS_SQL,
     "stg_customers": STG_CUSTOMERS_SQL,
@@ -578,6 +603,9 @@ ORACLES = {
     "hard_deleted_keys": HARD_DELETED_KEYS_SQL,
     "current_vs_staging_counts": CURRENT_VS_STAGING_COUNTS_SQL,
     "customer_record_faults": CUSTOMER_RECORD_FAULTS_SQL,
+    "product_record_faults": PRODUCT_RECORD_FAULTS_SQL,
+    "order_record_faults": ORDER_RECORD_FAULTS_SQL,
+    "order_item_record_faults": ORDER_ITEM_RECORD_FAULTS_SQL,
     "stream_latest_orders": STG_ORDERS_SQL,
     "stream_daily_revenue": MART_DAILY_REVENUE_SQL,
 }

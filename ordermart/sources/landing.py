@@ -218,3 +218,26 @@ def append_rows(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("append").partitionBy("batch_id").parquet(path)
     return df
 
+
+
+def high_water_mark(visible_raw: DataFrame, col: str = "updated_at") -> Column:
+    """Scalar: the greatest ``col`` among the visible raw rows (NULL when there are none)."""
+    return visible_raw.select(F.max(col)).scalar()
+
+
+def incremental_load(records: DataFrame, visible_raw: DataFrame, entity: Entity, target: str, batch_id: str,
+                     ingested_at: str, source_system: str = SOURCE_SYSTEM) -> DataFrame:
+    """Append the source records changed at or after the raw table's mark (everything when there is no mark).
+
+    The mark is inclusive, so the newest rows of the previous load come again;
+    staging keeps one row per key.  Returns the appended rows.
+    """
+    mark = high_water_mark(visible_raw)
+    changed = records.where(mark.isNull() | (F.col("updated_at") >= mark))
+    rows = changed.select(*[n for n, _ in entity.raw_fields],
+                          F.to_timestamp(F.lit(ingested_at)).alias("ingested_at"), F.lit(batch_id).alias("batch_id"),
+                          F.lit(source_system).alias("source_system"),
+                          F.to_json(F.struct(*[n for n, _ in entity.raw_fields])).alias("raw_payload"))
+    path = f"{target}/raw_{entity.name}/{batch_id}"
+    rows.write.mode("overwrite").parquet(path)
+    return records.sparkSession.read.parquet(path)

@@ -69,3 +69,16 @@ def test_full_refresh_refuses_empty_datasets(spark):
                            ("products", 200, '{"data": []}')])
     with pytest.raises(landing.EmptyExtract, match="products"):
         landing.full_refresh(pages, new_run_dir(spark, "test_full_refresh"))
+
+
+def test_incremental_load_uses_an_inclusive_mark(spark):
+    from ordermart.schemas import CUSTOMERS
+    from tests.builders import raw_customer, raw_customers
+    raw = raw_customers(spark, [raw_customer("C1", "2024-01-02 00:00:00", "2024-01-03 02:00:00", "b1"),
+                                raw_customer("C2", "2024-01-01 00:00:00", "2024-01-03 02:00:00", "b1")])
+    source = raw.select(*[n for n, _ in CUSTOMERS.raw_fields])
+    target = new_run_dir(spark, "test_incremental")
+    added = landing.incremental_load(source, raw, CUSTOMERS, target, "b2", "2024-01-04 02:00:00")
+    assert [r["customer_id"] for r in added.collect()] == ["C1"]
+    empty = raw.limit(0)
+    assert landing.incremental_load(source, empty, CUSTOMERS, target, "b3", "2024-01-04 02:00:00").count() == 2
