@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from ordermart.jobs.common import tables
 from ordermart.operators.scd2_replay import candidates, replay
 from ordermart.plans.history import replay_rows, run_table
