@@ -48,8 +48,8 @@ def replay_history(spark: SparkSession, entity: Entity, history: DataFrame, raw:
         applied, current = 0, history.select(*cols)
     while applied < n_runs:
         last = min(applied + runs_per_step, n_runs)
-        def keep(df: DataFrame, _last: int = last) -> DataFrame:
-            path = f"{base}/_effective/{_last}"
+        def keep(df: DataFrame, name: str, _last: int = last) -> DataFrame:
+            path = f"{base}/_{name}/{_last}"
             df.write.mode("overwrite").parquet(path)
             return spark.read.parquet(path)
 

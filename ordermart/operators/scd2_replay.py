@@ -48,7 +48,7 @@ def candidates(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
 
 def replay(history: DataFrame, rows: DataFrame, runs: DataFrame, key: str, tracked: Sequence[str],
            first_run: int, last_run: int, cumulative: bool = True, close_missing: bool = True,
-           cand: DataFrame | None = None, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+           cand: DataFrame | None = None, keep: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """History after applying runs ``first_run .. last_run`` in order.
 
     ``rows``: cleaned candidate rows (the staged columns) with ``_run`` (index of
@@ -97,6 +97,8 @@ def replay(history: DataFrame, rows: DataFrame, runs: DataFrame, key: str, track
     w = Window.partitionBy(key).orderBy("_run")
     ev = (cur.withColumn("_prev", F.lag("_cur").over(w))
           .withColumn("_i", F.row_number().over(w)))
+    if keep is not None:
+        ev = keep(ev, "events")
 
     info = history.groupBy(key).agg(
         F.max(F.greatest("valid_from", "valid_to")).alias("_hmax"),
@@ -126,7 +128,7 @@ def replay(history: DataFrame, rows: DataFrame, runs: DataFrame, key: str, track
            .withColumn("_next", F.lead("_bound").over(ew))
            .withColumn("_n", F.row_number().over(ew)))
     if keep is not None:
-        eff = keep(eff)
+        eff = keep(eff, "effective")
 
     inserts = eff.where(present).select(
         key, *[F.col(f"_cur.{c}").alias(c) for c in cols if c != key],
