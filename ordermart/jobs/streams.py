@@ -15,7 +15,7 @@ from ordermart.session import new_run_dir
 from ordermart.sources import landing, store
 from ordermart.sources.landing import read_written
 from ordermart.streaming import orders as stream_orders
-from ordermart.streaming.sources import run_available, stream_parquet
+from ordermart.streaming.sources import run_available, stream_parquet, use_disk_state
 
 
 def _raw_path(root: str, name: str) -> str:
@@ -26,6 +26,7 @@ def stream_latest_orders(spark: SparkSession, root: str, base: str | None = None
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep staged orders current from appended raw order rows."""
     t = tables(spark, root)
+    use_disk_state(spark)
     base = base or new_run_dir(spark, "stream_latest_orders")
     marks = run_marks(t.load_runs)
     stream = stream_parquet(spark, _raw_path(root, "raw_orders"), t.raw(ORDERS).schema, max_files_per_trigger)
@@ -42,6 +43,7 @@ def stream_daily_revenue(spark: SparkSession, root: str, base: str | None = None
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain daily revenue from appended raw order rows, retracting changed orders from their old day."""
     t = tables(spark, root)
+    use_disk_state(spark)
     base = base or new_run_dir(spark, "stream_daily_revenue")
     marks = run_marks(t.load_runs)
     stream = stream_parquet(spark, _raw_path(root, "raw_orders"), t.raw(ORDERS).schema, max_files_per_trigger)
