@@ -97,12 +97,12 @@ def new_vs_returning(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_by_city_at_order(spark: SparkSession, root: str) -> DataFrame:
     m = models(spark, root)
-    return reports.revenue_by_city(m.fct_orders_table, m.dim_customer)
+    return reports.revenue_by_city(m.fct_orders_table, m.dim_table("customers"))
 
 
 def category_margin_by_month(spark: SparkSession, root: str) -> DataFrame:
     m = models(spark, root)
-    return reports.category_margin(m.fct_order_items_table, m.dim_product).select(
+    return reports.category_margin(m.fct_order_items_table, m.dim_table("products")).select(
         "month", "category", "revenue", "estimated_cost", "gross_margin", "margin_ratio")
 
 

@@ -120,16 +120,16 @@ def hard_deleted_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customers_as_of(spark: SparkSession, root: str, at: str = "2025-06-30 00:00:00") -> DataFrame:
-    dim = models(spark, root).dim_customer
+    dim = models(spark, root).dim_table("customers")
     return reports.versions_as_of(dim, F.to_timestamp(F.lit(at)))
 
 
 def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
-    return reports.price_changes(models(spark, root).dim_product)
+    return reports.price_changes(models(spark, root).dim_table("products"))
 
 
 def customer_status_transitions(spark: SparkSession, root: str) -> DataFrame:
-    return reports.status_transitions(models(spark, root).dim_customer)
+    return reports.status_transitions(models(spark, root).dim_table("customers"))
 
 
 def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:

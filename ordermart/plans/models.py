@@ -117,8 +117,9 @@ class ShopModels:
         return self._model("dim_product", lambda: history.dimension(PRODUCTS, self.snapshot_table("products")))
 
     def dim_table(self, entity: str) -> DataFrame:
-        """The dimension over the written history; cheap to rebuild, so it stays lazy."""
-        return self.dim_customer if entity == "customers" else self.dim_product
+        """The dimension, written once: facts, marts, reports and tests all read it."""
+        name = "dim_customer" if entity == "customers" else "dim_product"
+        return self._table(name, lambda: getattr(self, name))
 
     @property
     def fct_orders(self) -> DataFrame:
