@@ -32,7 +32,7 @@ def stream_latest_orders(spark: SparkSession, root: str, base: str | None = None
     stream = stream_parquet(spark, _raw_path(root, "raw_orders"), t.raw(ORDERS).schema, max_files_per_trigger)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        stream_orders.upsert(batch, f"{base}/state", f"{base}/_work/{epoch}")
+        stream_orders.upsert(batch, f"{base}/state", f"{base}/_work/{epoch}", keep_previous=False)
 
     run_available(stream_orders.latest_orders(stream, marks).writeStream.outputMode("update").foreachBatch(apply),
                   f"{base}/_checkpoint")

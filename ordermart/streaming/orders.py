@@ -41,8 +41,12 @@ def bucket(col: str = "order_id", n: int = STATE_BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
 
 
-def upsert(changed: DataFrame, state_path: str, work_path: str, n_buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Replace the rows of ``changed`` orders in the bucketed state table; returns their previous rows."""
+def upsert(changed: DataFrame, state_path: str, work_path: str, n_buckets: int = STATE_BUCKETS,
+           keep_previous: bool = True) -> DataFrame | None:
+    """Replace the rows of ``changed`` orders in the bucketed state table.
+
+    Returns the orders' previous rows (written to the work folder) when ``keep_previous``.
+    """
     spark = changed.sparkSession
     changed = changed.withColumn("_bucket", bucket("order_id", n_buckets))
     changed.write.mode("overwrite").parquet(f"{work_path}/changed")
@@ -55,10 +59,11 @@ def upsert(changed: DataFrame, state_path: str, work_path: str, n_buckets: int =
         touched = state.join(changed.select("_bucket").distinct(), "_bucket", "left_semi")
         previous = touched.join(changed.select("order_id"), "order_id", "left_semi")
         merged = touched.join(changed.select("order_id"), "order_id", "left_anti").unionByName(changed)
-    previous.write.mode("overwrite").parquet(f"{work_path}/previous")
+    if keep_previous:
+        previous.write.mode("overwrite").parquet(f"{work_path}/previous")
     merged.write.mode("overwrite").parquet(f"{work_path}/merged")
     write_batches(spark.read.parquet(f"{work_path}/merged"), state_path, ("_bucket",))
-    return spark.read.parquet(f"{work_path}/previous")
+    return spark.read.parquet(f"{work_path}/previous") if keep_previous else None
 
 
 def refresh_days(daily: DataFrame | None, state: DataFrame, days: DataFrame) -> DataFrame:
