@@ -11,6 +11,7 @@ instead of duplicating it; batches already recorded are skipped.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,13 +54,15 @@ def extract(pages: DataFrame, entity: Entity) -> DataFrame:
 
 def write_batches(df: DataFrame, path: str, parts: tuple[str, ...] = ("batch_id",)) -> None:
     """Replace the partitions present in ``df`` under ``path`` (other partitions stay)."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*parts).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(path))
+
+
+def run_together(jobs) -> None:
+    """Run independent writes as concurrent Spark jobs and re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        for future in [pool.submit(job) for job in jobs]:
+            future.result()
 
 
 def record_runs(spark: SparkSession, runs: DataFrame, log_path: str) -> None:
@@ -102,13 +105,16 @@ def land_records(pages: DataFrame, target: str, load_runs: DataFrame, source_sys
     write_batches(tagged(seen), f"{target}/_seen", parts)
     if typed is None:
         return
-    for name in DATASETS:
+    def land(name: str):
         mine = typed.where((F.col("endpoint") == name) & (F.size("_faults") == 0))
-        write_batches(tagged(stamp(mine, ENTITIES[name], source_system)), f"{target}/raw_{name}", parts)
+        return lambda: write_batches(tagged(stamp(mine, ENTITIES[name], source_system)),
+                                     f"{target}/raw_{name}", parts)
+
     bad = typed.where(F.size("_faults") > 0).select(
         F.col("endpoint").alias("dataset"), "page_id", "ordinal", "record",
         F.array_join("_faults", ",").alias("failing_field"), "batch_id")
-    write_batches(tagged(bad), f"{target}/quarantine", ("dataset", *parts))
+    run_together([land(name) for name in DATASETS]
+                 + [lambda: write_batches(tagged(bad), f"{target}/quarantine", ("dataset", *parts))])
 
 
 def read_written(spark: SparkSession, path: str) -> DataFrame | None:
