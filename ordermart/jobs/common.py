@@ -38,6 +38,7 @@ _MARKS: dict[str, RunMarks] = {}
 
 
 def tables(spark: SparkSession, root: str) -> ShopTables:
+    """The shop's tables under ``root``, with the session prepared for the jobs."""
     return ShopTables(prepare(spark), root)
 
 

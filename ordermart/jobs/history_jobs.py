@@ -61,6 +61,7 @@ def replay_history(spark: SparkSession, entity: Entity, history: DataFrame, raw:
 
 
 def replay_customer_history(spark: SparkSession, root: str, runs_per_step: int = RUNS_PER_STEP) -> DataFrame:
+    """Rebuild customer history by applying every succeeded landing run in order, resuming if stopped."""
     t = tables(spark, root)
     return replay_history(spark, CUSTOMERS, t.history(CUSTOMERS), t.raw(CUSTOMERS), t.load_runs,
                           clean_customers, new_run_dir(spark, "replay_customer_history"), runs_per_step)

@@ -28,5 +28,6 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landing_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw table and batch: rows, rows landed over a day after their update, rows updated after landing."""
     t = tables(spark, root)
     return union_all(reports.landing_latency(t.raw(d), d) for d in DATASETS)

@@ -17,18 +17,22 @@ def committed_raw_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stg_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned current state of customers: one row per cleaned id, the newest visible raw row."""
     return models(spark, root).staged("customers")
 
 
 def stg_products(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned current state of products: one row per cleaned id, the newest visible raw row."""
     return models(spark, root).staged("products")
 
 
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned current orders with the order day split from the order instant, one row per cleaned id."""
     return models(spark, root).staged("orders")
 
 
 def stg_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned current order lines with the recomputed line amount and its difference."""
     return models(spark, root).staged("order_items")
 
 
@@ -40,82 +44,100 @@ def snapshot_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_products(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the latest run's snapshot to the product history and persist it as a new version."""
     m = models(spark, root)
     return publish(spark, "snapshot_products", m.snapshot("products"), "product_history").select(
         *history_columns(PRODUCTS))
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension: every history version, numbered, with open-ended bounds and a current flag."""
     return models(spark, root).dim_customer
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
+    """Product dimension: every history version, numbered, with open-ended bounds and a current flag."""
     return models(spark, root).dim_product
 
 
 def fct_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Order facts with the customer version in force at midnight of the order day, published as a table."""
     return publish(spark, "fct_orders", models(spark, root).fct_orders, "fct_orders")
 
 
 def fct_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Line facts with order header, customer and product versions, cost and margin, published as a table."""
     return publish(spark, "fct_order_items", models(spark, root).fct_order_items, "fct_order_items")
 
 
 def mart_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per order day over recognised orders, published as a table."""
     return publish(spark, "mart_daily_revenue", models(spark, root).mart_daily_revenue, "mart_daily_revenue")
 
 
 def mart_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """Units, orders and line revenue per product as named and categorised when sold, published."""
     return publish(spark, "mart_top_products", models(spark, root).mart_top_products, "mart_top_products")
 
 
 def mart_customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """First and last order day, orders, revenue and repeat flag per buying customer, published."""
     return publish(spark, "mart_customer_retention", models(spark, root).mart_customer_retention,
                    "mart_customer_retention")
 
 
 def mart_customer_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Days since each customer's last order, to the latest order in the data, with churn flags."""
     return publish(spark, "mart_customer_churn", models(spark, root).mart_customer_churn, "mart_customer_churn")
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Recognised revenue per calendar month, with buyers counted per month."""
     return marts.monthly_revenue(models(spark, root).fct_orders)
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products with the most recognised line revenue."""
     return marts.top_products(models(spark, root).mart_top_products)
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The ten categories (as sold) with the most recognised line revenue."""
     return marts.top_categories(models(spark, root).mart_top_products)
 
 
 def new_vs_returning(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers per month split into new (first recognised order that month) and returning."""
     m = models(spark, root)
     return marts.new_vs_returning(m.fct_orders, m.mart_customer_retention)
 
 
 def revenue_by_city_at_order(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly recognised revenue by the customer's city and country on the order day."""
     m = models(spark, root)
     return reports.revenue_by_city(m.fct_orders_table, m.dim_table("customers"))
 
 
 def category_margin_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly line revenue, estimated cost and gross margin per category at sale time."""
     m = models(spark, root)
     return reports.category_margin(m.fct_order_items_table, m.dim_table("products")).select(
         "month", "category", "revenue", "estimated_cost", "gross_margin", "margin_ratio")
 
 
 def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Each payment method's share of recognised orders and revenue per month."""
     return reports.payment_mix(models(spark, root).fct_orders_table)
 
 
 def order_fulfilment_times(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders per month and hours from placing an order to its first completed record."""
     m = models(spark, root)
     return reports.fulfilment_times(m.staged("orders"), staging.clean_orders(m.visible("orders")))
 
 
 def order_subtotal_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Staged orders whose subtotal does not match the sum of their staged lines."""
     m = models(spark, root)
     return reports.subtotal_reconciliation(m.staged("orders"), m.staged("order_items"))
 
@@ -140,6 +162,7 @@ def approx_order_value_quantiles(spark: SparkSession, root: str, accuracy: int =
 
 
 def approx_heavy_products(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
+    """Products selling at least 1% of recognised units, found with a one-pass frequent-items sketch."""
     lines = marts.recognised(models(spark, root).fct_order_items_table)
     hh = heavy_hitters(lines, "product_id", "quantity", min_share=min_share)
     return hh.select("product_id", F.col("approx_share").alias("approx_unit_share"))

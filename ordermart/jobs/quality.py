@@ -16,80 +16,99 @@ def _counts(df: DataFrame) -> DataFrame:
 
 
 def check_non_empty(spark: SparkSession, root: str) -> DataFrame:
+    """Flag each raw table that has no visible rows."""
     return checks.non_empty(models(spark, root).visible)
 
 
 def check_keys_present(spark: SparkSession, root: str) -> DataFrame:
+    """Visible raw rows whose identifying keys are NULL or blank, per table."""
     return _counts(checks.evaluate_rules(models(spark, root).visible, checks.key_rules()))
 
 
 def check_order_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Visible raw orders whose order time is missing, before 2020 or more than a day after the last run."""
     m = models(spark, root)
     return _counts(checks.evaluate_rules(m.visible, checks.order_date_rules(m.run_ts)))
 
 
 def check_numeric_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Visible raw rows with missing or negative money, or a missing or non-positive quantity."""
     return _counts(checks.evaluate_rules(models(spark, root).visible, checks.numeric_rules()))
 
 
 def check_line_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Visible raw lines whose amount is missing, negative or off from quantity x price - discount."""
     return _counts(checks.evaluate_rules(models(spark, root).visible, checks.line_amount_rules()))
 
 
 def check_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Visible raw orders whose amounts are missing, negative or do not balance."""
     return _counts(checks.evaluate_rules(models(spark, root).visible, checks.order_total_rules()))
 
 
 def check_references(spark: SparkSession, root: str) -> DataFrame:
+    """Visible raw child rows whose stored foreign key matches no parent row."""
     return _counts(checks.references(models(spark, root).visible))
 
 
 def check_status_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Visible raw rows whose status is NULL or outside its domain (exact comparison)."""
     return _counts(checks.evaluate_rules(models(spark, root).visible, checks.status_rules()))
 
 
 def check_lineage_present(spark: SparkSession, root: str) -> DataFrame:
+    """Visible raw rows of the four tables missing a lineage column."""
     return _counts(checks.lineage_present(models(spark, root).visible))
 
 
 def check_surplus_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows beyond the first per stored key value, per raw table (a warning)."""
     return _counts(checks.evaluate_rules(models(spark, root).visible, checks.surplus_rules()))
 
 
 def raw_report_of(m: ShopModels) -> DataFrame:
+    """The 25 raw checks of a model graph as one sorted report."""
     return checks.raw_report(m.visible, m.run_ts)
 
 
 def raw_check_report(spark: SparkSession, root: str) -> DataFrame:
+    """All 25 raw checks as one sorted report with severity, status and details."""
     return raw_report_of(models(spark, root))
 
 
 def raw_gate(spark: SparkSession, root: str, fail_on_warn: bool = False) -> DataFrame:
+    """Failed and warned raw checks and the exit code that stops or passes the daily run."""
     return checks.raw_gate(raw_report_of(models(spark, root)), fail_on_warn)
 
 
 def mart_report_of(m: ShopModels) -> DataFrame:
+    """The mart business checks of a model graph."""
     return checks.mart_checks(m.mart_table("mart_daily_revenue"), m.mart_table("mart_top_products"),
                               m.mart_table("mart_customer_retention"), m.mart_table("mart_customer_churn"))
 
 
 def mart_check_report(spark: SparkSession, root: str) -> DataFrame:
+    """The 15 business checks on the four marts, with a failed-row count each."""
     return mart_report_of(models(spark, root))
 
 
 def test_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Per declared unique model column: values that occur more than once."""
     return checks.unique_tests(models(spark, root).model_table)
 
 
 def test_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Per declared model relationship: child rows whose value has no parent."""
     return checks.relationship_tests(models(spark, root).model_table)
 
 
 def test_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Per enumerated model column: distinct non-NULL values outside its accepted list."""
     return checks.accepted_values_tests(models(spark, root).model_table)
 
 
 def model_null_counts(spark: SparkSession, root: str) -> DataFrame:
+    """NULL count of every column of the staged, core and mart models."""
     m = models(spark, root)
     return union_all(checks.null_counts(name, m.model_table(name)) for name in MODEL_NAMES)
 
@@ -97,6 +116,7 @@ def model_null_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_record_faults(spark: SparkSession, root: str) -> DataFrame:
+    """Visible raw customer rows breaking the source's record contract, with every fault named."""
     return checks.customer_record_faults(models(spark, root).visible("customers"))
 
 
