@@ -548,6 +548,37 @@ ORDER_ITEM_RECORD_FAULTS_SQL = _record_faults_sql(
                     "line_amount", "created_at", "updated_at"], ("unit_price", "discount_amount", "line_amount"),
     ("quantity",), (("order_item_id", 80), ("order_id", 50), ("product_id", 50)))
 
+PRODUCT_PRICE_CHANGES_SQL = _with(RUNS, STG_PRODUCTS_CTE, SNAP_PRODUCTS_CTE, DIM_PRODUCT_CTE) + """
+SELECT c.product_id, c.product_version_number, c.valid_from AS changed_at, p.unit_price AS old_price,
+  c.unit_price AS new_price,
+  CASE WHEN p.unit_price <> 0 THEN CAST((c.unit_price - p.unit_price) / p.unit_price AS DOUBLE) END AS change_ratio
+FROM dim_product c JOIN dim_product p
+  ON c.product_id = p.product_id AND p.product_version_number = c.product_version_number - 1
+WHERE c.unit_price IS DISTINCT FROM p.unit_price"""
+
+CUSTOMER_STATUS_TRANSITIONS_SQL = _with(*CORE_CUSTOMERS) + """
+SELECT CAST(date_trunc('month', timezone('UTC', c.valid_from)) AS DATE) AS month, p.customer_status AS from_status,
+  c.customer_status AS to_status, CAST(count(*) AS BIGINT) AS transitions
+FROM dim_customer c JOIN dim_customer p
+  ON c.customer_id = p.customer_id AND p.customer_version_number = c.customer_version_number - 1
+WHERE c.customer_status IS DISTINCT FROM p.customer_status GROUP BY 1, 2, 3"""
+
+KEY_HISTORY_SQL = _with(RUNS, STG_CUSTOMERS_CTE, SNAP_CUSTOMERS_CTE) + f"""
+SELECT CAST(row_number() OVER (ORDER BY valid_from ASC NULLS LAST, valid_to ASC NULLS LAST,
+  updated_at ASC NULLS LAST, scd_id ASC NULLS LAST) AS INT) AS position, {", ".join(CUSTOMER_COLS)},
+  valid_from, valid_to
+FROM snap_customers WHERE customer_id = 'CUST0000000001'"""
+
+ORDER_FULFILMENT_TIMES_SQL = _with(RUNS, STG_ORDERS_CTE, """
+done AS (SELECT order_id, min(updated_at) AS completed_at FROM cl_orders
+  WHERE order_status = 'completed' AND order_id IS NOT NULL GROUP BY order_id),
+h AS (SELECT o.order_date, (epoch_us(d.completed_at) - epoch_us(o.order_timestamp)) / 3600000000.0 AS hours
+  FROM stg_orders o JOIN done d ON o.order_id = d.order_id
+  WHERE o.order_status = 'completed' AND o.order_timestamp IS NOT NULL AND d.completed_at IS NOT NULL)""") + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS completed_orders,
+  CAST(avg(hours) AS DOUBLE) AS avg_hours_to_complete, CAST(max(hours) AS DOUBLE) AS max_hours_to_complete
+FROM h GROUP BY 1"""
+
 ORACLES = {
     "committed_raw_orders": COMMITTED_RAW_ORDERS_SQL,
     "stg_customers": STG_CUSTOMERS_SQL,
@@ -606,6 +637,10 @@ ORACLES = {
     "product_record_faults": PRODUCT_RECORD_FAULTS_SQL,
     "order_record_faults": ORDER_RECORD_FAULTS_SQL,
     "order_item_record_faults": ORDER_ITEM_RECORD_FAULTS_SQL,
+    "product_price_changes": PRODUCT_PRICE_CHANGES_SQL,
+    "customer_status_transitions": CUSTOMER_STATUS_TRANSITIONS_SQL,
+    "key_history": KEY_HISTORY_SQL,
+    "order_fulfilment_times": ORDER_FULFILMENT_TIMES_SQL,
     "stream_latest_orders": STG_ORDERS_SQL,
     "stream_daily_revenue": MART_DAILY_REVENUE_SQL,
 }
