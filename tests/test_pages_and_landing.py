@@ -82,3 +82,20 @@ def test_incremental_load_uses_an_inclusive_mark(spark):
     assert [r["customer_id"] for r in added.collect()] == ["C1"]
     empty = raw.limit(0)
     assert landing.incremental_load(source, empty, CUSTOMERS, target, "b3", "2024-01-04 02:00:00").count() == 2
+
+
+def test_page_walk_finds_gaps_retries_and_the_end(spark):
+    from ordermart.sources.pages import page_walk
+    at = dt.datetime(2026, 1, 1, 2, 0, 20)
+    rows = [  # made-up walk: a retried 503, a short page, a skipped offset, then the empty last page
+        (1, "https://a.example", "orders", None, 0, 2, 200, at, '{"data": [{}, {}], "meta": {"total": 5, "returned": 2}}'),
+        (2, "https://a.example", "orders", None, 2, 2, 503, at + dt.timedelta(seconds=1), "unavailable"),
+        (3, "https://a.example", "orders", None, 2, 2, 200, at + dt.timedelta(seconds=2), '{"data": [{}]}'),
+        (4, "https://a.example", "orders", None, 4, 2, 200, at + dt.timedelta(seconds=3), '{"data": [{}]}'),
+        (5, "https://a.example", "orders", None, 5, 2, 200, at + dt.timedelta(seconds=4), '{"data": []}'),
+        (6, "https://b.example", "orders", None, 0, 2, 200, at, '{"data": [{}], "meta": {"total": 3}}'),
+    ]
+    got = {r["base_url"]: r for r in page_walk(spark.createDataFrame(rows, PAGE_SCHEMA)).collect()}
+    a, b = got["https://a.example"], got["https://b.example"]
+    assert (a["pages"], a["failed_responses"], a["records"], a["gaps"], a["complete"]) == (5, 1, 4, 1, True)
+    assert (b["records"], b["gaps"], b["complete"]) == (1, 0, False)
