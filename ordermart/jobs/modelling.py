@@ -166,3 +166,9 @@ def approx_heavy_products(spark: SparkSession, root: str, min_share: float = 0.0
     lines = marts.recognised(models(spark, root).fct_order_items_table)
     hh = heavy_hitters(lines, "product_id", "quantity", min_share=min_share)
     return hh.select("product_id", F.col("approx_share").alias("approx_unit_share"))
+
+
+def customer_cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Recognised buyers, orders and revenue per cohort month and months since the cohort's first order."""
+    m = models(spark, root)
+    return marts.cohort_revenue(m.fct_orders_table, m.mart_table("mart_customer_retention"))

@@ -579,6 +579,17 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(count(*) AS
   CAST(avg(hours) AS DOUBLE) AS avg_hours_to_complete, CAST(max(hours) AS DOUBLE) AS max_hours_to_complete
 FROM h GROUP BY 1"""
 
+CUSTOMER_COHORT_REVENUE_SQL = _with(*CORE_ORDERS, RETENTION_CTE, f"""
+c AS (SELECT f.customer_id, f.order_id, f.total_amount,
+  CAST(date_trunc('month', r.first_order_date) AS DATE) AS cohort_month,
+  CAST(date_trunc('month', f.order_date) AS DATE) AS order_month
+  FROM fct_orders f JOIN mart_customer_retention r ON f.customer_id = r.customer_id
+  WHERE f.{RECOGNISED} AND f.customer_id IS NOT NULL AND f.order_date IS NOT NULL)""") + """
+SELECT cohort_month, CAST(date_diff('month', cohort_month, order_month) AS INT) AS months_since_first,
+  CAST(count(DISTINCT customer_id) AS BIGINT) AS buyers, CAST(count(order_id) AS BIGINT) AS orders,
+  CAST(sum(total_amount) AS DECIMAL(22,2)) AS net_revenue
+FROM c GROUP BY 1, 2"""
+
 ORACLES = {
     "committed_raw_orders": COMMITTED_RAW_ORDERS_SQL,
     "stg_customers": STG_CUSTOMERS_SQL,
@@ -641,6 +652,7 @@ ORACLES = {
     "customer_status_transitions": CUSTOMER_STATUS_TRANSITIONS_SQL,
     "key_history": KEY_HISTORY_SQL,
     "order_fulfilment_times": ORDER_FULFILMENT_TIMES_SQL,
+    "customer_cohort_revenue": CUSTOMER_COHORT_REVENUE_SQL,
     "stream_latest_orders": STG_ORDERS_SQL,
     "stream_daily_revenue": MART_DAILY_REVENUE_SQL,
 }

@@ -137,3 +137,15 @@ def new_vs_returning(fct_orders: DataFrame, retention_mart: DataFrame) -> DataFr
         F.count_if(F.col("_first_month") == F.col("month")).alias("new_buyers"))
     return agg.select("month", "buyers", "new_buyers",
                       (F.col("buyers") - F.col("new_buyers")).alias("returning_buyers"))
+
+
+def cohort_revenue(fct_orders: DataFrame, retention_mart: DataFrame) -> DataFrame:
+    """Recognised orders by cohort (month of a customer's first recognised order) and months since it."""
+    rec = recognised(fct_orders).where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    first = retention_mart.select("customer_id", F.trunc("first_order_date", "month").alias("cohort_month"))
+    tagged = rec.join(first, "customer_id").withColumn("_month", F.trunc("order_date", "month"))
+    age = F.months_between("_month", "cohort_month").cast("int")
+    return tagged.groupBy("cohort_month", age.alias("months_since_first")).agg(
+        F.count_distinct("customer_id").alias("buyers"),
+        F.count("order_id").alias("orders"),
+        F.sum("total_amount").cast(WIDE_MONEY).alias("net_revenue"))
