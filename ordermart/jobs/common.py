@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators.visibility import RunMarks, run_marks
 from ordermart.plans.models import ShopModels
-from ordermart.session import new_run_dir, prepare, shared_root
+from ordermart.session import prepare, shared_root
 from ordermart.sources import store
 from ordermart.sources.tables import ShopTables
 
@@ -60,7 +60,16 @@ def models(spark: SparkSession, root: str, shared: bool = True) -> ShopModels:
     return ShopModels(t, workdir=workdir, reuse=True, marks=_MARKS[workdir])
 
 
-def publish(spark: SparkSession, job: str, df: DataFrame, table: str) -> DataFrame:
-    """Write ``df`` as the new version of ``table`` in a fresh run folder and read it back."""
-    base = f"{new_run_dir(spark, job)}/{table}"
-    return store.publish(df, base)
+def warehouse_table(spark: SparkSession, root: str, table: str) -> str:
+    """Stable location of a published table of the shop at ``root``."""
+    shop = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/ordermart/warehouse/{shop}/{table}"
+
+
+def publish(spark: SparkSession, root: str, df: DataFrame, table: str) -> DataFrame:
+    """Publish ``df`` as the new version of the shop's ``table`` and read back what was written.
+
+    The previous version stays readable until the new one is complete; readers
+    take the newest complete version (``store.read_latest``).
+    """
+    return store.publish(df, warehouse_table(spark, root, table))

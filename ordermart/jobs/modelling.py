@@ -39,14 +39,14 @@ def stg_order_items(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_customers(spark: SparkSession, root: str) -> DataFrame:
     """Apply the latest run's snapshot to the customer history and persist it as a new version."""
     m = models(spark, root)
-    return publish(spark, "snapshot_customers", m.snapshot("customers"), "customer_history").select(
+    return publish(spark, root, m.snapshot("customers"), "customer_history").select(
         *history_columns(CUSTOMERS))
 
 
 def snapshot_products(spark: SparkSession, root: str) -> DataFrame:
     """Apply the latest run's snapshot to the product history and persist it as a new version."""
     m = models(spark, root)
-    return publish(spark, "snapshot_products", m.snapshot("products"), "product_history").select(
+    return publish(spark, root, m.snapshot("products"), "product_history").select(
         *history_columns(PRODUCTS))
 
 
@@ -62,33 +62,33 @@ def dim_product(spark: SparkSession, root: str) -> DataFrame:
 
 def fct_orders(spark: SparkSession, root: str) -> DataFrame:
     """Order facts with the customer version in force at midnight of the order day, published as a table."""
-    return publish(spark, "fct_orders", models(spark, root).fct_orders, "fct_orders")
+    return publish(spark, root, models(spark, root).fct_orders, "fct_orders")
 
 
 def fct_order_items(spark: SparkSession, root: str) -> DataFrame:
     """Line facts with order header, customer and product versions, cost and margin, published as a table."""
-    return publish(spark, "fct_order_items", models(spark, root).fct_order_items, "fct_order_items")
+    return publish(spark, root, models(spark, root).fct_order_items, "fct_order_items")
 
 
 def mart_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per order day over recognised orders, published as a table."""
-    return publish(spark, "mart_daily_revenue", models(spark, root).mart_daily_revenue, "mart_daily_revenue")
+    return publish(spark, root, models(spark, root).mart_daily_revenue, "mart_daily_revenue")
 
 
 def mart_top_products(spark: SparkSession, root: str) -> DataFrame:
     """Units, orders and line revenue per product as named and categorised when sold, published."""
-    return publish(spark, "mart_top_products", models(spark, root).mart_top_products, "mart_top_products")
+    return publish(spark, root, models(spark, root).mart_top_products, "mart_top_products")
 
 
 def mart_customer_retention(spark: SparkSession, root: str) -> DataFrame:
     """First and last order day, orders, revenue and repeat flag per buying customer, published."""
-    return publish(spark, "mart_customer_retention", models(spark, root).mart_customer_retention,
+    return publish(spark, root, models(spark, root).mart_customer_retention,
                    "mart_customer_retention")
 
 
 def mart_customer_churn(spark: SparkSession, root: str) -> DataFrame:
     """Days since each customer's last order, to the latest order in the data, with churn flags."""
-    return publish(spark, "mart_customer_churn", models(spark, root).mart_customer_churn, "mart_customer_churn")
+    return publish(spark, root, models(spark, root).mart_customer_churn, "mart_customer_churn")
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
