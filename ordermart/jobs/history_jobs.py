@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.jobs.common import tables
 from ordermart.operators.scd2_replay import candidates, replay
 from ordermart.plans.history import replay_rows, run_table
-from ordermart.plans.staging import clean_customers
-from ordermart.schemas import CUSTOMERS, Entity, history_columns
+from ordermart.plans.staging import clean_customers, clean_products
+from ordermart.schemas import CUSTOMERS, PRODUCTS, Entity, history_columns
 from ordermart.session import new_run_dir
 from ordermart.sources import store
 
@@ -67,3 +67,10 @@ def replay_customer_history(spark: SparkSession, root: str, runs_per_step: int =
                           clean_customers, new_run_dir(spark, "replay_customer_history"), runs_per_step)
 
 
+
+
+def replay_product_history(spark: SparkSession, root: str, runs_per_step: int = RUNS_PER_STEP) -> DataFrame:
+    """Rebuild product history by applying every succeeded landing run in order, resuming if stopped."""
+    t = tables(spark, root)
+    return replay_history(spark, PRODUCTS, t.history(PRODUCTS), t.raw(PRODUCTS), t.load_runs,
+                          clean_products, new_run_dir(spark, "replay_product_history"), runs_per_step)
