@@ -39,7 +39,7 @@ def scd2(history: DataFrame, current: DataFrame, key: str, tracked: Sequence[str
          close_missing: bool = True, id_col: str = "scd_id") -> DataFrame:
     """Return ``history`` after applying ``current`` (one row per key) at ``run_ts``."""
     cols = history.columns
-    data_cols = [c for c in current.columns]
+    data_cols = list(current.columns)
     h = history
 
     info = h.groupBy(key).agg(
