@@ -172,3 +172,8 @@ def customer_cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Recognised buyers, orders and revenue per cohort month and months since the cohort's first order."""
     m = models(spark, root)
     return marts.cohort_revenue(m.fct_orders_table, m.mart_table("mart_customer_retention"))
+
+
+def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How orders move between statuses: consecutive changes across visible raw rows, per (from, to)."""
+    return reports.order_status_moves(staging.clean_orders(models(spark, root).visible("orders")))

@@ -590,6 +590,17 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, order_month) AS INT)
   CAST(sum(total_amount) AS DECIMAL(22,2)) AS net_revenue
 FROM c GROUP BY 1, 2"""
 
+ORDER_STATUS_TRANSITIONS_SQL = _with(RUNS, STG_ORDERS_CTE, """
+m AS (SELECT order_id, order_status,
+  lag(order_status) OVER (PARTITION BY order_id ORDER BY updated_at ASC NULLS LAST, ingested_at ASC NULLS LAST,
+    order_status ASC NULLS LAST) AS prev,
+  row_number() OVER (PARTITION BY order_id ORDER BY updated_at ASC NULLS LAST, ingested_at ASC NULLS LAST,
+    order_status ASC NULLS LAST) AS i
+  FROM cl_orders WHERE order_id IS NOT NULL)""") + """
+SELECT prev AS from_status, order_status AS to_status, CAST(count(*) AS BIGINT) AS transitions,
+  CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+FROM m WHERE i > 1 AND order_status IS DISTINCT FROM prev GROUP BY 1, 2"""
+
 ORACLES = {
     "committed_raw_orders": COMMITTED_RAW_ORDERS_SQL,
     "stg_customers": STG_CUSTOMERS_SQL,
@@ -653,6 +664,7 @@ ORACLES = {
     "key_history": KEY_HISTORY_SQL,
     "order_fulfilment_times": ORDER_FULFILMENT_TIMES_SQL,
     "customer_cohort_revenue": CUSTOMER_COHORT_REVENUE_SQL,
+    "order_status_transitions": ORDER_STATUS_TRANSITIONS_SQL,
     "stream_latest_orders": STG_ORDERS_SQL,
     "stream_daily_revenue": MART_DAILY_REVENUE_SQL,
 }

@@ -184,3 +184,22 @@ def subtotal_reconciliation(stg_orders: DataFrame, stg_order_items: DataFrame, t
     out = out.withColumn("difference", (F.col("subtotal") - F.col("lines_total")).cast(WIDE_MONEY))
     return out.where(F.col("subtotal").isNull()
                      | (F.abs(F.col("difference")) > F.lit(tolerance).cast("decimal(3,2)")))
+
+
+def order_status_moves(cleaned_orders: DataFrame) -> DataFrame:
+    """Consecutive status changes of each order across its raw rows, counted per (from, to).
+
+    Rows of an order are taken by updated_at, then ingested_at (NULL last), then
+    status; a repeated status is not a change.  Counted with a lag over each
+    order's rows, so no order's history is gathered into one value.
+    """
+    rows = cleaned_orders.where(F.col("order_id").isNotNull())
+    w = Window.partitionBy("order_id").orderBy(F.col("updated_at").asc_nulls_last(),
+                                               F.col("ingested_at").asc_nulls_last(),
+                                               F.col("order_status").asc_nulls_last())
+    moves = (rows.select("order_id", "order_status", "updated_at", "ingested_at")
+             .withColumn("_prev", F.lag("order_status").over(w))
+             .withColumn("_i", F.row_number().over(w))
+             .where((F.col("_i") > 1) & ~F.col("order_status").eqNullSafe(F.col("_prev"))))
+    return moves.groupBy(F.col("_prev").alias("from_status"), F.col("order_status").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders"))
