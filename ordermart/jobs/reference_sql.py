@@ -601,6 +601,46 @@ SELECT prev AS from_status, order_status AS to_status, CAST(count(*) AS BIGINT)
   CAST(count(DISTINCT order_id) AS BIGINT) AS orders
 FROM m WHERE i > 1 AND order_status IS DISTINCT FROM prev GROUP BY 1, 2"""
 
+RAW_CUSTOMER_COLS = ["customer_id", "customer_name", "email", "phone", "city", "country", "customer_status",
+                     "created_at", "updated_at", "ingested_at", "batch_id", "source_system", "raw_payload"]
+RAW_PRODUCT_COLS = ["product_id", "product_name", "category", "brand", "unit_price", "cost", "product_status",
+                    "created_at", "updated_at", "ingested_at", "batch_id", "source_system", "raw_payload"]
+
+NEWEST_CUSTOMERS_CTE = f"""
+c_tagged AS (SELECT v.*, {_txt('v.customer_id')} AS k, {_txt('v.customer_name')} AS c_name,
+  lower({_txt('v.email')}) AS c_email, {_txt('v.phone')} AS c_phone, {_txt('v.city')} AS c_city,
+  {_txt('v.country')} AS c_country, {_enum('v.customer_status', ('active', 'inactive', 'churned'))} AS c_status
+  FROM vis_customers v),
+c_newest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY updated_at DESC NULLS LAST,
+  ingested_at DESC NULLS LAST, c_name DESC NULLS LAST, c_email DESC NULLS LAST, c_phone DESC NULLS LAST,
+  c_city DESC NULLS LAST, c_country DESC NULLS LAST, c_status DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
+  FROM c_tagged WHERE k IS NOT NULL) WHERE rn = 1)"""
+
+NEWEST_PRODUCTS_CTE = f"""
+p_tagged AS (SELECT v.*, {_txt('v.product_id')} AS k, {_txt('v.product_name')} AS c_name,
+  {_txt('v.category')} AS c_category, {_txt('v.brand')} AS c_brand,
+  {_enum('v.product_status', ('active', 'inactive', 'discontinued'))} AS c_status FROM vis_products v),
+p_newest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY updated_at DESC NULLS LAST,
+  ingested_at DESC NULLS LAST, c_name DESC NULLS LAST, c_category DESC NULLS LAST, c_brand DESC NULLS LAST,
+  unit_price DESC NULLS LAST, cost DESC NULLS LAST, c_status DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
+  FROM p_tagged WHERE k IS NOT NULL) WHERE rn = 1)"""
+
+NEWEST_RAW_ROW_SQL = _with(RUNS, _visible("products"), NEWEST_PRODUCTS_CTE) + f"""
+SELECT {", ".join(RAW_PRODUCT_COLS)} FROM p_newest WHERE k = 'PROD0000000001'"""
+
+AMEND_PRODUCT_PRICE_SQL = _with(RUNS, _visible("products"), NEWEST_PRODUCTS_CTE) + """
+SELECT product_id, product_name, category, brand, CAST(unit_price + 10 AS DECIMAL(12,2)) AS unit_price,
+  CAST(cost + 3 AS DECIMAL(12,2)) AS cost, 'inactive' AS product_status, created_at,
+  updated_at + INTERVAL 1 DAY AS updated_at, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS ingested_at,
+  'manual_amend_20260101_000000' AS batch_id, source_system, raw_payload
+FROM p_newest WHERE k = 'PROD0000000001'"""
+
+AMEND_CHURNED_CUSTOMERS_SQL = _with(RUNS, STG_CUSTOMERS_CTE, NEWEST_CUSTOMERS_CTE) + """
+SELECT customer_id, customer_name, email, phone, city, country, 'active' AS customer_status, created_at,
+  updated_at + INTERVAL 1 DAY AS updated_at, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS ingested_at,
+  'manual_amend_20260101_000000' AS batch_id, source_system, raw_payload
+FROM c_newest WHERE k IN (SELECT customer_id FROM stg_customers WHERE customer_status = 'churned')"""
+
 ORACLES = {
     "committed_raw_orders": COMMITTED_RAW_ORDERS_SQL,
     "stg_customers": STG_CUSTOMERS_SQL,
@@ -665,6 +705,9 @@ ORACLES = {
     "order_fulfilment_times": ORDER_FULFILMENT_TIMES_SQL,
     "customer_cohort_revenue": CUSTOMER_COHORT_REVENUE_SQL,
     "order_status_transitions": ORDER_STATUS_TRANSITIONS_SQL,
+    "newest_raw_row": NEWEST_RAW_ROW_SQL,
+    "amend_product_price": AMEND_PRODUCT_PRICE_SQL,
+    "amend_churned_customers": AMEND_CHURNED_CUSTOMERS_SQL,
     "stream_latest_orders": STG_ORDERS_SQL,
     "stream_daily_revenue": MART_DAILY_REVENUE_SQL,
 }
