@@ -69,3 +69,17 @@ def test_daily_refresh_stops_at_the_gate_and_resumes(spark):
     assert first["raw_gate"] == "stopped" and first["stg_customers"] == "skipped"
     again = {r["step"]: r["status"] for r in daily_refresh(spark, folder, base=base).collect()}
     assert again == first
+
+
+def test_daily_refresh_fails_on_model_tests_after_publishing(spark):
+    import pytest
+
+    from ordermart.jobs.refresh import ModelTestsFailed, _load_report
+
+    folder = f"{data_dir()}/sf0.001"
+    base = new_run_dir(spark, "test_daily_refresh_skip_gate")
+    with pytest.raises(ModelTestsFailed):
+        daily_refresh(spark, folder, base=base, skip_gate=True)
+    report = _load_report(spark, base)
+    assert all(report[step][0] == "done" for step in STEPS)
+    assert spark.read.parquet(f"{base}/steps/mart_check_report").count() == 15
