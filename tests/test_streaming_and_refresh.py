@@ -83,3 +83,30 @@ def test_daily_refresh_fails_on_model_tests_after_publishing(spark):
     report = _load_report(spark, base)
     assert all(report[step][0] == "done" for step in STEPS)
     assert spark.read.parquet(f"{base}/steps/mart_check_report").count() == 15
+
+
+def test_stream_customer_snapshot_matches_per_batch_loop(spark, tmp_path):
+    folder = str(tmp_path / "shop")
+    runs = load_runs(spark, [("b1", "full_refresh", "2024-01-02 02:00:00", "succeeded"),
+                             ("b2", "incremental", "2024-01-03 02:00:00", "failed"),
+                             ("b3", "incremental", "2024-01-04 02:00:00", "succeeded")])
+    raw = raw_customers(spark, [
+        raw_customer("C1", "2024-01-01 00:00:00", "2024-01-02 02:00:01", "b1"),
+        raw_customer("C2", "2024-01-01 00:00:00", "2024-01-02 02:00:01", "b1", city="Rome"),
+        raw_customer("C1", "2024-01-02 09:00:00", "2024-01-03 02:00:01", "b2", city="Lima"),   # failed run
+        raw_customer("C1", "2024-01-03 09:00:00", "2024-01-04 02:00:01", "b3", city="Bergen"),
+        raw_customer("C3", "2024-01-03 09:00:00", "2024-01-04 02:00:01", None),                # no batch
+    ])
+    history = history_rows(spark, [
+        ("C2", "Rome", "active", "a@x.example", "2023-06-01 00:00:00", "h2", "2023-06-01 00:00:00", None)])
+    raw.write.parquet(f"{folder}/raw_customers.parquet")
+    runs.write.parquet(f"{folder}/load_runs.parquet")
+    history.write.parquet(f"{folder}/customer_history.parquet")
+
+    expected = history
+    for batch, at in (("b1", "2024-01-02 02:00:00"), ("b3", "2024-01-04 02:00:00")):
+        staged = stage_customers(raw.where(F.col("batch_id") == batch))
+        expected = snapshot(CUSTOMERS, expected, staged, F.to_timestamp(F.lit(at)), close_missing=False)
+        expected = spark.createDataFrame(expected.collect(), history.schema)
+    got = streams.stream_customer_snapshot(spark, folder).select(*history.columns)
+    assert multiset(got.collect()) == multiset(expected.collect())
