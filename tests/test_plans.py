@@ -21,3 +21,25 @@ def test_mart_plans_stay_in_the_jvm(spark):
         plan = _plan(df)
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan
+
+
+def test_staging_limits_each_key_before_the_shuffle(spark):
+    m = ShopModels(ShopTables(spark, f"{data_dir()}/sf0.001"))
+    df = m.staged("order_items")
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_line_facts_have_no_nested_loop_join(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        m = ShopModels(ShopTables(spark, f"{data_dir()}/sf0.001"))
+        df = m.fct_order_items
+        df.write.format("noop").mode("overwrite").save()
+        plan = _plan(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "SortMergeJoin" in plan
