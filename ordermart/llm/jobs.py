@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import decontaminate, licences, line_dedup, mixing, quality, site_quality, toxicity
+from ordermart.llm import byte_model, decontaminate, licences, line_dedup, mixing, near_duplicates, quality, site_quality, toxicity
 from ordermart.llm.tables import stored
 from ordermart.llm.text import fold_of, tuned
 
@@ -66,3 +66,20 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that names a licence, with the notice's line and similarity."""
     return licences.notices(table(spark, folder, "documents"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document by the byte model and by word unigrams.
+
+    Both learn from six of seven folds; held_out marks the seventh.
+    """
+    documents = table(spark, folder, "documents")
+    corpus = byte_model.learned(documents.filter(fold_of(7) != 2))
+    rows = documents.select("doc_id", (fold_of(7) == 2).alias("held_out"), F.lit(corpus.tokens).cast("long").alias("train_tokens"), "text")
+    return byte_model.scores(rows, corpus)
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its component of near copies, over two-word shingles."""
+    found = near_duplicates.duplicates(table(spark, folder, "documents"), width=2)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
