@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import byte_model, decontaminate, licences, line_dedup, mixing, near_duplicates, quality, site_quality, toxicity
+from ordermart.llm import byte_model, decontaminate, licences, line_dedup, mixing, near_duplicates, quality, repeats, site_quality, toxicity
 from ordermart.llm.tables import stored
 from ordermart.llm.text import fold_of, tuned
 
@@ -83,3 +83,10 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its component of near copies, over two-word shingles."""
     found = near_duplicates.duplicates(table(spark, folder, "documents"), width=2)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that occur again anywhere."""
+    found = repeats.without_repeats(table(spark, folder, "documents"))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, run: n + run["length"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2(F.col("kept_text"), 256).alias("kept_sha256"))
