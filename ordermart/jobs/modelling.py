@@ -162,7 +162,7 @@ def approx_order_value_quantiles(spark: SparkSession, root: str, accuracy: int =
 
 
 def approx_heavy_products(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
-    """Products selling at least 1% of recognised units, found with a one-pass frequent-items sketch."""
+    """Products selling at least 1% of recognised units, with their share."""
     lines = marts.recognised(models(spark, root).fct_order_items_table)
     hh = heavy_hitters(lines, "product_id", "quantity", min_share=min_share)
     return hh.select("product_id", F.col("approx_share").alias("approx_unit_share"))

@@ -22,7 +22,7 @@ FAIL, WARN, PASS = "FAIL", "WARN", "PASS"
 class Rule:
     name: str
     measure: Column
-    label: str = ""
+    label: str = "violations"
     severity: str = FAIL
 
 
@@ -71,7 +71,7 @@ def row_count_check(df: DataFrame, name: str) -> DataFrame:
         F.when(F.col("row_count") == 0, 1).otherwise(0).cast("bigint").alias("violation_count"))
 
 
-def count_check(df: DataFrame, name: str, label: str = "", severity: str = FAIL) -> DataFrame:
+def count_check(df: DataFrame, name: str, label: str = "violations", severity: str = FAIL) -> DataFrame:
     """A check whose violation count is the number of rows of ``df``."""
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("violation_count")).select(
         F.lit(name).alias("check_name"), F.lit(severity).alias("severity"), F.lit(label).alias("label"),

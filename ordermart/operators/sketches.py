@@ -1,51 +1,17 @@
-"""Approximate aggregates for dashboards over very large fact tables."""
+"""Keys that hold a large share of a total."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def heavy_hitters(df: DataFrame, key: str, weight: str, min_share: float = 0.01,
-                  counters: int = 400) -> DataFrame:
-    """Keys whose weight is at least ``min_share`` of the total, in one pass over ``df``.
+def heavy_hitters(df: DataFrame, key: str, weight: str, min_share: float = 0.01) -> DataFrame:
+    """Keys whose weight is at least ``min_share`` of the total, with their share.
 
-    Each task sums weights per key over its own rows and keeps only keys above
-    ``1 / (counters + 1)`` of its own total (a frequent-items summary), plus its
-    total.  Summing the summaries underestimates a key by at most
-    ``total / (counters + 1)``, so with the reporting cut at
-    ``min_share - 1 / (counters + 1)`` every key at or above ``min_share`` is
-    kept, and with ``counters >= 2 / min_share`` no key below half of
-    ``min_share`` is.  Shuffled data is at most ``counters + 1`` rows per task
-    whatever the number of keys.
+    Rows without a key or weight don't count.  Weights are summed per key in each task before the
+    shuffle, so a key costs one row per task however often it occurs.
     """
-    eps = 1.0 / (counters + 1)
-    key_type = df.schema[key].dataType
-    schema = T.StructType([T.StructField("_k", key_type, True), T.StructField("_w", T.DoubleType(), True),
-                           T.StructField("_total", T.BooleanType(), False)])
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict = {}
-        total = 0.0
-        for b in batches:
-            w = b[weight].astype("float64")
-            total += float(w.sum())
-            for k, v in w.groupby(b[key]).sum().items():
-                sums[k] = sums.get(k, 0.0) + float(v)
-        cut = total * eps
-        kept = [(k, v, False) for k, v in sums.items() if v > cut]
-        kept.append((None, total, True))
-        yield pd.DataFrame(kept, columns=["_k", "_w", "_total"])
-
-    picked = df.where(F.col(key).isNotNull() & F.col(weight).isNotNull()).select(key, weight)
-    summary = picked.mapInPandas(summarize, schema)
-    total = summary.where("_total").select(F.sum("_w")).scalar()
-    est = summary.where(~F.col("_total")).groupBy("_k").agg(F.sum("_w").alias("_est"))
-    share = (F.col("_est") / total).cast("double")
-    return (est.withColumn("approx_share", share)
-            .where(F.col("approx_share") >= F.lit(min_share - eps))
-            .select(F.col("_k").alias(key), "approx_share"))
+    sums = df.where(F.col(key).isNotNull() & F.col(weight).isNotNull()).groupBy(key).agg(F.sum(weight).alias("_w"))
+    share = (F.col("_w") / df.where(F.col(key).isNotNull()).select(F.sum(weight)).scalar()).cast("double")
+    return sums.withColumn("approx_share", share).where(F.col("approx_share") >= min_share).select(key, "approx_share")

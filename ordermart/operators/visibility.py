@@ -8,8 +8,8 @@ The load log has one row per landing run, so its marks (the latest run, the
 latest full refresh and the visible batch ids) are read once per job; the
 whole-log window that computes them runs over that small table only.  The
 visible ids then select raw rows with an ``IN`` filter, which prunes batch
-partitions of a partitioned raw table at planning time.  When there are more
-visible batches than ``MAX_LISTED_BATCHES`` the same rule runs as a join.
+partitions of a partitioned raw table at planning time.  Batch jobs and streams
+share this rule.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_LISTED_BATCHES = 20_000
-
 
 def _ts(micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(micros)) if micros is not None else F.lit(None).cast("timestamp")
@@ -32,7 +30,7 @@ class RunMarks:
 
     last_run_micros: int | None
     last_full_refresh_micros: int | None
-    visible_batches: tuple[str, ...] | None
+    visible_batches: tuple[str, ...]
 
     @property
     def last_run(self) -> Column:
@@ -56,14 +54,13 @@ def run_marks(load_runs: DataFrame) -> RunMarks:
                        F.unix_micros(F.max("started_at").over(everything)).alias("_last"),
                        F.unix_micros(F.max(full).over(everything)).alias("_full"))
     visible = marked.where(F.col("_full").isNull() | (F.unix_micros("started_at") >= F.col("_full")))
-    rows = visible.select("batch_id", "_last", "_full").limit(MAX_LISTED_BATCHES + 1).collect()
+    rows = visible.select("batch_id", "_last", "_full").collect()
     if not rows:
         row = ok.agg(F.unix_micros(F.max("started_at")).alias("_last")).first()
         return RunMarks(row["_last"], None, ())
     last_run, last_full = rows[0]["_last"], rows[0]["_full"]
     ids = [r["batch_id"] for r in rows if r["batch_id"] is not None]
-    listed = tuple(sorted(set(ids))) if len(rows) <= MAX_LISTED_BATCHES else None
-    return RunMarks(last_run, last_full, listed)
+    return RunMarks(last_run, last_full, tuple(sorted(set(ids))))
 
 
 def visible_batches(load_runs: DataFrame) -> DataFrame:
@@ -73,10 +70,15 @@ def visible_batches(load_runs: DataFrame) -> DataFrame:
     return ok.where(floor.isNull() | (F.col("started_at") >= floor)).select("batch_id")
 
 
+def with_visible_batch(raw: DataFrame, marks: RunMarks) -> DataFrame:
+    """Rows of visible batches, plus rows with no batch id."""
+    return raw.where(F.col("batch_id").isNull() | F.col("batch_id").isin(list(marks.visible_batches)))
+
+
 def committed(raw: DataFrame, load_runs: DataFrame, marks: RunMarks | None = None) -> DataFrame:
     """Rows of ``raw`` whose batch is visible, plus rows with no batch id (one scan of raw)."""
-    if marks is not None and marks.visible_batches is not None:
-        return raw.where(F.col("batch_id").isNull() | F.col("batch_id").isin(list(marks.visible_batches)))
+    if marks is not None:
+        return with_visible_batch(raw, marks)
     vis = visible_batches(load_runs).select(F.col("batch_id").alias("_vb"), F.lit(True).alias("_vis"))
     joined = raw.join(vis, raw["batch_id"] == vis["_vb"], "left")
     return joined.where(F.col("batch_id").isNull() | F.col("_vis").isNotNull()).select(*raw.columns)

@@ -9,7 +9,6 @@ from ordermart.operators.scd2 import scd2
 from ordermart.schemas import CUSTOMERS, PRODUCTS, Entity, history_columns
 
 BEGIN_OF_TIME = "1900-01-01 00:00:00"
-MAX_LISTED_RUNS = 20_000
 END_OF_TIME = "9999-12-31 00:00:00"
 
 
@@ -91,19 +90,12 @@ def replay_rows(entity: Entity, raw: DataFrame, runs: DataFrame, cleaner) -> Dat
               .join(F.broadcast(runs.select("batch_id", "_run", "_epoch")), "batch_id")
               .drop("batch_id"))
     # A row without a batch belongs to the last run started at or before its ingestion
-    # (the first run if none).  The runs' start times (one per landing run) are used as
-    # a literal list when there are not too many, else as a broadcast range lookup.
+    # (the first run if none), looked up in the list of start times, one per landing run.
     lone = cleaned.where(F.col("batch_id").isNull()).drop("batch_id")
     run_type, epoch_type = placed.schema["_run"].dataType, placed.schema["_epoch"].dataType
-    starts = [r[0] for r in runs.orderBy("_run").select("_r").limit(MAX_LISTED_RUNS + 1).collect()]
-    if len(starts) <= MAX_LISTED_RUNS:
-        started = F.array(*[F.lit(s) for s in starts]) if starts else F.array().cast("array<timestamp>")
-        run_of = F.greatest(F.size(F.filter(started, lambda s: s <= F.col("ingested_at"))), F.lit(1))
-        lone = lone.select(*lone.columns, run_of.cast(run_type).alias("_run"))
-    else:
-        spans = runs.select("_run", "_r", F.lead("_r").over(Window.orderBy("_run")).alias("_next"))
-        inside = (((F.col("ingested_at") >= F.col("_r")) | (F.col("_run") == 1))
-                  & (F.col("_next").isNull() | (F.col("ingested_at") < F.col("_next"))))
-        lone = lone.join(F.broadcast(spans), inside).drop("_r", "_next")
+    starts = [r[0] for r in runs.orderBy("_run").select("_r").collect()]
+    started = F.array(*[F.lit(s) for s in starts]) if starts else F.array().cast("array<timestamp>")
+    run_of = F.greatest(F.size(F.filter(started, lambda s: s <= F.col("ingested_at"))), F.lit(1))
+    lone = lone.select(*lone.columns, run_of.cast(run_type).alias("_run"))
     lone = lone.withColumn("_epoch", F.lit(None).cast(epoch_type))
     return placed.unionByName(lone)

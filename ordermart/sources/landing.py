@@ -124,8 +124,10 @@ def read_written(spark: SparkSession, path: str) -> DataFrame | None:
         return None
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # no data files
+            return None
+        raise
 
 
 def landing_summary(spark: SparkSession, target: str) -> DataFrame:

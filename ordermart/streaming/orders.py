@@ -12,26 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.visibility import RunMarks
+from ordermart.operators.visibility import RunMarks, with_visible_batch
 from ordermart.plans import marts
 from ordermart.plans.staging import clean_orders
 from ordermart.schemas import ORDERS
 from ordermart.sources.landing import read_written, write_batches
+from ordermart.sources.store import exists
 
 STATE_BUCKETS = 64
 TIE_ORDER = ["updated_at", "ingested_at"] + [c for c in ORDERS.staged_columns
                                              if c not in ("order_id", "updated_at", "ingested_at")]
 
 
-def visible_rows(raw: DataFrame, marks: RunMarks) -> DataFrame:
-    """Rows of visible batches (or without a batch id), by the load log as it stands."""
-    ids = list(marks.visible_batches or [])
-    return raw.where(F.col("batch_id").isNull() | F.col("batch_id").isin(ids))
-
-
 def latest_orders(raw_stream: DataFrame, marks: RunMarks) -> DataFrame:
     """Streaming aggregate: the current staged row per cleaned order id (update mode)."""
-    cleaned = clean_orders(visible_rows(raw_stream, marks)).where(F.col("order_id").isNotNull())
+    cleaned = clean_orders(with_visible_batch(raw_stream, marks)).where(F.col("order_id").isNotNull())
     best = F.max(F.struct(*[F.col(c) for c in TIE_ORDER])).alias("_best")
     return cleaned.groupBy("order_id").agg(best).select(
         "order_id", *[F.col(f"_best.{c}").alias(c) for c in TIE_ORDER])
@@ -45,7 +40,9 @@ def upsert(changed: DataFrame, state_path: str, work_path: str, n_buckets: int =
            keep_previous: bool = True) -> DataFrame | None:
     """Replace the rows of ``changed`` orders in the bucketed state table.
 
-    Returns the orders' previous rows (written to the work folder) when ``keep_previous``.
+    Returns the orders' previous rows (written to the work folder) when ``keep_previous``.  The work
+    folder belongs to one micro-batch: when that runs again after the state has changed, the previous
+    rows written the first time count, not the changed state.
     """
     spark = changed.sparkSession
     changed = changed.withColumn("_bucket", bucket("order_id", n_buckets))
@@ -59,7 +56,7 @@ def upsert(changed: DataFrame, state_path: str, work_path: str, n_buckets: int =
         touched = state.join(changed.select("_bucket").distinct(), "_bucket", "left_semi")
         previous = touched.join(changed.select("order_id"), "order_id", "left_semi")
         merged = touched.join(changed.select("order_id"), "order_id", "left_anti").unionByName(changed)
-    if keep_previous:
+    if keep_previous and not exists(spark, f"{work_path}/previous/_SUCCESS"):
         previous.write.mode("overwrite").parquet(f"{work_path}/previous")
     merged.write.mode("overwrite").parquet(f"{work_path}/merged")
     write_batches(spark.read.parquet(f"{work_path}/merged"), state_path, ("_bucket",))

@@ -94,6 +94,20 @@ def test_positions_match_a_sort(spark):
     assert [(r["position"], r["k"]) for r in page] == [(i + 1, f"k{10 + i:03d}") for i in range(5)]
 
 
+def test_positions_keep_every_row_over_many_ranges(spark):
+    """Ranges are sized by sampled bytes, so uneven wide rows would shift them between two evaluations."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        df = spark.range(60_000).select((F.col("id") % 97).alias("n"), F.col("id").alias("k"),
+                                        F.repeat(F.lit("wide"), (F.col("id") % 40).cast("int")).alias("text"))
+        row = positions(df, [F.col("n").desc(), F.col("k")]).agg(
+            F.count("*"), F.countDistinct("position"), F.min("position"), F.max("position")).first()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert tuple(row) == (60_000, 60_000, 1, 60_000)
+
+
 def test_page_limits(spark):
     df = spark.createDataFrame([("a",)], "customer_id string")
     with pytest.raises(ValueError):

@@ -1,5 +1,7 @@
 """Streaming jobs end in the batch results; the daily refresh stops at the gate and resumes."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from ordermart.jobs import landing as landing_jobs
@@ -10,6 +12,7 @@ from ordermart.plans.history import replay_rows, run_table, snapshot
 from ordermart.plans.staging import clean_customers, stage_customers
 from ordermart.schemas import CUSTOMERS
 from ordermart.session import new_run_dir
+from ordermart.streaming import orders as stream_orders
 from tests.builders import history_rows, load_runs, raw_customer, raw_customers
 from tests.compare import multiset
 from tests.conftest import data_dir
@@ -110,3 +113,18 @@ def test_stream_customer_snapshot_matches_per_batch_loop(spark, tmp_path):
         expected = spark.createDataFrame(expected.collect(), history.schema)
     got = streams.stream_customer_snapshot(spark, folder).select(*history.columns)
     assert multiset(got.collect()) == multiset(expected.collect())
+
+
+def test_a_repeated_micro_batch_returns_the_same_previous_orders(spark, tmp_path):
+    """After a stop between the state write and the revenue write, the batch runs again."""
+    schema = "order_id string, order_date date"
+
+    def orders(day):
+        return spark.createDataFrame([("O1", dt.date(2025, 1, day))], schema)
+
+    state = str(tmp_path / "state")
+    stream_orders.upsert(orders(1), state, str(tmp_path / "work-0"))
+    for _ in range(2):
+        previous = stream_orders.upsert(orders(2), state, str(tmp_path / "work-1"))
+        assert [r["order_date"] for r in previous.collect()] == [dt.date(2025, 1, 1)]
+        assert [r["order_date"] for r in spark.read.parquet(state).collect()] == [dt.date(2025, 1, 2)]
