@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm import text as T
+from ordermart.llm.tables import labelled_sample
 
 BUCKETS = 1 << 18
 SYMBOLS = "#*$%&|<>"
@@ -122,11 +123,10 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = 6000) -> Model:
 
     Rows are picked by a hash of the id, so the sample is the same on every run.
     """
-    marked = labels.filter(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("is_good"))
-    labelled = documents.join(marked, "doc_id").select(T.raw().alias("text"), "is_good", F.xxhash64("doc_id").alias("at"))
-    some = [labelled.filter(F.col("is_good") == k).orderBy("at", "text").limit(rows // 2) for k in (0, 1)]
-    sample = some[0].unionByName(some[1]).toPandas()
-    return trained([bytes(x) for x in sample["text"]], sample["is_good"].to_numpy(np.int64))
+    marked = labels.filter(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("label"))
+    chosen = labelled_sample(documents.select("doc_id", "text"), marked, {0: rows // 2, 1: rows // 2})
+    sample = chosen.select(T.raw().alias("text"), "label", "doc_id").toPandas().sort_values(["doc_id", "text"])
+    return trained(list(map(bytes, sample["text"])), sample["label"].to_numpy(np.int64))
 
 
 def counted(texts: list[bytes]) -> pd.DataFrame:

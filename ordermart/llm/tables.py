@@ -38,3 +38,17 @@ def join_keys(rows: DataFrame, keys: DataFrame, on: list[str], count: str) -> Da
     few = F.broadcast(keys.filter(frequent))
     rest = rows.join(F.broadcast(keys.filter(frequent).select(*on)), on, "left_anti")
     return rows.join(few, on).unionByName(rest.join(keys.filter(~frequent), on))
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Labelled documents, at most so many ids of each ``label`` as ``sizes`` says.
+
+    Ids are picked by their hash, so the sample is the same on every run.  Only ids are shuffled; the
+    picked ones are few and broadcast to the documents.  ``labels`` has one row per doc_id.
+    """
+    known = labels.join(documents.select("doc_id"), "doc_id", "left_semi")
+    picked = None
+    for label, size in sizes.items():
+        some = known.filter(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+        picked = some if picked is None else picked.unionByName(some)
+    return documents.join(F.broadcast(picked), "doc_id")

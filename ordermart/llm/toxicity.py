@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm import text as T
+from ordermart.llm.tables import labelled_sample
 
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 17, 8, 8, (1, 2, 3)
 PUNCTUATION = b".,;:!?\"'()[]{}*_-"
@@ -198,11 +199,10 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = 6000) -> Network:
     Rows are picked by a hash of the id, so the sample is the same on every run.  Null texts count
     as empty; rows without a label are left out.
     """
-    labelled = documents.join(labels.filter(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("is_toxic")), "doc_id")
-    labelled = labelled.select(T.raw().alias("text"), "lang", "is_toxic", F.xxhash64("doc_id").alias("at"))
-    some = [labelled.filter(F.col("is_toxic") == k).orderBy("at", "text").limit(n) for k, n in ((1, rows // 3), (0, rows - rows // 3))]
-    sample = some[0].unionByName(some[1]).toPandas()
-    return trained([bytes(x) for x in sample["text"]], sample["is_toxic"].to_numpy(np.int64), list(sample["lang"]))
+    marked = labels.filter(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("label"))
+    chosen = labelled_sample(documents.select("doc_id", "text", "lang"), marked, {1: rows // 3, 0: rows - rows // 3})
+    sample = chosen.select(T.raw().alias("text"), "lang", "label", "doc_id").toPandas().sort_values(["doc_id", "text"])
+    return trained(list(map(bytes, sample["text"])), sample["label"].to_numpy(np.int64), list(sample["lang"]))
 
 
 def score(net: Network, text: str = "text") -> Column:
