@@ -165,7 +165,8 @@ def mixed(documents: DataFrame, share: float = 1.5, most: float = 2.0, block: in
     slots = spark.createDataFrame(plan, "shard int, source int, first long, slots long, all_slots long, blocks long, last_cut long")
     slots = slots.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).mapInPandas(
         lambda frames: (x for frame in frames for x in slots_of(frame, block, seed)), "shard int, slot long, source_no int, block long, take long")
-    pieces = spans.join(slots, ["source_no", "block"]).withColumn("length", F.least("held", F.col("take") - F.col("start"))).filter("length > 0")
+    # Slots grow with the corpus, though the plan they come from looks small enough to broadcast.
+    pieces = spans.join(slots.hint("merge"), ["source_no", "block"]).withColumn("length", F.least("held", F.col("take") - F.col("start"))).filter("length > 0")
     return Mix(placed.drop("source_no", "at"), pieces.select("shard", "slot", "source_no", "block", "start", "d1", "d2", "copy", "skip", "length"))
 
 
