@@ -157,3 +157,19 @@ def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
     return orphans(m.staged("order_items"), m.staged("orders"), "order_id").select(
         "order_item_id", "order_id", "product_id", "line_amount")
 
+
+def product_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Timeline of every product that changed, naming what changed in each version."""
+    return reports.change_history(models(spark, root).dim_table("products"), PRODUCTS)
+
+
+def late_landing_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per order day, the revenue of orders that landed only after the day's mart was first built."""
+    m = models(spark, root)
+    return reports.late_landing(m.staged_table("orders"), m.mart_table("mart_daily_revenue"), m.tables.raw("orders"), m.load_runs)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """How often each pair of products is bought in the same order, for offers and bundles."""
+    m = models(spark, root)
+    return reports.bought_together(m.staged_table("orders"), m.staged_table("order_items"))

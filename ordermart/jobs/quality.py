@@ -113,6 +113,9 @@ def model_null_counts(spark: SparkSession, root: str) -> DataFrame:
     return union_all(checks.null_counts(name, m.model_table(name)) for name in MODEL_NAMES)
 
 
+def model_test_report(spark: SparkSession, root: str) -> DataFrame:
+    """All declared column tests of the models in one report: unique, relationships, accepted values, not null."""
+    return checks.model_tests(models(spark, root).model_table)
 
 
 def customer_record_faults(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,49 +23,34 @@ def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
 
 def as_of(facts: DataFrame, dim: DataFrame, key: str, at: str, fact_key: str | Sequence[str],
           take: Mapping[str, str], rank: str, valid_from: str = "valid_from", valid_to: str = "valid_to",
-          hot: DataFrame | None = None, salt_buckets: int = 16) -> DataFrame:
+          hot: DataFrame | None = None) -> DataFrame:
     """Left point-in-time join: for each fact row, the ``dim`` row of the same ``key`` whose
     ``[valid_from, valid_to)`` contains the fact's ``at``; the highest ``rank`` wins when
     several do.  ``take`` maps dim columns to output names (NULL when nothing matches).
 
-    Facts with a NULL key join on a synthetic key that matches nothing, so they are
-    spread over tasks instead of meeting in one.  When ``hot`` (a small frame of hot
-    key values in ``_hot_key``, e.g. from :func:`hot_keys`) is given, the facts of those
-    keys are spread over ``salt_buckets`` tasks and their few dim rows are copied to
-    each bucket.  Without it, AQE's skew-join handling splits oversized partitions at
-    run time.  The pick of the highest rank reuses the join's partitioning.
+    A key's versions are gathered into one array, highest rank first, so every fact meets one
+    row and picks its version there, without another shuffle.  Facts with a NULL key join on a
+    synthetic key that matches nothing, so they are spread over tasks instead of meeting in one.
+    The versions of ``hot`` keys (a small frame with ``_hot_key``, e.g. from :func:`hot_keys`)
+    are broadcast, and their facts are spread in the same way.
     """
-    fkeys = [fact_key] if isinstance(fact_key, str) else list(fact_key)
-    out_cols = facts.columns + list(take.values())
-    unmatched = F.concat(F.lit("\u0000"), F.xxhash64(*fkeys).cast("string"))
-    probing = facts.withColumn("_jk", F.coalesce(F.col(key).cast("string"), unmatched))
-
-    d = dim.where(F.col(key).isNotNull()).select(
-        F.col(key).cast("string").alias("_dk"), F.col(valid_from).alias("_vf"), F.col(valid_to).alias("_vt"),
-        F.col(rank).alias("_rank"), *[F.col(src).alias(f"_t_{name}") for src, name in take.items()])
-
-    salted = hot is not None and salt_buckets > 1
-    if salted:
-        hot = F.broadcast(hot)
-        probing = (probing.join(hot, probing[key] == hot["_hot_key"], "left")
-                   .withColumn("_salt", F.when(F.col("_hot_key").isNotNull(),
-                                               F.pmod(F.xxhash64(*fkeys), F.lit(salt_buckets))).otherwise(F.lit(0)))
-                   .drop("_hot_key"))
-        d = (d.join(hot, d["_dk"] == hot["_hot_key"], "left")
-             .withColumn("_dsalt", F.explode(F.when(F.col("_hot_key").isNotNull(),
-                                                    F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-                                             .otherwise(F.array(F.lit(0)))))
-             .drop("_hot_key"))
-        cond = (probing["_jk"] == d["_dk"]) & (probing["_salt"] == d["_dsalt"])
-    else:
-        cond = probing["_jk"] == d["_dk"]
-    cond = cond & (probing[at] >= d["_vf"]) & (probing[at] < d["_vt"])
-    joined = probing.join(d, cond, "left")
-    w_part = [F.col("_jk")] + ([F.col("_salt")] if salted else []) + [F.col(k) for k in fkeys]
-    w = Window.partitionBy(*w_part).orderBy(F.col("_rank").desc_nulls_last())
-    picked = joined.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return picked.select(*facts.columns, *[F.col(f"_t_{name}").alias(name) for name in take.values()]) \
-                 .select(*out_cols)
+    fact_keys = [fact_key] if isinstance(fact_key, str) else list(fact_key)
+    version = F.struct(F.col(rank).alias("_rank"), F.col(valid_from).alias("_from"), F.col(valid_to).alias("_to"),
+                       *[F.col(source).alias(name) for source, name in take.items()])
+    by_key = dim.where(F.col(key).isNotNull()).groupBy(F.col(key).cast("string").alias("_key")).agg(
+        F.sort_array(F.collect_list(version), asc=False).alias("_versions"))
+    probing, found = facts.withColumn("_probe", F.col(key).cast("string")), F.col("_versions")
+    if hot is not None:
+        few = hot.select(F.col("_hot_key").cast("string").alias("_hot"))
+        few = by_key.join(F.broadcast(few), F.col("_key") == F.col("_hot")).select("_hot", F.col("_versions").alias("_hot_versions"))
+        probing = (probing.join(F.broadcast(few), F.col("_probe") == F.col("_hot"), "left")
+                   .withColumn("_probe", F.when(F.col("_hot").isNull(), F.col("_probe"))))
+        found = F.coalesce("_hot_versions", "_versions")
+    apart = F.concat(F.lit("\u0000"), F.xxhash64(*fact_keys).cast("string"))
+    joined = probing.withColumn("_probe", F.coalesce("_probe", apart)).join(by_key, F.col("_probe") == F.col("_key"), "left")
+    valid = F.filter(found, lambda v: (v["_from"] <= F.col(at)) & (F.col(at) < v["_to"]))
+    return joined.withColumn("_version", F.get(valid, F.lit(0))).select(
+        *facts.columns, *[F.col(f"_version.{name}").alias(name) for name in take.values()])
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:

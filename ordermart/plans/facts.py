@@ -57,8 +57,8 @@ def item_facts(stg_order_items: DataFrame, fct_orders: DataFrame, dim_product: D
 
     Lines whose order is missing keep NULL header columns and get no product
     version (there is no order day to look it up at).  A few products can hold
-    a large share of all lines; products above ``hot_share`` of the lines are
-    salted across tasks in the version lookup.
+    a large share of all lines; the versions of products above ``hot_share`` of
+    the lines are broadcast in the version lookup.
     """
     header = fct_orders.select(
         F.col("order_id").alias("_oid"), "customer_id", "customer_version_sk", "order_date", "order_status",

@@ -65,14 +65,15 @@ def run_table(load_runs: DataFrame) -> DataFrame:
     """Succeeded runs numbered by start time, with their visibility window (epoch).
 
     A full refresh opens a new epoch; rows landed before it stop being visible.
+    ``_until`` is when the next run of any status started.
     The table has one row per landing run, so it is small enough to broadcast
     and to number with a single ordered window.
     """
-    ok = load_runs.where(F.col("run_status") == "succeeded")
     w = Window.orderBy("started_at", "batch_id")
+    ok = load_runs.withColumn("_until", F.lead("started_at").over(w)).where(F.col("run_status") == "succeeded")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return ok.select(
-        "batch_id", F.col("started_at").alias("_r"),
+        "batch_id", F.col("started_at").alias("_r"), "_until",
         F.row_number().over(w).alias("_run"),
         F.sum(F.when(F.col("load_mode") == "full_refresh", 1).otherwise(0)).over(upto).alias("_epoch"))
 
@@ -82,20 +83,21 @@ def replay_rows(entity: Entity, raw: DataFrame, runs: DataFrame, cleaner) -> Dat
 
     A row of a succeeded batch is visible from that run until the next full
     refresh.  A row without a batch id cannot be placed in a batch; it is
-    visible from the run during which it was ingested and never expires.
+    visible from the first run after which no other had started when it was ingested
+    (without a time: from the last run), and never expires.
     Rows of failed or unknown batches are never visible.
     """
     cleaned = cleaner(raw, keep=("batch_id",)).where(F.col(entity.key).isNotNull())
     placed = (cleaned.where(F.col("batch_id").isNotNull())
               .join(F.broadcast(runs.select("batch_id", "_run", "_epoch")), "batch_id")
               .drop("batch_id"))
-    # A row without a batch belongs to the last run started at or before its ingestion
-    # (the first run if none), looked up in the list of start times, one per landing run.
     lone = cleaned.where(F.col("batch_id").isNull()).drop("batch_id")
     run_type, epoch_type = placed.schema["_run"].dataType, placed.schema["_epoch"].dataType
-    starts = [r[0] for r in runs.orderBy("_run").select("_r").collect()]
-    started = F.array(*[F.lit(s) for s in starts]) if starts else F.array().cast("array<timestamp>")
-    run_of = F.greatest(F.size(F.filter(started, lambda s: s <= F.col("ingested_at"))), F.lit(1))
+    # One value per landing run.
+    ends = [r[0] for r in runs.orderBy("_run").select("_until").collect()]
+    ended = F.array(*[F.lit(e) for e in ends[:-1]]).cast("array<timestamp>")
+    run_of = F.when(F.col("ingested_at").isNull(), F.lit(max(len(ends), 1))).otherwise(
+        F.size(F.filter(ended, lambda e: e <= F.col("ingested_at"))) + 1)
     lone = lone.select(*lone.columns, run_of.cast(run_type).alias("_run"))
     lone = lone.withColumn("_epoch", F.lit(None).cast(epoch_type))
     return placed.unionByName(lone)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermart.functions.clean import clean_text
+from ordermart.operators.visibility import succeeded_runs
 from ordermart.plans.marts import UNKNOWN, recognised, version_attributes
-from ordermart.schemas import WIDE_MONEY
+from ordermart.schemas import MONEY, WIDE_MONEY, Entity
 
 HOUR_MICROS = 3_600_000_000
 
@@ -203,3 +205,62 @@ def order_status_moves(cleaned_orders: DataFrame) -> DataFrame:
              .where((F.col("_i") > 1) & ~F.col("order_status").eqNullSafe(F.col("_prev"))))
     return moves.groupBy(F.col("_prev").alias("from_status"), F.col("order_status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders"))
+
+
+def change_history(dim: DataFrame, entity: Entity) -> DataFrame:
+    """Every version of the keys that have several, with the tracked columns that differ from the version before.
+
+    ``changed_columns`` is NULL for a key's first version and empty when nothing tracked differs.
+    """
+    number = f"{entity.key.removesuffix('_id')}_version_number"
+    versions = Window.partitionBy(entity.key)
+    before = F.lag(F.struct(*entity.tracked)).over(versions.orderBy(number))
+    numbered = dim.select("*", before.alias("_before"), F.count(F.lit(1)).over(versions).alias("version_count"),
+                          F.count_if(F.col("is_current")).over(versions).alias("current_version_count"))
+    differ = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in entity.tracked])
+    changed = F.when(F.col("_before").isNotNull(), F.array_join(F.array_compact(differ), ","))
+    return numbered.where(F.col("version_count") > 1).select(
+        entity.key, number, "version_count", "current_version_count", "valid_from", "valid_to", "is_current",
+        *entity.tracked, changed.alias("changed_columns"))
+
+
+def late_landing(stg_orders: DataFrame, daily_revenue: DataFrame, raw_orders: DataFrame, load_runs: DataFrame) -> DataFrame:
+    """Per order day, the revenue of orders that landed only after the day was first built.
+
+    A day is first built by the earliest succeeded run of a later day.  An order is late when none of
+    its rows, of any succeeded batch or without one, was ingested before the run after that started.
+    """
+    ok = succeeded_runs(load_runs)
+    # One value per landing run, looked up by every day of the mart.
+    starts = ok.where(F.col("started_at").isNotNull()).select(F.sort_array(F.collect_list("started_at"))).scalar()
+    after = F.filter("_starts", lambda start: start >= F.to_timestamp(F.date_add("order_date", 1)))
+    days = daily_revenue.withColumn("_starts", starts).select("order_date", "order_count", "net_revenue", F.get(after, F.lit(0)).alias("first_built_at"),
+                                F.get(after, F.lit(1)).alias("_next"))
+    landed = raw_orders.join(F.broadcast(ok.select("batch_id").distinct()), "batch_id", "left_semi").select(*raw_orders.columns)
+    landed = landed.unionByName(raw_orders.where(F.col("batch_id").isNull()))
+    first = landed.groupBy(clean_text("order_id").alias("order_id")).agg(F.min("ingested_at").alias("_first"))
+    orders = recognised(stg_orders).select("order_id", "order_date", "total_amount").join(first, "order_id", "left")
+    orders = orders.join(F.broadcast(days.select("order_date", "_next").where(F.col("_next").isNotNull())), "order_date")
+    late = orders.where(F.col("_first").isNull() | (F.col("_first") >= F.col("_next"))).groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("late_order_count"),
+        F.sum(F.coalesce("total_amount", F.lit(0).cast(MONEY))).cast(MONEY).alias("late_net_revenue"))
+    # A NULL day has no first build, so it finds no late orders.
+    return days.join(late, "order_date", "left").select(
+        "order_date", "first_built_at", "order_count", "net_revenue",
+        F.coalesce("late_order_count", F.lit(0)).cast("bigint").alias("late_order_count"),
+        F.coalesce("late_net_revenue", F.lit(0)).cast(MONEY).alias("late_net_revenue"))
+
+
+def bought_together(stg_orders: DataFrame, stg_order_items: DataFrame) -> DataFrame:
+    """Pairs of products in the same recognised order, with the orders that hold both and each."""
+    baskets = (stg_order_items.where(F.col("product_id").isNotNull()).select("order_id", "product_id")
+               .join(recognised(stg_orders).select("order_id"), "order_id", "left_semi").distinct())
+    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    other = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = (baskets.withColumnRenamed("product_id", "product_a").join(other, "order_id")
+             .where(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    for side in ("a", "b"):
+        pairs = pairs.join(sold.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")),
+                           f"product_{side}")
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b")

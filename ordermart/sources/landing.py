@@ -11,6 +11,7 @@ instead of duplicating it; batches already recorded are skipped.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.schemas import BATCH_PREFIX, ENTITIES, LOAD_RUNS_SCHEMA, Entity
-from ordermart.sources.pages import typed_any, typed_records, unnest_pages
+from ordermart.sources.pages import typed_any, unnest_pages
 
 DATASETS = ("customers", "products", "orders", "order_items")
 SOURCE_SYSTEM = "shop_api"
@@ -46,12 +47,6 @@ def stamp(typed: DataFrame, entity: Entity, source_system: str = SOURCE_SYSTEM)
                         F.col("record").alias("raw_payload"))
 
 
-def extract(pages: DataFrame, entity: Entity) -> DataFrame:
-    """Records of one endpoint, typed, with batch columns and the ``_faults`` list."""
-    recs = with_batch(unnest_pages(pages.where(F.col("endpoint") == entity.name), keep_variant=True))
-    return typed_records(recs, entity)
-
-
 def write_batches(df: DataFrame, path: str, parts: tuple[str, ...] = ("batch_id",)) -> None:
     """Replace the partitions present in ``df`` under ``path`` (other partitions stay)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -110,11 +105,8 @@ def land_records(pages: DataFrame, target: str, load_runs: DataFrame, source_sys
         return lambda: write_batches(tagged(stamp(mine, ENTITIES[name], source_system)),
                                      f"{target}/raw_{name}", parts)
 
-    bad = typed.where(F.size("_faults") > 0).select(
-        F.col("endpoint").alias("dataset"), "page_id", "ordinal", "record",
-        F.array_join("_faults", ",").alias("failing_field"), "batch_id")
     run_together([land(name) for name in DATASETS]
-                 + [lambda: write_batches(tagged(bad), f"{target}/quarantine", ("dataset", *parts))])
+                 + [lambda: write_batches(tagged(quarantined(typed)), f"{target}/quarantine", ("dataset", *parts))])
 
 
 def read_written(spark: SparkSession, path: str) -> DataFrame | None:
@@ -180,6 +172,35 @@ class EmptyExtract(RuntimeError):
     """A full refresh found datasets without a landable record."""
 
 
+def latest_day(pages: DataFrame) -> str | None:
+    """The latest UTC day on which pages were fetched, as yyyy-MM-dd."""
+    return pages.select(F.date_format(F.max(F.to_date("fetched_at")), "yyyy-MM-dd")).first()[0]
+
+
+def day_records(pages: DataFrame, day: str | None, work: str) -> DataFrame:
+    """One day's records of all datasets, typed once and written to ``work``: the full extract of the source."""
+    day = day or latest_day(pages)
+    wanted = pages.where((F.to_date("fetched_at") == F.to_date(F.lit(day))) & F.col("endpoint").isin(list(DATASETS)))
+    typed = typed_any(with_batch(unnest_pages(wanted, keep_variant=True)), [ENTITIES[n] for n in DATASETS]).drop("_rec")
+    typed.write.mode("overwrite").parquet(work)
+    return pages.sparkSession.read.schema(typed.schema).parquet(work)
+
+
+def quarantined(typed: DataFrame) -> DataFrame:
+    """Records that did not cast, with where they came from and the fields at fault."""
+    return typed.where(F.size("_faults") > 0).select(
+        F.col("endpoint").alias("dataset"), "page_id", "ordinal", "record",
+        F.array_join("_faults", ",").alias("failing_field"), "batch_id")
+
+
+def run_of_day(spark: SparkSession, day: str, mode: str) -> DataFrame:
+    """The load log's row for a succeeded run of one day."""
+    d = F.to_date(F.lit(day))
+    return spark.range(1).select(batch_of(d).alias("batch_id"), F.lit(mode).alias("load_mode"),
+                                 landing_time(d).alias("started_at"), F.current_timestamp().alias("finished_at"),
+                                 F.lit("succeeded").alias("run_status"))
+
+
 def full_refresh(pages: DataFrame, target: str, day: str | None = None,
                  source_system: str = SOURCE_SYSTEM) -> DataFrame:
     """Replace the four raw tables with one day's extract, refusing before any write if a dataset is empty.
@@ -189,22 +210,19 @@ def full_refresh(pages: DataFrame, target: str, day: str | None = None,
     new version only once all four tables are complete.
     """
     spark = pages.sparkSession
-    if day is None:
-        day = pages.select(F.date_format(F.max(F.to_date("fetched_at")), "yyyy-MM-dd")).first()[0]
-    on_day = pages.where(F.to_date("fetched_at") == F.to_date(F.lit(day)))
-    typed = {n: extract(on_day, ENTITIES[n]) for n in DATASETS}
-    counts = {n: typed[n].where(F.size("_faults") == 0).count() for n in DATASETS}
-    empty = [n for n in DATASETS if counts[n] == 0]
+    day = day or latest_day(pages)
+    version = f"{target}/full_refresh/v{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    typed = day_records(pages, day, f"{version}/_typed")
+    good = typed.where(F.size("_faults") == 0)
+    counts = {r["endpoint"]: r["count"] for r in good.groupBy("endpoint").count().collect()}
+    empty = [n for n in DATASETS if n not in counts]
     if empty:
         raise EmptyExtract(f"full refresh of {day} refused: no landable records for {', '.join(empty)}")
-    version = f"{target}/full_refresh/v{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}"
     for n in DATASETS:
-        stamp(typed[n].where(F.size("_faults") == 0), ENTITIES[n], source_system) \
+        stamp(good.where(F.col("endpoint") == n), ENTITIES[n], source_system) \
             .write.partitionBy("batch_id").parquet(f"{version}/raw_{n}.parquet")
-    d = F.to_date(F.lit(day))
-    run = spark.range(1).select(batch_of(d).alias("batch_id"), F.lit("full_refresh").alias("load_mode"),
-                                landing_time(d).alias("started_at"), F.current_timestamp().alias("finished_at"),
-                                F.lit("succeeded").alias("run_status"))
+    quarantined(typed).write.parquet(f"{version}/quarantine")
+    run = run_of_day(spark, day, "full_refresh")
     run.write.parquet(f"{version}/load_runs.parquet")
     record_runs(spark, run, f"{target}/load_runs")
     return spark.createDataFrame([(n, counts[n]) for n in DATASETS], "dataset string, rows_loaded bigint")
@@ -222,10 +240,9 @@ def amend(newest: DataFrame, changes: dict[str, Column], batch_id: str, ingested
 
 
 def append_rows(df: DataFrame, path: str) -> DataFrame:
-    """Append rows to a raw table folder (partitioned by batch) and return what was appended."""
-    df.write.mode("append").partitionBy("batch_id").parquet(path)
-    return df
-
+    """Write rows into a new raw table folder (partitioned by batch) and return what was written."""
+    df.write.partitionBy("batch_id").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def high_water_mark(visible_raw: DataFrame, col: str = "updated_at") -> Column:
@@ -233,19 +250,47 @@ def high_water_mark(visible_raw: DataFrame, col: str = "updated_at") -> Column:
     return visible_raw.select(F.max(col)).scalar()
 
 
-def incremental_load(records: DataFrame, visible_raw: DataFrame, entity: Entity, target: str, batch_id: str,
-                     ingested_at: str, source_system: str = SOURCE_SYSTEM) -> DataFrame:
-    """Append the source records changed at or after the raw table's mark (everything when there is no mark).
+def changed_since(typed: DataFrame, mark: Column) -> DataFrame:
+    """Records updated at or after the mark, and those whose update time can't be read; all without a mark.
 
     The mark is inclusive, so the newest rows of the previous load come again;
-    staging keeps one row per key.  Returns the appended rows.
+    staging keeps one row per key.
     """
-    mark = high_water_mark(visible_raw)
-    changed = records.where(mark.isNull() | (F.col("updated_at") >= mark))
-    rows = changed.select(*[n for n, _ in entity.raw_fields],
-                          F.to_timestamp(F.lit(ingested_at)).alias("ingested_at"), F.lit(batch_id).alias("batch_id"),
-                          F.lit(source_system).alias("source_system"),
-                          F.to_json(F.struct(*[n for n, _ in entity.raw_fields])).alias("raw_payload"))
-    path = f"{target}/raw_{entity.name}/{batch_id}"
-    rows.write.mode("overwrite").parquet(path)
-    return records.sparkSession.read.parquet(path)
+    return typed.where(mark.isNull() | (F.col("updated_at") >= mark) | F.array_contains("_faults", "updated_at"))
+
+
+def incremental_load(pages: DataFrame, visible: Callable[[str], DataFrame], target: str, day: str | None = None,
+                     source_system: str = SOURCE_SYSTEM) -> DataFrame:
+    """Append what changed at the source since the last load, for all four raw tables or none.
+
+    ``visible`` gives a dataset's visible raw rows, whose newest ``updated_at`` is the mark.  Rows go to
+    ``target/raw_<dataset>`` and uncastable records to ``target/quarantine``; the run is recorded in
+    ``target/load_runs`` last, and rows count only from then on.  Each load has a partition numbered by
+    the loads recorded before it, so a retry replaces its own partial output and nothing else.
+    Returns per dataset the mark, rows_loaded and rows_quarantined.
+    """
+    spark = pages.sparkSession
+    day = day or latest_day(pages)
+    number = read_log(spark, f"{target}/load_runs").count()
+    typed = day_records(pages, day, f"{target}/_changed/{number}")
+    marks = None
+    for n in DATASETS:
+        mark = visible(n).agg(F.max("updated_at").alias("high_water_mark")).select(F.lit(n).alias("dataset"), "high_water_mark")
+        marks = mark if marks is None else marks.unionByName(mark)
+    # Four rows, read before anything is appended.
+    marks = spark.createDataFrame(marks.collect(), marks.schema)
+    joined = typed.join(F.broadcast(marks), F.col("endpoint") == F.col("dataset")).drop("dataset")
+    changed = changed_since(joined, F.col("high_water_mark")).withColumn("_load", F.lit(number))
+    good = F.size("_faults") == 0
+    for n in DATASETS:
+        rows = changed.where(good & (F.col("endpoint") == n))
+        write_batches(stamp(rows, ENTITIES[n], source_system).withColumn("_load", F.lit(number)),
+                      f"{target}/raw_{n}", ("batch_id", "_load"))
+    write_batches(quarantined(changed).withColumn("_load", F.lit(number)), f"{target}/quarantine", ("dataset", "batch_id", "_load"))
+    counts = changed.groupBy(F.col("endpoint").alias("dataset")).agg(
+        F.count_if(good).alias("rows_loaded"), F.count_if(~good).alias("rows_quarantined"))
+    report = marks.join(counts, "dataset", "left").select(
+        "dataset", "high_water_mark", F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
+        F.coalesce("rows_quarantined", F.lit(0)).cast("bigint").alias("rows_quarantined"))
+    record_runs(spark, run_of_day(spark, day, "incremental"), f"{target}/load_runs")
+    return report

@@ -31,6 +31,11 @@ class ShopTables:
     def api_pages(self) -> DataFrame:
         return self.table("api_pages")
 
+    @property
+    def full_pages(self) -> DataFrame:
+        """Responses to requests for every record, as a full refresh makes them."""
+        return self.table("full_pages")
+
     def history(self, entity: Entity | str) -> DataFrame:
         e = ENTITIES[entity] if isinstance(entity, str) else entity
         return self.table(f"{e.name[:-1]}_history")

@@ -63,9 +63,9 @@ def test_as_of_probes_midnight_and_picks_highest_version(spark):
            .collect()}
     assert out == {"o1": "v1", "o2": "v3", "o3": None, "o4": None}
     hot = hot_keys(facts, "customer_id", 0.5)
-    salted = {r["order_id"]: r["sk"] for r in as_of(facts, dim, "customer_id", "_at", "order_id", {"sk": "sk"}, "n",
-                                                    hot=hot, salt_buckets=4).collect()}
-    assert salted == out
+    spread = {r["order_id"]: r["sk"] for r in as_of(facts, dim, "customer_id", "_at", "order_id", {"sk": "sk"}, "n",
+                                                    hot=hot).collect()}
+    assert spread == out
 
 
 def test_line_amount_rule_tolerance(spark):

@@ -71,17 +71,41 @@ def test_full_refresh_refuses_empty_datasets(spark):
         landing.full_refresh(pages, new_run_dir(spark, "test_full_refresh"))
 
 
-def test_incremental_load_uses_an_inclusive_mark(spark):
-    from ordermart.schemas import CUSTOMERS
+def _extract(spark):
+    """One day's full extract: three customers (one with an unreadable time), a product, an order and a line."""
+    customers = ",".join(f'{{"customer_id": "{key}", "updated_at": "{at}"}}' for key, at in (
+        ("C1", "2025-12-30T00:00:00Z"), ("C2", "2025-12-31T00:00:00Z"), ("C3", "yesterday")))
+    return _pages(spark, [("customers", 200, f'{{"data": [{customers}]}}'),
+                          ("products", 200, '{"data": [{"product_id": "P1"}]}'),
+                          ("orders", 200, '{"data": [{"order_id": "O1"}]}'),
+                          ("order_items", 200, '{"data": [' + ITEM_OK + ']}'), ("customers", 503, "unavailable")])
+
+
+def test_full_refresh_replaces_all_four_tables(spark):
+    target = new_run_dir(spark, "test_full_refresh")
+    loaded = {r["dataset"]: r["rows_loaded"] for r in landing.full_refresh(_extract(spark), target).collect()}
+    assert loaded == {"customers": 2, "products": 1, "orders": 1, "order_items": 1}
+    (run,) = spark.read.parquet(f"{target}/load_runs").collect()
+    assert (run["batch_id"], run["load_mode"], run["run_status"]) == ("api_ingestion_20260101_020000", "full_refresh", "succeeded")
+    version = f"{target}/full_refresh/*"
+    assert {r["customer_id"] for r in spark.read.parquet(f"{version}/raw_customers.parquet").collect()} == {"C1", "C2"}
+    assert [r["failing_field"] for r in spark.read.parquet(f"{version}/quarantine").collect()] == ["updated_at"]
+
+
+def test_incremental_load_appends_from_the_mark_on(spark):
+    from ordermart.schemas import ENTITIES
     from tests.builders import raw_customer, raw_customers
-    raw = raw_customers(spark, [raw_customer("C1", "2024-01-02 00:00:00", "2024-01-03 02:00:00", "b1"),
-                                raw_customer("C2", "2024-01-01 00:00:00", "2024-01-03 02:00:00", "b1")])
-    source = raw.select(*[n for n, _ in CUSTOMERS.raw_fields])
     target = new_run_dir(spark, "test_incremental")
-    added = landing.incremental_load(source, raw, CUSTOMERS, target, "b2", "2024-01-04 02:00:00")
-    assert [r["customer_id"] for r in added.collect()] == ["C1"]
-    empty = raw.limit(0)
-    assert landing.incremental_load(source, empty, CUSTOMERS, target, "b3", "2024-01-04 02:00:00").count() == 2
+    landed = raw_customers(spark, [raw_customer("C2", "2025-12-31 00:00:00", "2025-12-31 02:00:00", "b1")])
+
+    def visible(name):
+        return landed if name == "customers" else spark.createDataFrame([], ENTITIES[name].raw_schema)
+
+    for turn in (1, 2):  # the mark is inclusive, so the newest customer comes again each time
+        got = {r["dataset"]: (r["rows_loaded"], r["rows_quarantined"]) for r in landing.incremental_load(_extract(spark), visible, target).collect()}
+        assert got == {"customers": (1, 1), "products": (1, 0), "orders": (1, 0), "order_items": (1, 0)}
+        assert [r["customer_id"] for r in spark.read.parquet(f"{target}/raw_customers").collect()] == ["C2"] * turn
+        assert spark.read.parquet(f"{target}/load_runs").count() == turn
 
 
 def test_page_walk_finds_gaps_retries_and_the_end(spark):

@@ -43,3 +43,12 @@ def test_line_facts_have_no_nested_loop_join(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "SortMergeJoin" in plan
+
+
+def test_version_lookup_does_not_shuffle_facts_again(spark):
+    from ordermart.operators.joins import as_of
+    facts = spark.range(1000).selectExpr("cast(id AS string) AS line", "'p' AS product", "timestamp'2024-01-01' AS at")
+    versions = spark.range(3).selectExpr("'p' AS product", "id AS n", "timestamp'2023-01-01' AS valid_from",
+                                         "timestamp'2025-01-01' AS valid_to")
+    plan = _plan(as_of(facts, versions, "product", "at", "line", {"n": "version"}, "n"))
+    assert "Window" not in plan and "hashpartitioning(line" not in plan
