@@ -18,7 +18,7 @@ from ordermart.operators.visibility import RunMarks, run_marks
 from ordermart.plans.models import ShopModels
 from ordermart.session import prepare, shared_root
 from ordermart.sources import store
-from ordermart.sources.tables import ShopTables
+from ordermart.sources.tables import LandedTables, ShopTables
 
 MODEL_INPUTS = ("raw_customers", "raw_products", "raw_orders", "raw_order_items", "load_runs",
                 "customer_history", "product_history")
@@ -49,8 +49,13 @@ def model_dir(spark: SparkSession, root: str) -> str:
     return f"{shared_root(spark)}/ordermart/models/{hashlib.sha256(state.encode()).hexdigest()[:24]}"
 
 
-def models(spark: SparkSession, root: str, shared: bool = True) -> ShopModels:
-    """The model graph of the shop at ``root``; with ``shared`` it reuses models written by earlier jobs."""
+def models(spark: SparkSession, root: str, shared: bool = True, warehouse: str | None = None) -> ShopModels:
+    """The model graph of the shop at ``root``; with ``shared`` it reuses models written by earlier jobs.
+
+    With a ``warehouse`` folder the models are built anew from the tables as earlier jobs left them there.
+    """
+    if warehouse is not None:
+        return ShopModels(LandedTables(prepare(spark), root, warehouse))
     t = tables(spark, root)
     if not shared:
         return ShopModels(t)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ordermart.jobs.common import models, publish
 from ordermart.operators.sketches import heavy_hitters
 from ordermart.plans import marts, reports, staging
-from ordermart.schemas import CUSTOMERS, PRODUCTS, history_columns
+from ordermart.schemas import CUSTOMERS, PRODUCTS, Entity, history_columns
+from ordermart.sources import store
 
 
 def committed_raw_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -36,18 +37,27 @@ def stg_order_items(spark: SparkSession, root: str) -> DataFrame:
     return models(spark, root).staged("order_items")
 
 
-def snapshot_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the latest run's snapshot to the customer history and persist it as a new version."""
-    m = models(spark, root)
-    return publish(spark, root, m.snapshot("customers"), "customer_history").select(
-        *history_columns(CUSTOMERS))
+def _snapshot(spark: SparkSession, root: str, entity: Entity, warehouse: str | None) -> DataFrame:
+    m = models(spark, root, warehouse=warehouse)
+    history = m.snapshot(entity.name)
+    if warehouse is None:
+        written = publish(spark, root, history, f"{entity.name[:-1]}_history")
+    else:
+        written = store.publish(history, m.tables.history_folder(entity))
+    return written.select(*history_columns(entity))
 
 
-def snapshot_products(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the latest run's snapshot to the product history and persist it as a new version."""
-    m = models(spark, root)
-    return publish(spark, root, m.snapshot("products"), "product_history").select(
-        *history_columns(PRODUCTS))
+def snapshot_customers(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Apply the latest run's snapshot to the customer history and persist it as a new version.
+
+    With the same ``warehouse`` folder, each snapshot goes on from the history that the last one left there.
+    """
+    return _snapshot(spark, root, CUSTOMERS, warehouse)
+
+
+def snapshot_products(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Apply the latest run's snapshot to the product history, as ``snapshot_customers`` does for customers."""
+    return _snapshot(spark, root, PRODUCTS, warehouse)
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:

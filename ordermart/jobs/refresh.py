@@ -14,7 +14,7 @@ from ordermart.plans import checks
 from ordermart.plans.models import ShopModels
 from ordermart.session import new_run_dir, prepare
 from ordermart.sources import landing, store
-from ordermart.sources.tables import LandedTables, ShopTables
+from ordermart.sources.tables import LandedTables
 
 STEPS = (
     "land_pending_pages", "raw_check_report", "raw_gate", "stg_customers", "stg_products", "stg_orders",
@@ -49,54 +49,58 @@ def _save_report(spark: SparkSession, base: str, done: dict[str, tuple[str, int
 
 
 def daily_refresh(spark: SparkSession, root: str, base: str | None = None, skip_gate: bool = False,
-                  fail_on_test_failure: bool = True) -> DataFrame:
-    """Run (or resume) the daily refresh; returns one row per step with its status and row count."""
+                  fail_on_test_failure: bool = True, warehouse: str | None = None) -> DataFrame:
+    """Run (or resume) the daily refresh; returns one row per step with its status and row count.
+
+    ``base`` holds one run and is given again to resume it.  ``warehouse`` holds what one day leaves to
+    the next: landed batches and history.  After a stop at the gate the raw checks run anew.
+    """
     prepare(spark)
     base = base or new_run_dir(spark, "daily_refresh")
     done = _load_report(spark, base)
-    landed = f"{base}/landed"
-    source = ShopTables(spark, root)
-    m = ShopModels(LandedTables(spark, root, landed), workdir=f"{base}/models", reuse=True)
-
-    def finish(step: str, df: DataFrame, status: str = "done") -> DataFrame:
-        path = f"{base}/steps/{step}"
-        if not store.exists(spark, f"{path}/_SUCCESS"):
-            df.write.mode("overwrite").parquet(path)
-        out = spark.read.parquet(path)
-        done[step] = (status, out.count())
+    if done.get("raw_gate", ("",))[0] == "stopped":
+        del done["raw_check_report"], done["raw_gate"]
+    landed = warehouse or f"{base}/landed"
+    tables = LandedTables(spark, root, landed)
+    m = ShopModels(tables, workdir=f"{base}/models", reuse=True)
+
+    def finish(step: str, written: DataFrame, status: str = "done") -> None:
+        done[step] = (status, written.count())
         _save_report(spark, base, done)
-        return out
+
+    def kept(step: str, report: DataFrame) -> DataFrame:
+        return store.publish(report, f"{base}/steps/{step}")
 
     for step in STEPS:
         if done.get(step, ("",))[0] == "done":
             continue
         if step == "land_pending_pages":
-            finish(step, landing.land_pages(source.api_pages, landed, source.load_runs))
+            finish(step, landing.land_pages(tables.api_pages, landed, tables.load_runs))
         elif step == "raw_check_report":
-            finish(step, checks.raw_report(m.visible, m.run_ts))
+            finish(step, kept(step, checks.raw_report(m.visible, m.run_ts)))
         elif step == "raw_gate":
-            report = spark.read.parquet(f"{base}/steps/raw_check_report")
-            gate = checks.raw_gate(report)
+            gate = kept(step, checks.raw_gate(store.read_latest(spark, f"{base}/steps/raw_check_report")))
             code = gate.first()["exit_code"]
             if code == 1 and not skip_gate:
                 finish(step, gate, "stopped")
                 return _save_report(spark, base, done)
             finish(step, gate)
         elif step.startswith("snapshot_"):
-            finish(step, m.snapshot_table(step[len("snapshot_"):]))
+            entity = step[len("snapshot_"):]
+            finish(step, store.publish(m.snapshot_table(entity), tables.history_folder(entity)))
         elif step in MODEL_TESTS:
             tests = {"test_unique_keys": checks.unique_tests, "test_relationships": checks.relationship_tests,
                      "test_accepted_values": checks.accepted_values_tests}[step]
-            finish(step, tests(m.model_table))
+            verdicts = kept(step, tests(m.model_table))
+            finish(step, verdicts, "failed" if verdicts.where(F.col("status") == "fail").head(1) else "done")
         elif step == "mart_check_report":
-            finish(step, checks.mart_checks(m.mart_table("mart_daily_revenue"), m.mart_table("mart_top_products"),
-                                            m.mart_table("mart_customer_retention"),
-                                            m.mart_table("mart_customer_churn")))
+            finish(step, kept(step, checks.mart_checks(
+                m.mart_table("mart_daily_revenue"), m.mart_table("mart_top_products"),
+                m.mart_table("mart_customer_retention"), m.mart_table("mart_customer_churn"))))
         else:
             finish(step, m.model_table(step))
     report = _save_report(spark, base, done)
-    failed = sum(spark.read.parquet(f"{base}/steps/{t}").where(F.col("status") == "fail").count()
-                 for t in MODEL_TESTS)
+    failed = [t for t in MODEL_TESTS if done[t][0] == "failed"]
     if failed and fail_on_test_failure:
-        raise ModelTestsFailed(f"{failed} model tests failed; models are published under {base}/models")
+        raise ModelTestsFailed(f"{', '.join(failed)} failed; models are published under {base}/models")
     return report

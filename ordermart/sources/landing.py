@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 
 from ordermart.schemas import BATCH_PREFIX, ENTITIES, LOAD_RUNS_SCHEMA, Entity
 from ordermart.sources.pages import typed_any, unnest_pages
+from ordermart.sources.store import exists, list_dirs, new_version_name
 
 DATASETS = ("customers", "products", "orders", "order_items")
 SOURCE_SYSTEM = "shop_api"
+# Folder, within a landing folder, of rows from incremental loads and amendments.
+CHANGES = "changes"
 
 
 def batch_of(day: Column) -> Column:
@@ -65,7 +68,6 @@ def record_runs(spark: SparkSession, runs: DataFrame, log_path: str) -> None:
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    from ordermart.sources.store import exists
     if exists(spark, log_path):
         return spark.read.parquet(log_path)
     return spark.createDataFrame([], LOAD_RUNS_SCHEMA)
@@ -111,7 +113,6 @@ def land_records(pages: DataFrame, target: str, load_runs: DataFrame, source_sys
 
 def read_written(spark: SparkSession, path: str) -> DataFrame | None:
     """A folder this module wrote, or None when it holds no rows (an empty write leaves no data files)."""
-    from ordermart.sources.store import exists
     if not exists(spark, path):
         return None
     try:
@@ -205,13 +206,13 @@ def full_refresh(pages: DataFrame, target: str, day: str | None = None,
                  source_system: str = SOURCE_SYSTEM) -> DataFrame:
     """Replace the four raw tables with one day's extract, refusing before any write if a dataset is empty.
 
-    The new tables are written to a fresh version folder; the full-refresh
-    record in ``target/load_runs`` is written last, so readers switch to the
-    new version only once all four tables are complete.
+    The new tables are written to a fresh version folder, numbered by the full
+    refreshes recorded before; the record in ``target/load_runs`` is written last,
+    so readers switch to the new version only once all four tables are complete.
     """
     spark = pages.sparkSession
     day = day or latest_day(pages)
-    version = f"{target}/full_refresh/v{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    version = f"{target}/full_refresh/{new_version_name(refreshes(spark, target))}"
     typed = day_records(pages, day, f"{version}/_typed")
     good = typed.where(F.size("_faults") == 0)
     counts = {r["endpoint"]: r["count"] for r in good.groupBy("endpoint").count().collect()}
@@ -228,6 +229,21 @@ def full_refresh(pages: DataFrame, target: str, day: str | None = None,
     return spark.createDataFrame([(n, counts[n]) for n in DATASETS], "dataset string, rows_loaded bigint")
 
 
+def refreshes(spark: SparkSession, target: str) -> int:
+    """Full refreshes recorded under ``target``."""
+    return read_log(spark, f"{target}/load_runs").where(F.col("load_mode") == "full_refresh").count()
+
+
+def current_refresh(spark: SparkSession, target: str) -> str | None:
+    """Folder of the raw tables of the latest recorded full refresh under ``target``."""
+    number = refreshes(spark, target)
+    if not number:
+        return None
+    # Of several attempts at one refresh only the last was recorded.
+    lead = new_version_name(number - 1).split("-")[0]
+    return f"{target}/full_refresh/" + [v for v in list_dirs(spark, f"{target}/full_refresh") if v.startswith(f"{lead}-")][-1]
+
+
 def amend(newest: DataFrame, changes: dict[str, Column], batch_id: str, ingested_at: str) -> DataFrame:
     """Copies of raw rows with ``changes`` applied, updated_at one day later and a new batch stamp."""
     out = newest
@@ -245,6 +261,17 @@ def append_rows(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def append_changes(rows: DataFrame, target: str, table: str, started_at: str) -> None:
+    """Add an amendment's written rows to ``target`` and record its batch as a run, which makes them visible."""
+    spark = rows.sparkSession
+    number = read_log(spark, f"{target}/load_runs").count()
+    write_batches(rows.withColumn("_load", F.lit(number)), f"{target}/{CHANGES}/{table}", ("batch_id", "_load"))
+    run = rows.select("batch_id").distinct().select(
+        "batch_id", F.lit("incremental").alias("load_mode"), F.to_timestamp(F.lit(started_at)).alias("started_at"),
+        F.current_timestamp().alias("finished_at"), F.lit("succeeded").alias("run_status"))
+    record_runs(spark, run, f"{target}/load_runs")
+
+
 def high_water_mark(visible_raw: DataFrame, col: str = "updated_at") -> Column:
     """Scalar: the greatest ``col`` among the visible raw rows (NULL when there are none)."""
     return visible_raw.select(F.max(col)).scalar()
@@ -264,7 +291,7 @@ def incremental_load(pages: DataFrame, visible: Callable[[str], DataFrame], targ
     """Append what changed at the source since the last load, for all four raw tables or none.
 
     ``visible`` gives a dataset's visible raw rows, whose newest ``updated_at`` is the mark.  Rows go to
-    ``target/raw_<dataset>`` and uncastable records to ``target/quarantine``; the run is recorded in
+    ``target/changes/raw_<dataset>`` and uncastable records to ``target/changes/quarantine``; the run is recorded in
     ``target/load_runs`` last, and rows count only from then on.  Each load has a partition numbered by
     the loads recorded before it, so a retry replaces its own partial output and nothing else.
     Returns per dataset the mark, rows_loaded and rows_quarantined.
@@ -285,8 +312,9 @@ def incremental_load(pages: DataFrame, visible: Callable[[str], DataFrame], targ
     for n in DATASETS:
         rows = changed.where(good & (F.col("endpoint") == n))
         write_batches(stamp(rows, ENTITIES[n], source_system).withColumn("_load", F.lit(number)),
-                      f"{target}/raw_{n}", ("batch_id", "_load"))
-    write_batches(quarantined(changed).withColumn("_load", F.lit(number)), f"{target}/quarantine", ("dataset", "batch_id", "_load"))
+                      f"{target}/{CHANGES}/raw_{n}", ("batch_id", "_load"))
+    write_batches(quarantined(changed).withColumn("_load", F.lit(number)), f"{target}/{CHANGES}/quarantine",
+                  ("dataset", "batch_id", "_load"))
     counts = changed.groupBy(F.col("endpoint").alias("dataset")).agg(
         F.count_if(good).alias("rows_loaded"), F.count_if(~good).alias("rows_quarantined"))
     report = marks.join(counts, "dataset", "left").select(

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.schemas import ENTITIES, Entity
+from ordermart.sources import landing, store
 
 
 @dataclass(frozen=True)
@@ -42,25 +43,39 @@ class ShopTables:
 
 
 class LandedTables(ShopTables):
-    """The shop's tables plus batches landed since into ``landed`` (raw tables and load log)."""
+    """The shop's tables as the jobs that wrote to the ``landed`` folder left them.
+
+    Raw tables gain the batches, loads and amendments landed there; after a full refresh its tables
+    replace the original ones.  History is the version published last.
+    """
 
     def __init__(self, spark: SparkSession, root: str, landed: str):
         object.__setattr__(self, "spark", spark)
         object.__setattr__(self, "root", root)
-        object.__setattr__(self, "landed", landed)
+        object.__setattr__(self, "landed", landed.rstrip("/"))
 
-    def _extra(self, name: str) -> DataFrame | None:
-        from ordermart.sources.landing import read_written
-        return read_written(self.spark, f"{self.landed.rstrip('/')}/{name}")
+    def _with_landed(self, base: DataFrame, *folders: str) -> DataFrame:
+        for folder in folders:
+            extra = landing.read_written(self.spark, f"{self.landed}/{folder}")
+            if extra is not None:
+                base = base.unionByName(extra.select(*base.columns))
+        return base
 
     def raw(self, entity: Entity | str) -> DataFrame:
-        base = super().raw(entity)
         e = ENTITIES[entity] if isinstance(entity, str) else entity
-        extra = self._extra(f"raw_{e.name}")
-        return base if extra is None else base.unionByName(extra.select(*base.columns))
+        refreshed = landing.current_refresh(self.spark, self.landed)
+        base = self.spark.read.parquet(f"{refreshed}/{e.raw_table}.parquet") if refreshed else super().raw(e)
+        return self._with_landed(base, e.raw_table, f"{landing.CHANGES}/{e.raw_table}")
 
     @property
     def load_runs(self) -> DataFrame:
-        base = self.table("load_runs")
-        extra = self._extra("load_runs")
-        return base if extra is None else base.unionByName(extra.select(*base.columns))
+        return self._with_landed(self.table("load_runs"), "load_runs")
+
+    def history_folder(self, entity: Entity | str) -> str:
+        """Where new versions of an entity's history are published."""
+        e = ENTITIES[entity] if isinstance(entity, str) else entity
+        return f"{self.landed}/{e.name[:-1]}_history"
+
+    def history(self, entity: Entity | str) -> DataFrame:
+        published = store.read_latest(self.spark, self.history_folder(entity))
+        return super().history(entity) if published is None else published

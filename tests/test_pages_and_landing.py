@@ -104,7 +104,7 @@ def test_incremental_load_appends_from_the_mark_on(spark):
     for turn in (1, 2):  # the mark is inclusive, so the newest customer comes again each time
         got = {r["dataset"]: (r["rows_loaded"], r["rows_quarantined"]) for r in landing.incremental_load(_extract(spark), visible, target).collect()}
         assert got == {"customers": (1, 1), "products": (1, 0), "orders": (1, 0), "order_items": (1, 0)}
-        assert [r["customer_id"] for r in spark.read.parquet(f"{target}/raw_customers").collect()] == ["C2"] * turn
+        assert [r["customer_id"] for r in spark.read.parquet(f"{target}/changes/raw_customers").collect()] == ["C2"] * turn
         assert spark.read.parquet(f"{target}/load_runs").count() == turn
 
 

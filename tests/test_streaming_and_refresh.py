@@ -77,15 +77,18 @@ def test_daily_refresh_stops_at_the_gate_and_resumes(spark):
 def test_daily_refresh_fails_on_model_tests_after_publishing(spark):
     import pytest
 
-    from ordermart.jobs.refresh import ModelTestsFailed, _load_report
+    from ordermart.jobs.refresh import MODEL_TESTS, ModelTestsFailed, _load_report
+    from ordermart.sources.store import read_latest
 
     folder = f"{data_dir()}/sf0.001"
     base = new_run_dir(spark, "test_daily_refresh_skip_gate")
     with pytest.raises(ModelTestsFailed):
         daily_refresh(spark, folder, base=base, skip_gate=True)
     report = _load_report(spark, base)
-    assert all(report[step][0] == "done" for step in STEPS)
-    assert spark.read.parquet(f"{base}/steps/mart_check_report").count() == 15
+    failed = {step for step in STEPS if report[step][0] == "failed"}
+    assert failed and failed <= set(MODEL_TESTS)
+    assert all(report[step][0] == "done" for step in STEPS if step not in failed)
+    assert read_latest(spark, f"{base}/steps/mart_check_report").count() == 15
 
 
 def test_stream_customer_snapshot_matches_per_batch_loop(spark, tmp_path):
