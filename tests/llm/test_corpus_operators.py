@@ -142,12 +142,22 @@ def test_licence_notices(documents):
     assert {(r["doc_id"], r["licence"]) for r in licences.notices(documents(rows)).collect()} == {(1, "CC-BY-NC-4.0"), (2, "ISC")}
 
 
-def test_size_bounds_lose_no_licence():
+def test_every_template_is_found_as_its_own_licence():
     scanner = licences.Scanner(licences.templates(), 0.8)
     for name, text in licences.templates():
-        own = licences.bigrams(text)
-        best = max(2 * len(own & x) / (len(own) + len(x)) for _, x in scanner.sets)
-        assert scanner.best(text)[1] == best == 1.0, name
+        assert [(x["licence"], x["dice"]) for x in scanner.scan(text)] == [(name, 1.0)], text[:80]
+
+
+def test_licence_texts_and_headers_within_other_text():
+    scanner = licences.Scanner(licences.templates(), 0.8)
+    known = [text for name, text in licences.templates() if name in ("BSD-3-Clause", "Apache-2.0", "GPL-2.0", "MPL-2.0", "MIT")]
+    for text in known:
+        (alone,) = scanner.scan(text)
+        comment = "\n".join(f" * {line}" for line in text.replace(". ", ".\n").split("\n"))
+        (hit,) = scanner.scan(f"{prose(1, 300)}\n/*\n{comment}\n */\n{prose(2, 300)}")
+        assert hit["licence"] == alone["licence"] and hit["dice"] > 0.97
+    (hit,) = scanner.scan("It reads and writes tables. Released under the MIT License. Questions are welcome at any time.")
+    assert hit["licence"] == "MIT" and hit["dice"] == 1.0
 
 
 def test_unigram_scores_and_a_proper_byte_model(documents):
