@@ -160,6 +160,13 @@ def test_licence_texts_and_headers_within_other_text():
     assert hit["licence"] == "MIT" and hit["dice"] == 1.0
 
 
+def test_licence_below_many_copyright_lines():
+    holders = "\n".join(f"Copyright (c) {1980 + i} Invented Holder {i} and others" for i in range(45))
+    notice = licences.NOTICES["MIT"].replace(", ", ",\n")
+    (hit,) = licences.Scanner(licences.templates(), 0.8).scan(f"{holders}\n{notice}")
+    assert (hit["licence"], hit["dice"], hit["line"]) == ("MIT", 1.0, 45)
+
+
 def test_unigram_scores_and_a_proper_byte_model(documents):
     rows = [(i, prose(i, 30, of=60), "a") for i in range(60)] + ODD
     corpus = byte_model.learned(documents(rows[:40]))
