@@ -1,9 +1,11 @@
 """Language-model scores by prediction by partial matching over bytes.
 
 A trie of byte contexts, up to six bytes long, holds how often each byte followed.  The first three
-bytes of a word look back into the word before it, later ones to the word's own start.  Each byte seen in a context gives half a count to its escape; an unseen byte takes the
-escape to the next shorter context, where the bytes already ruled out are excluded.  The trie is counted over the whole training corpus; nodes that hold under
-one 2**22th of its bytes are folded into the escapes, so it has a bounded size at any scale.
+bytes of a word look back into the word before it, later ones to the word's own start.  Each byte
+seen in a context gives half a count to its escape; an unseen byte takes the escape to the next
+shorter context, where the bytes already ruled out are excluded.  The trie is counted over the whole
+training corpus and grows with it: tasks hold its frequent nodes, and strings that need others are
+joined with the stored trie.
 Scores add up the logarithms over a text's words, each closed by a space, and its end.
 """
 
@@ -31,16 +33,6 @@ SLICE = 8_000_000
 HELD = 300_000
 
 
-@dataclass
-class Trie:
-    """By string length 1 to ORDER + 1: sorted strings with the log-probability of their last byte,
-    and sorted contexts with the logarithm of their escape."""
-    strings: list[np.ndarray]
-    logs: list[np.ndarray]
-    contexts: list[np.ndarray]
-    escapes: list[np.ndarray]
-
-
 def sequence(texts: list[bytes]) -> tuple[np.ndarray, list[bytes], np.ndarray]:
     """The texts' tokens as ids, END closing each, the distinct tokens, and token counts."""
     ids, distinct, counts = T.words(texts, lower=True)
@@ -115,7 +107,16 @@ class Corpus:
     counts: DataFrame  # key (word hash), n: all words
     known: np.ndarray  # hashes of frequent words, sorted
     times: np.ndarray
-    trie: Trie
+    size: int  # bytes
+    nodes: DataFrame  # key (string, its size above it), log: of the last byte's probability after the others
+    escapes: DataFrame  # key (context, one more than its size above it), log
+    strings: np.ndarray  # keys of frequent nodes, sorted
+    logs: np.ndarray
+
+
+def key_of(code: str, size: str = "size") -> Column:
+    """A string's bytes with its size above them, so strings of different sizes stay apart."""
+    return F.expr(f"shiftleft(cast({size} as long), 56) | ({code})")
 
 
 def learned(documents: DataFrame) -> Corpus:
@@ -126,76 +127,79 @@ def learned(documents: DataFrame) -> Corpus:
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     known = words.filter(F.col("n") * SHARE >= tokens).toPandas().sort_values("key")
     strings = counted.filter("size > 0").withColumn("size", F.explode(F.sequence(F.lit(1), "size")))
-    strings = strings.groupBy("size", F.expr("key & (shiftleft(1L, 8 * size) - 1)").alias("key")).agg(F.sum("n").alias("n"))
-    strings = stored(strings.withColumn("context", F.shiftright("key", 8)), "corpus-strings")
-    contexts = strings.groupBy("size", "context").agg(F.sum("n").alias("total"))
-    size = strings.filter("size = 1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    nodes = strings.filter(F.col("n") * SHARE >= size).join(contexts, ["size", "context"]).toPandas()
-    return Corpus(tokens, distinct, words, known["key"].to_numpy(np.int64), known["n"].to_numpy(np.int64), trie_of(nodes, size))
-
-
-def trie_of(nodes: pd.DataFrame, size: int) -> Trie:
-    """Turn counts into probabilities, from single bytes up to the longest strings."""
-    trie = Trie([], [], [], [])
-    first = np.ones(256)
-    own = nodes[nodes["size"] == 1]
-    first[own["key"]] += own["n"]
-    trie.strings.append(np.arange(256))
-    trie.logs.append(np.log10(first / (size + 256)))
-    trie.contexts.append(np.zeros(0, np.int64))
-    trie.escapes.append(np.zeros(0))
-    for k in range(2, ORDER + 2):
-        own = nodes[nodes["size"] == k].sort_values("key")
-        key = own["key"].to_numpy(np.int64)
-        p = ((own["n"] - 0.5) / own["total"]).to_numpy(np.float64)
-        lower = 10 ** logs_of(trie, key, np.full(len(key), k - 1))
-        context, at = np.unique(key >> 8, return_inverse=True)
-        rest = np.maximum(1 - np.bincount(at, p, len(context)), 1e-9)
-        open_ = np.maximum(1 - np.bincount(at, lower, len(context)), 1e-9)
-        trie.strings.append(key)
-        trie.logs.append(np.log10(p))
-        trie.contexts.append(context)
-        trie.escapes.append(np.log10(rest / open_))
-    return trie
-
-
-def logs_of(trie: Trie, code: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The log-probability of each string's last byte after the bytes before it."""
-    out = np.zeros(len(code))
-    left = np.arange(len(code))
-    for k in range(len(trie.strings), 0, -1):
-        own = left[size[left] >= k]
-        if not len(own) or not len(trie.strings[k - 1]):
-            continue
-        key = code[own] & ((1 << 8 * k) - 1)
-        at = np.minimum(np.searchsorted(trie.strings[k - 1], key), len(trie.strings[k - 1]) - 1)
-        hit = trie.strings[k - 1][at] == key
-        out[own[hit]] += trie.logs[k - 1][at[hit]]
-        if k > 1:
-            context = key[~hit] >> 8
-            at = np.minimum(np.searchsorted(trie.contexts[k - 1], context), len(trie.contexts[k - 1]) - 1)
-            out[own[~hit]] += np.where(trie.contexts[k - 1][at] == context, trie.escapes[k - 1][at], 0)
-        done = np.zeros(len(code), bool)
-        done[own[hit]] = True
-        left = left[~done[left]]
-    return out
+    strings = strings.groupBy("size", F.expr("key & (shiftleft(1L, 8 * size) - 1)").alias("code")).agg(F.sum("n").alias("n"))
+    # A context is followed by at most 256 different bytes.
+    nodes = strings.groupBy("size", F.shiftright("code", 8).alias("context")).agg(F.sum("n").alias("total"), F.collect_list(F.struct("code", "n")).alias("next"))
+    nodes = nodes.select("size", "context", "total", F.inline("next"))
+    p = F.when(F.col("size") == 1, (F.col("n") + 1) / (F.col("total") + 256)).otherwise((F.col("n") - 0.5) / F.col("total"))
+    nodes = stored(nodes.select("size", "context", "code", "n", key_of("code").alias("key"), p.alias("p")), "corpus-strings")
+    size = nodes.filter("size = 1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # Whatever followed a context has also followed the shorter one.
+    shorter = nodes.filter(f"size <= {ORDER}").select(F.col("key").alias("shorter"), F.col("p").alias("lower"))
+    longer = nodes.filter("size > 1").select("size", "context", "p", key_of("code & (shiftleft(1L, 8 * (size - 1)) - 1)", "size - 1").alias("shorter"))
+    left = [F.greatest(1 - F.sum(x), F.lit(1e-9)) for x in ("p", "lower")]
+    escapes = longer.join(shorter, "shorter").groupBy(key_of("context").alias("key")).agg(F.log10(left[0] / left[1]).alias("log"))
+    nodes = nodes.select("key", F.log10("p").alias("log"), "n")
+    frequent = nodes.filter(F.col("n") * SHARE >= size).select("key", "log").toPandas().sort_values("key")
+    return Corpus(tokens, distinct, words, known["key"].to_numpy(np.int64), known["n"].to_numpy(np.int64), size, nodes.select("key", "log"),
+                  stored(escapes, "corpus-escapes"), frequent["key"].to_numpy(np.int64), frequent["log"].to_numpy(np.float64))
+
+
+def logs_of(keys: DataFrame, corpus: Corpus) -> DataFrame:
+    """Distinct strings (key) with the log-probability of their last byte after the bytes before it."""
+    found = stored(keys.join(corpus.nodes, "key", "left"), "open-strings")
+    bytes_of = "key & (shiftleft(1L, 56) - 1)"
+    steps = found.filter("log IS NULL").select("key", F.explode(F.expr("sequence(1, cast(shiftright(key, 56) as int))")).alias("size"))
+    steps = steps.withColumn("code", F.expr(f"({bytes_of}) & (shiftleft(1L, 8 * size) - 1)"))
+    steps = steps.select("key", "size", F.explode(F.array(
+        F.struct(F.lit(False).alias("escape"), key_of("code").alias("part")),
+        F.struct(F.lit(True).alias("escape"), key_of("shiftright(code, 8)").alias("part")))).alias("x")).select("key", "size", "x.*")
+    trie = corpus.nodes.withColumn("escape", F.lit(False)).unionByName(corpus.escapes.withColumn("escape", F.lit(True)))
+    steps = steps.join(trie.withColumnRenamed("key", "part"), ["escape", "part"], "left")
+    steps = steps.groupBy("key").agg(
+        F.coalesce(F.max(F.expr("CASE WHEN NOT escape AND log IS NOT NULL THEN size END")), F.lit(0)).alias("longest"),
+        F.max_by("log", F.expr("CASE WHEN NOT escape AND log IS NOT NULL THEN size END")).alias("last"),
+        F.array_sort(F.collect_list(F.expr("CASE WHEN escape AND log IS NOT NULL THEN struct(size, log) END"))).alias("escapes"))
+    escaped = F.expr("aggregate(filter(escapes, x -> x.size > longest), 0D, (sum, x) -> sum + x.log)")
+    unseen = F.lit(-float(np.log10(corpus.size + 256)))
+    return found.filter("log IS NOT NULL").unionByName(steps.select("key", (F.coalesce("last", unseen) + escaped).alias("log")))
+
+
+def picked(values: np.ndarray, counts: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """The values of each item in turn, where counts has the lengths of the items' shares."""
+    own = counts[items]
+    starts = (np.cumsum(counts) - counts)[items] - (np.cumsum(own) - own)
+    return values[np.repeat(starts, own) + np.arange(own.sum())]
 
 
 def scored(corpus: Corpus, text: str = "text") -> Column:
-    """Struct of n_tokens, score, the unigram score and count of frequent words, and the hashes of others."""
-    trie, known, times = corpus.trie, corpus.known, corpus.times
+    """Struct of n_tokens, the scores of frequent strings and words, the count of these words, and the keys
+    of other words and strings."""
+    known, times, strings, string_logs = corpus.known, corpus.times, corpus.strings, corpus.logs
     base = np.log10((times + 1) / (corpus.tokens + corpus.words + 1))
 
-    @F.pandas_udf("n_tokens long, score double, base double, n_known long, rare array<long>")
+    def split(key: np.ndarray, of: np.ndarray, n: int, items: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """For n items, each with strings: the frequent strings' logs by place, and the others by text."""
+        place = np.minimum(np.searchsorted(strings, key), max(len(strings) - 1, 0))
+        hit = strings[place] == key if len(strings) else np.zeros(len(key), bool)
+        logs = np.bincount(of[hit], string_logs[place[hit]], n)[items]
+        order = np.argsort(of[~hit], kind="stable")
+        others = np.bincount(of[~hit], minlength=n)
+        ends = np.cumsum(T.summed(others[items], counts))
+        return logs, np.split(picked(key[~hit][order], others, items), ends[:-1])
+
+    @F.pandas_udf("n_tokens long, score double, base double, n_known long, rare array<long>, inner array<long>, outer array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
         out = []
         for some in T.slices((bytes(x) for x in texts), SLICE):
             ids, distinct, counts = sequence(some)
             code, size, each = rest_strings(distinct)
-            logs = T.summed(logs_of(trie, code, size), each)[ids]
+            logs, inner = split(code | size << 56, np.repeat(np.arange(len(distinct)), each), len(distinct), ids, counts)
             heads, at = np.unique(heads_of(ids, distinct), return_inverse=True)
             code, size, of = head_strings(heads)
-            logs += np.bincount(of, logs_of(trie, code, size), len(heads))[at]
+            code &= (1 << 8 * size) - 1
+            more, outer = split(code | size << 56, of, len(heads), at, counts)
+            logs += more
             keys = T.hashed(distinct).view(np.int64)
             place = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
             frequent = known[place] == keys if len(known) else np.zeros(len(keys), bool)
@@ -204,7 +208,8 @@ def scored(corpus: Corpus, text: str = "text") -> Column:
             ends = np.cumsum(T.summed(rare.astype(np.int64), counts))
             out.append(pd.DataFrame({
                 "n_tokens": counts, "score": T.summed(logs, counts), "base": T.summed(value[ids], counts),
-                "n_known": T.summed(frequent[ids].astype(np.int64), counts), "rare": np.split(keys[ids[rare]], ends[:-1])}))
+                "n_known": T.summed(frequent[ids].astype(np.int64), counts), "rare": np.split(keys[ids[rare]], ends[:-1]),
+                "inner": inner, "outer": outer}))
         return pd.concat(out, ignore_index=True)
 
     return score(T.raw(text))
@@ -214,7 +219,8 @@ def scores(documents: DataFrame, corpus: Corpus) -> DataFrame:
     """Each row of ``documents`` (doc_id, text and others but text kept) with n_tokens, n_known,
     base_score (add-one word unigrams) and score (the trie), both log10 probabilities of the text.
 
-    Counts of words too rare to ship to every task are joined; no such word can fill a task.
+    Words and strings too rare to ship to every task are joined; none of them is frequent in the
+    corpus, but one that only the scored texts repeat can still make a large task.
     """
     others = [c for c in documents.columns if c != "text"]
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.struct(*others).alias("other"), scored(corpus).alias("found"))
@@ -222,6 +228,9 @@ def scores(documents: DataFrame, corpus: Corpus) -> DataFrame:
     rare = rows.select("row", F.explode("found.rare").alias("key")).join(corpus.counts, "key", "left")
     value = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(corpus.tokens + corpus.words + 1))
     rare = rare.groupBy("row").agg(F.sum(value).alias("more"), F.count("n").alias("n"))
-    out = rows.select("row", "other", "found.n_tokens", "found.score", "found.base", "found.n_known").join(rare, "row", "left")
+    strings = rows.select("row", F.explode(F.concat("found.inner", "found.outer")).alias("key"))
+    strings = strings.join(logs_of(strings.select("key").distinct(), corpus), "key").groupBy("row").agg(F.sum("log").alias("log"))
+    out = rows.select("row", "other", "found.n_tokens", "found.score", "found.base", "found.n_known").join(rare, "row", "left").join(strings, "row", "left")
     return out.select("other.*", "n_tokens", (F.col("n_known") + F.coalesce("n", F.lit(0))).alias("n_known"),
-                      (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score")
+                      (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
+                      (F.col("score") + F.coalesce("log", F.lit(0.0))).alias("score"))

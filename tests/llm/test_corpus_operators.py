@@ -178,8 +178,44 @@ def test_unigram_scores_and_a_proper_byte_model(documents):
         assert got[doc_id]["base_score"] == pytest.approx(sum(math.log10((count[w] + 1) / (total + len(count) + 1)) for w in tokens))
         assert (got[doc_id]["n_tokens"], got[doc_id]["n_known"]) == (len(tokens), sum(w in count for w in tokens))
     context = int.from_bytes(b" w1", "big") << 8
-    logs = byte_model.logs_of(corpus.trie, context + np.arange(256), np.full(256, 4))
-    assert (10**logs).sum() == pytest.approx(1, abs=1e-6)
+    keys = corpus.nodes.sparkSession.range(256).select((F.col("id") + context + (4 << 56)).alias("key"))
+    logs = np.array([r["log"] for r in byte_model.logs_of(keys, corpus).collect()])
+    assert len(logs) == 256 and (10**logs).sum() == pytest.approx(1, abs=1e-6)
+
+
+@pytest.mark.parametrize("share", [20, 1 << 22])
+def test_byte_model_uses_every_string_however_rare(documents, monkeypatch, share):
+    monkeypatch.setattr(byte_model, "SHARE", share)
+    rows = [(i, prose(i, 30, of=60), "a") for i in range(50)] + [(60, "rarely seen wordings", "a"), (61, "w1 rarely seen workings ~", "a"), (62, "", "a")]
+
+    def strings(text):
+        tokens = [b"\n", *(w.encode() for w in text.split()), b"\n"]
+        for before, own in zip(tokens, tokens[1:], strict=False):
+            head = (b" " + before + b" ")[-4:] if before != b"\n" else b"\n"
+            word = own + b" " if own != b"\n" else own
+            for i in range(len(word)):
+                yield (head.rjust(4, b"\0") + word[: i + 1] if i < 3 else (b" " + word[: i + 1])[-7:])
+
+    train = rows[:51]
+    count = Counter(x[-k:] for _, t, _ in train for x in strings(t) for k in range(1, len(x) + 1))
+    after = {}
+    for x in count:
+        after.setdefault((len(x), x[:-1]), []).append(x)
+    size = sum(count[x] for x in after[1, b""])
+
+    def p(x):
+        if len(x) == 1:
+            return (count[x] + 1) / (size + 256)
+        seen = after.get((len(x), x[:-1]), [])
+        total = sum(count[y] for y in seen)
+        if x in count:
+            return (count[x] - 0.5) / total
+        return p(x[1:]) * (0.5 * len(seen) / total / (1 - sum(p(y[1:]) for y in seen)) if seen else 1)
+
+    corpus = byte_model.learned(documents(train))
+    got = {r["doc_id"]: r["score"] for r in byte_model.scores(documents(rows).select("doc_id", "text"), corpus).collect()}
+    for doc_id, text, _ in rows[45:]:
+        assert got[doc_id] == pytest.approx(sum(math.log10(p(x)) for x in strings(text)))
 
 
 def test_toxicity_on_held_out_texts(documents):
