@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import byte_model, decontaminate, licences, line_dedup, mixing, near_duplicates, quality, repeats, site_quality, toxicity
+from ordermart.llm import (
+    byte_model,
+    collocations,
+    decontaminate,
+    licences,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    quality,
+    repeats,
+    site_quality,
+    token_counts,
+    toxicity,
+)
 from ordermart.llm.tables import stored
 from ordermart.llm.text import fold_of, tuned
+from ordermart.session import shared_root
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +106,19 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats.without_repeats(table(spark, folder, "documents"))
     removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, run: n + run["length"])
     return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2(F.col("kept_text"), 256).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None, limit: int = 512) -> DataFrame:
+    """Tokens of every document, and whether they are more than ``limit``.
+
+    The tokenizer is a file; by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.  Counts
+    are kept in the shared folder for later runs.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = token_counts.counted(table(spark, folder, "documents"), tokenizer, f"{shared_root(spark)}/ordermart/stored-token-counts")
+    return found.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return collocations.collocations(table(spark, folder, "documents"))
