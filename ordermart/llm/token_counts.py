@@ -7,7 +7,9 @@ Texts found there aren't encoded again, by this run or a later one; a new tokeni
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -21,6 +23,40 @@ from ordermart.llm.tables import join_keys, stored
 from ordermart.sources.store import exists
 
 STORED = "tokenizer string, digest binary, n_tokens long"
+#: White space (without U+001C to U+001F) and what follows it up to the next.
+UNIT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+#: Distinct units that a worker remembers, and the longest of them.
+REMEMBERED, LONGEST = 300_000, 100
+
+
+def by_unit(tokenizer: dict) -> bool:
+    """Whether no token of a tokenizer (its file's content) holds white space after another character.
+
+    That's so where the byte-level rule alone cuts texts.  The tokens of a text are then those of its units.
+    """
+    first = tokenizer.get("pre_tokenizer") or {}
+    alone = first.get("type") == "ByteLevel" and first.get("use_regex", True) and not first.get("add_prefix_space")
+    plain = all(not re.search(r"\s", x["content"]) and not x["lstrip"] and not x["rstrip"] and not x["single_word"] for x in tokenizer["added_tokens"])
+    return bool(alone and plain and not tokenizer.get("normalizer") and not tokenizer.get("post_processor"))
+
+
+def remembering(count: Callable[[list[str]], list[int]]) -> Callable[[list[str]], list[int]]:
+    """Count tokens unit by unit, each distinct one once."""
+    known: dict[str, int] = {}
+
+    def total(texts: list[str]) -> list[int]:
+        if len(known) > REMEMBERED:
+            known.clear()
+        units = [UNIT.findall(x) for x in texts]
+        new = list(set().union(*units).difference(known))
+        known.update(zip(new, count(new)))
+        numbers = [sum(map(known.__getitem__, x)) for x in units]
+        for unit in new:
+            if len(unit) > LONGEST:
+                del known[unit]
+        return numbers
+
+    return total
 
 
 @lru_cache(maxsize=2)
@@ -33,7 +69,11 @@ def counter(kind: str, model: bytes) -> Callable[[list[str]], list[int]]:
         tokenizer = Tokenizer.from_str(model.decode())
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda texts: [len(x) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        def count(texts: list[str]) -> list[int]:
+            return [len(x) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        return remembering(count) if by_unit(json.loads(model)) else count
     if kind == ".model":
         from sentencepiece import SentencePieceProcessor
 

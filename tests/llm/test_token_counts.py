@@ -1,6 +1,8 @@
 """Token counts against the tokenizers themselves.  All texts are made up for these tests."""
 
 import os
+import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,3 +45,16 @@ def test_no_documents_and_invalid_bytes(documents, tmp_path):
     assert token_counts.counted(empty, path, str(tmp_path / "none")).count() == 0
     broken = documents([(1, "x", "a")]).withColumn("text", F.expr("cast(x'61FF62' as string)"))
     assert [r["n_bytes"] for r in token_counts.counted(broken, path, str(tmp_path / "some")).collect()] == [3]
+
+
+def test_units_have_the_tokens_of_the_text():
+    path = os.path.join(folder(), "byte_bpe_50k.json")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    rng = random.Random(2)
+    spaces = [chr(x) for x in range(0x3001) if chr(x).isspace()]
+    parts = [*spaces, " ", " ", "  ", "\n", "it's", "a", "é", "12", "!?", "<|endoftext|>", "\x00", "\u200b", "x" * 120]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(20_000)]
+    count = token_counts.counter(".json", Path(path).read_bytes())
+    assert count(texts) == [len(x) for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
