@@ -10,14 +10,17 @@ to the code gives a new folder and a rebuild.
 from __future__ import annotations
 
 import hashlib
+import json
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators.visibility import RunMarks, run_marks
-from ordermart.plans.models import ShopModels
+from ordermart.plans.models import LAYERS, ShopModels
 from ordermart.session import prepare, shared_root
 from ordermart.sources import store
+from ordermart.sources.catalogue import Catalogue, Entry
 from ordermart.sources.tables import LandedTables, ShopTables
 
 MODEL_INPUTS = ("raw_customers", "raw_products", "raw_orders", "raw_order_items", "load_runs",
@@ -42,6 +45,11 @@ def tables(spark: SparkSession, root: str) -> ShopTables:
     return ShopTables(prepare(spark), root)
 
 
+def job_tables(spark: SparkSession, root: str, warehouse: str | None) -> ShopTables:
+    """The shop's tables as given, or as earlier jobs left them in a ``warehouse`` folder."""
+    return tables(spark, root) if warehouse is None else LandedTables(prepare(spark), root, warehouse)
+
+
 def model_dir(spark: SparkSession, root: str) -> str:
     """Shared folder of the models built from ``root`` in its current state."""
     paths = [f"{root.rstrip('/')}/{name}.parquet" for name in MODEL_INPUTS]
@@ -55,7 +63,7 @@ def models(spark: SparkSession, root: str, shared: bool = True, warehouse: str |
     With a ``warehouse`` folder the models are built anew from the tables as earlier jobs left them there.
     """
     if warehouse is not None:
-        return ShopModels(LandedTables(prepare(spark), root, warehouse))
+        return ShopModels(LandedTables(prepare(spark), root, warehouse), workdir=f"{warehouse}/models/{store.new_version_name()}")
     t = tables(spark, root)
     if not shared:
         return ShopModels(t)
@@ -65,16 +73,43 @@ def models(spark: SparkSession, root: str, shared: bool = True, warehouse: str |
     return ShopModels(t, workdir=workdir, reuse=True, marks=_MARKS[workdir])
 
 
-def warehouse_table(spark: SparkSession, root: str, table: str) -> str:
-    """Stable location of a published table of the shop at ``root``."""
+def catalogue_dir(spark: SparkSession, root: str, warehouse: str | None = None) -> str:
+    """Stable folder of the catalogue of a shop's published models."""
+    if warehouse is not None:
+        return f"{warehouse}/catalogue"
     shop = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/ordermart/warehouse/{shop}/{table}"
+    return f"{shared_root(spark)}/ordermart/warehouse/{shop}/catalogue"
+
+
+def view(spark: SparkSession, definition: str) -> DataFrame:
+    """A published view: its staged model built from the shop's tables as they are now."""
+    of = json.loads(definition)
+    return ShopModels(job_tables(spark, of["root"], of["warehouse"])).staged(of["entity"])
+
+
+def catalogue(spark: SparkSession, folder: str) -> Catalogue:
+    """The catalogue in a folder, to read published models by layer and name."""
+    return Catalogue(prepare(spark), folder, view)
+
+
+def entries(m: ShopModels, names: Sequence[str], warehouse: str | None = None) -> list[Entry]:
+    """Catalogue entries of models; those that are tables are written unless they are already."""
+    out = []
+    for name in names:
+        layer = LAYERS[name]
+        if layer == "staging":
+            definition = {"root": m.tables.root, "warehouse": warehouse, "entity": name[len("stg_"):]}
+            out.append(Entry(layer, name, "view", json.dumps(definition)))
+        else:
+            out.append(Entry(layer, name, "table", m.written(name)))
+    return out
 
 
-def publish(spark: SparkSession, root: str, df: DataFrame, table: str) -> DataFrame:
-    """Publish ``df`` as the new version of the shop's ``table`` and read back what was written.
+def publish(spark: SparkSession, root: str, name: str, warehouse: str | None = None) -> DataFrame:
+    """Publish one model of the shop and read back what its readers now see.
 
-    The previous version stays readable until the new one is complete; readers
-    take the newest complete version (``store.read_latest``).
+    The table is written once, for later models and for readers; they see the previous one until then.
     """
-    return store.publish(df, warehouse_table(spark, root, table))
+    published = catalogue(spark, catalogue_dir(spark, root, warehouse))
+    published.publish(entries(models(spark, root, warehouse=warehouse), [name], warehouse))
+    return published.read(LAYERS[name], name)

@@ -1,76 +1,75 @@
-"""History replay: rebuild type 2 history by applying every landing run in order."""
+"""History over many landing runs: rebuilt from raw in one pass, with the runs that opened and closed each version."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordermart.jobs.common import tables
+from ordermart.jobs.common import job_tables, tables
 from ordermart.operators.scd2_replay import candidates, replay
-from ordermart.plans.history import replay_rows, run_table
-from ordermart.plans.staging import clean_customers, clean_products
+from ordermart.plans.history import as_known, known_states, replay_rows, run_table
+from ordermart.plans.staging import CLEANERS
 from ordermart.schemas import CUSTOMERS, PRODUCTS, Entity, history_columns
 from ordermart.session import new_run_dir
 from ordermart.sources import store
+from ordermart.sources.tables import ShopTables
 
-RUNS_PER_STEP = 92
 
+def known_history(shop: ShopTables, entity: Entity, history: DataFrame, base: str) -> DataFrame:
+    """Every state of every version with the runs between which it was known, kept under ``base``.
 
-def replay_history(spark: SparkSession, entity: Entity, history: DataFrame, raw: DataFrame, load_runs: DataFrame,
-                   cleaner, base: str, runs_per_step: int = RUNS_PER_STEP, cumulative: bool = True,
-                   close_missing: bool = True) -> DataFrame:
-    """Apply every succeeded run to ``history`` in start order, ``runs_per_step`` runs per persisted step.
+    ``history`` is what was known before the first run.
 
-    Each step writes the history as a new version of ``base`` named after the
-    last run it applied; a rerun with the same ``base`` resumes after the newest
-    complete step.
+    All runs not yet applied are applied in one pass.  Each part of the pass is written, so a stopped
+    one goes on where it was; once complete, later calls start at the first run landed since.
     """
-    cols = list(history_columns(entity))
-    runs = run_table(load_runs)
-    runs_path = f"{base}/_runs"
-    if not store.exists(spark, f"{runs_path}/_SUCCESS"):
-        runs.write.mode("overwrite").parquet(runs_path)
-    runs = spark.read.parquet(runs_path)
-    rows_path = f"{base}/_rows"
-    if not store.exists(spark, f"{rows_path}/_SUCCESS"):
-        replay_rows(entity, raw, runs, cleaner).write.mode("overwrite").parquet(rows_path)
-    rows = spark.read.parquet(rows_path)
-    cand_path = f"{base}/_candidates"
-    if not store.exists(spark, f"{cand_path}/_SUCCESS"):
-        candidates(rows, entity.key, entity.staged_columns).write.mode("overwrite").parquet(cand_path)
-    cand = spark.read.parquet(cand_path)
-    n_runs = runs.count()
-
-    done = store.committed_versions(spark, f"{base}/history")
-    if done:
-        applied = int(done[-1][1:9])
-        current = spark.read.parquet(f"{base}/history/{done[-1]}")
-    else:
-        applied, current = 0, history.select(*cols)
-    while applied < n_runs:
-        last = min(applied + runs_per_step, n_runs)
-        def keep(df: DataFrame, name: str, _last: int = last) -> DataFrame:
-            path = f"{base}/_{name}/{_last}"
+    spark, cols = shop.spark, list(history_columns(entity))
+    last = store.latest_version(spark, f"{base}/states")
+    applied = int(last.rsplit("/", 1)[1][1:9]) if last else 0
+    runs = run_table(shop.load_runs)
+    count = runs.count()
+    if last and applied >= count:
+        return spark.read.parquet(last)
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        path = f"{base}/_work/{applied}-{count}/{name}"
+        if not store.exists(spark, f"{path}/_SUCCESS"):
             df.write.mode("overwrite").parquet(path)
-            return spark.read.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    runs = keep(runs, "runs")
+    cand = keep(candidates(replay_rows(entity, shop.raw(entity), runs, CLEANERS[entity.name]), entity.key, entity.staged_columns), "candidates")
+    never = F.lit(None).cast("timestamp")
+    before = spark.read.parquet(last) if last else history.select(*cols, never.alias("known_from"), never.alias("known_to"))
+    current = before.where(F.col("known_to").isNull()).drop("known_to")
+    after = replay(current, None, runs, entity.key, entity.tracked, applied + 1, count, cand=cand, keep=keep, known=True)
+    states = before.where(F.col("known_to").isNotNull()).unionByName(known_states(after)).select(*cols, "known_from", "known_to")
+    return spark.read.parquet(store.write_version(states, f"{base}/states", seq=count))
 
-        step = replay(current, rows, runs, entity.key, entity.tracked, applied + 1, last,
-                      cumulative=cumulative, close_missing=close_missing, cand=cand, keep=keep).select(*cols)
-        path = store.write_version(step, f"{base}/history", seq=last)
-        current, applied = spark.read.parquet(path), last
-    return current
 
+def _known(spark: SparkSession, root: str, entity: Entity, warehouse: str | None) -> DataFrame:
+    base = warehouse or new_run_dir(spark, "known_history")
+    return known_history(job_tables(spark, root, warehouse), entity, tables(spark, root).history(entity), f"{base}/known_{entity.name}")
 
-def replay_customer_history(spark: SparkSession, root: str, runs_per_step: int = RUNS_PER_STEP) -> DataFrame:
-    """Rebuild customer history by applying every succeeded landing run in order, resuming if stopped."""
-    t = tables(spark, root)
-    return replay_history(spark, CUSTOMERS, t.history(CUSTOMERS), t.raw(CUSTOMERS), t.load_runs,
-                          clean_customers, new_run_dir(spark, "replay_customer_history"), runs_per_step)
 
+def history_as_known(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Customer history with the time each state of a version was known; products get the same table.
+
+    So a past report can be repeated with the history of its day (``plans.history.as_known``).  With the
+    same ``warehouse`` folder, only runs landed since the last call are applied.
+    """
+    _known(spark, root, PRODUCTS, warehouse)
+    return _known(spark, root, CUSTOMERS, warehouse)
 
 
+def replay_customer_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild customer history by applying every succeeded landing run in order.
+
+    With the same ``warehouse`` folder, a later call goes on at the first run not yet applied.
+    """
+    return as_known(_known(spark, root, CUSTOMERS, warehouse))
+
 
-def replay_product_history(spark: SparkSession, root: str, runs_per_step: int = RUNS_PER_STEP) -> DataFrame:
-    """Rebuild product history by applying every succeeded landing run in order, resuming if stopped."""
-    t = tables(spark, root)
-    return replay_history(spark, PRODUCTS, t.history(PRODUCTS), t.raw(PRODUCTS), t.load_runs,
-                          clean_products, new_run_dir(spark, "replay_product_history"), runs_per_step)
+def replay_product_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild product history, as ``replay_customer_history`` does for customers."""
+    return as_known(_known(spark, root, PRODUCTS, warehouse))

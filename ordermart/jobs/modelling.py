@@ -9,7 +9,6 @@ from ordermart.jobs.common import models, publish
 from ordermart.operators.sketches import heavy_hitters
 from ordermart.plans import marts, reports, staging
 from ordermart.schemas import CUSTOMERS, PRODUCTS, Entity, history_columns
-from ordermart.sources import store
 
 
 def committed_raw_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -38,12 +37,7 @@ def stg_order_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, root: str, entity: Entity, warehouse: str | None) -> DataFrame:
-    m = models(spark, root, warehouse=warehouse)
-    history = m.snapshot(entity.name)
-    if warehouse is None:
-        written = publish(spark, root, history, f"{entity.name[:-1]}_history")
-    else:
-        written = store.publish(history, m.tables.history_folder(entity))
+    written = publish(spark, root, f"snp_{entity.name}", warehouse)
     return written.select(*history_columns(entity))
 
 
@@ -72,33 +66,32 @@ def dim_product(spark: SparkSession, root: str) -> DataFrame:
 
 def fct_orders(spark: SparkSession, root: str) -> DataFrame:
     """Order facts with the customer version in force at midnight of the order day, published as a table."""
-    return publish(spark, root, models(spark, root).fct_orders, "fct_orders")
+    return publish(spark, root, "fct_orders")
 
 
 def fct_order_items(spark: SparkSession, root: str) -> DataFrame:
     """Line facts with order header, customer and product versions, cost and margin, published as a table."""
-    return publish(spark, root, models(spark, root).fct_order_items, "fct_order_items")
+    return publish(spark, root, "fct_order_items")
 
 
 def mart_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per order day over recognised orders, published as a table."""
-    return publish(spark, root, models(spark, root).mart_daily_revenue, "mart_daily_revenue")
+    return publish(spark, root, "mart_daily_revenue")
 
 
 def mart_top_products(spark: SparkSession, root: str) -> DataFrame:
     """Units, orders and line revenue per product as named and categorised when sold, published."""
-    return publish(spark, root, models(spark, root).mart_top_products, "mart_top_products")
+    return publish(spark, root, "mart_top_products")
 
 
 def mart_customer_retention(spark: SparkSession, root: str) -> DataFrame:
     """First and last order day, orders, revenue and repeat flag per buying customer, published."""
-    return publish(spark, root, models(spark, root).mart_customer_retention,
-                   "mart_customer_retention")
+    return publish(spark, root, "mart_customer_retention")
 
 
 def mart_customer_churn(spark: SparkSession, root: str) -> DataFrame:
     """Days since each customer's last order, to the latest order in the data, with churn flags."""
-    return publish(spark, root, models(spark, root).mart_customer_churn, "mart_customer_churn")
+    return publish(spark, root, "mart_customer_churn")
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:

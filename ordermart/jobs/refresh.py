@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.jobs.common import catalogue, entries
 from ordermart.plans import checks
-from ordermart.plans.models import ShopModels
+from ordermart.plans.models import LAYERS, ShopModels
 from ordermart.session import new_run_dir, prepare
 from ordermart.sources import landing, store
 from ordermart.sources.tables import LandedTables
@@ -22,6 +23,7 @@ STEPS = (
     "fct_order_items", "mart_daily_revenue", "mart_top_products", "mart_customer_retention",
     "mart_customer_churn", "test_unique_keys", "test_relationships", "test_accepted_values", "mart_check_report",
 )
+LAST_MODEL = "mart_customer_churn"
 MODEL_TESTS = ("test_unique_keys", "test_relationships", "test_accepted_values")
 REPORT_SCHEMA = "position int, step string, status string, row_count bigint"
 
@@ -49,11 +51,13 @@ def _save_report(spark: SparkSession, base: str, done: dict[str, tuple[str, int
 
 
 def daily_refresh(spark: SparkSession, root: str, base: str | None = None, skip_gate: bool = False,
-                  fail_on_test_failure: bool = True, warehouse: str | None = None) -> DataFrame:
+                  fail_on_test_failure: bool = False, warehouse: str | None = None) -> DataFrame:
     """Run (or resume) the daily refresh; returns one row per step with its status and row count.
 
     ``base`` holds one run and is given again to resume it.  ``warehouse`` holds what one day leaves to
-    the next: landed batches and history.  After a stop at the gate the raw checks run anew.
+    the next: landed batches and the published models, histories included.  After a stop at the gate the
+    raw checks run anew.  A failing model test shows in its step's status; with ``fail_on_test_failure`` it
+    also raises ``ModelTestsFailed``, after the models are published.
     """
     prepare(spark)
     base = base or new_run_dir(spark, "daily_refresh")
@@ -86,8 +90,7 @@ def daily_refresh(spark: SparkSession, root: str, base: str | None = None, skip_
                 return _save_report(spark, base, done)
             finish(step, gate)
         elif step.startswith("snapshot_"):
-            entity = step[len("snapshot_"):]
-            finish(step, store.publish(m.snapshot_table(entity), tables.history_folder(entity)))
+            finish(step, m.snapshot_table(step[len("snapshot_"):]))
         elif step in MODEL_TESTS:
             tests = {"test_unique_keys": checks.unique_tests, "test_relationships": checks.relationship_tests,
                      "test_accepted_values": checks.accepted_values_tests}[step]
@@ -98,9 +101,13 @@ def daily_refresh(spark: SparkSession, root: str, base: str | None = None, skip_
                 m.mart_table("mart_daily_revenue"), m.mart_table("mart_top_products"),
                 m.mart_table("mart_customer_retention"), m.mart_table("mart_customer_churn"))))
         else:
-            finish(step, m.model_table(step))
+            written = m.model_table(step)
+            if step == LAST_MODEL:
+                # All models are complete, so readers switch to them.
+                catalogue(spark, tables.catalogue_folder).publish(entries(m, LAYERS, landed))
+            finish(step, written)
     report = _save_report(spark, base, done)
     failed = [t for t in MODEL_TESTS if done[t][0] == "failed"]
     if failed and fail_on_test_failure:
-        raise ModelTestsFailed(f"{', '.join(failed)} failed; models are published under {base}/models")
+        raise ModelTestsFailed(f"{', '.join(failed)} failed; the models are published")
     return report

@@ -46,9 +46,41 @@ def candidates(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(key, "_run", "_epoch").agg(F.max(best).alias("_s"))
 
 
-def replay(history: DataFrame, rows: DataFrame, runs: DataFrame, key: str, tracked: Sequence[str],
+def current_rows(cand: DataFrame, runs: DataFrame, key: str, first_run: int, last_run: int,
+                 open_keys: DataFrame | None = None) -> DataFrame:
+    """A key's best visible row (``_cur``, NULL when none is) at each run where it can change.
+
+    Those are the runs that bring rows of the key, the full refreshes that hide older ones, and
+    ``first_run`` for keys that had rows before it or are among ``open_keys``.
+    """
+    in_step = (F.col("_run") >= first_run) & (F.col("_run") <= last_run)
+    run_info = F.broadcast(runs.select("_run", "_epoch", "_r"))
+    cand = cand.where(F.col("_run") <= last_run)
+    starts = runs.groupBy("_epoch").agg(F.min("_run").alias("_f"))
+    expiry = (cand.where(F.col("_epoch").isNotNull()).select(key, (F.col("_epoch") + 1).alias("_next"))
+              .distinct().join(F.broadcast(starts), F.col("_next") == F.col("_epoch"))
+              .select(key, F.col("_f").alias("_run")).where(in_step))
+    start = cand.where(F.col("_run") < first_run).select(key).distinct()
+    if open_keys is not None:
+        start = open_keys.select(key).distinct().unionByName(start).distinct()
+    events = (cand.where(in_step).select(key, "_run").unionByName(expiry)
+              .unionByName(start.select(key, F.lit(first_run).alias("_run"))).distinct().join(run_info, "_run"))
+    marks = events.select(key, "_run", "_epoch", F.lit(None).cast(cand.schema["_s"].dataType).alias("_s"),
+                          F.lit(1).alias("_ev"))
+    seq = cand.withColumn("_ev", F.lit(0)).unionByName(marks.select(*cand.columns, "_ev")).repartition(key)
+    upto = (Window.unboundedPreceding, Window.currentRow)
+    placed = F.max(F.when(F.col("_epoch").isNotNull(), F.col("_s"))).over(
+        Window.partitionBy(key, "_epoch").orderBy("_run", "_ev").rowsBetween(*upto))
+    unplaced = F.max(F.when(F.col("_epoch").isNull(), F.col("_s"))).over(
+        Window.partitionBy(key).orderBy("_run", "_ev").rowsBetween(*upto))
+    return (seq.withColumn("_cur", F.greatest(placed, unplaced)).where(F.col("_ev") == 1)
+            .select(key, "_run", "_cur").join(run_info, "_run"))
+
+
+def replay(history: DataFrame, rows: DataFrame | None, runs: DataFrame, key: str, tracked: Sequence[str],
            first_run: int, last_run: int, cumulative: bool = True, close_missing: bool = True,
-           cand: DataFrame | None = None, keep: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
+           cand: DataFrame | None = None, keep: Callable[[DataFrame, str], DataFrame] | None = None,
+           known: bool = False) -> DataFrame:
     """History after applying runs ``first_run .. last_run`` in order.
 
     ``rows``: cleaned candidate rows (the staged columns) with ``_run`` (index of
@@ -58,40 +90,18 @@ def replay(history: DataFrame, rows: DataFrame, runs: DataFrame, key: str, track
     With ``cumulative`` the current row at a run is the best row visible then
     (rows of earlier runs of the same epoch included); without it, only the
     rows of that run.  ``close_missing`` closes keys absent from a run.
+    With ``known``, ``history`` has a column ``known_from``, which new versions get from
+    their run, and ``_closed`` tells when the run that closed a version started.
     """
-    cols = [c for c in history.columns if c not in ("scd_id", "valid_from", "valid_to")]
+    cols = [c for c in history.columns if c not in ("scd_id", "valid_from", "valid_to", "known_from")]
     if cand is None:
         cand = candidates(rows, key, cols)
-    cand = cand.where(F.col("_run") <= last_run)
-    if not cumulative:
-        cand = cand.where(F.col("_run") >= first_run)
-
-    in_step = (F.col("_run") >= first_run) & (F.col("_run") <= last_run)
-    run_info = F.broadcast(runs.select("_run", "_epoch", "_r"))
     h_open = history.where(F.col("valid_to").isNull())
-    events = cand.where(in_step).select(key, "_run")
-    if cumulative:
-        starts = runs.groupBy("_epoch").agg(F.min("_run").alias("_f"))
-        expiry = (cand.where(F.col("_epoch").isNotNull()).select(key, (F.col("_epoch") + 1).alias("_next"))
-                  .distinct().join(F.broadcast(starts), F.col("_next") == F.col("_epoch"))
-                  .select(key, F.col("_f").alias("_run")).where(in_step))
-        carried = cand.where(F.col("_run") < first_run).select(key).distinct()
-        start = h_open.select(key).distinct().unionByName(carried).distinct().select(key, F.lit(first_run).alias("_run"))
-        events = events.unionByName(expiry).unionByName(start)
-    events = events.distinct().join(run_info, "_run")
-
     if cumulative:
-        marks = events.select(key, "_run", "_epoch", F.lit(None).cast(cand.schema["_s"].dataType).alias("_s"),
-                              F.lit(1).alias("_ev"))
-        seq = cand.withColumn("_ev", F.lit(0)).unionByName(marks.select(*cand.columns, "_ev")).repartition(key)
-        upto = (Window.unboundedPreceding, Window.currentRow)
-        placed = F.max(F.when(F.col("_epoch").isNotNull(), F.col("_s"))).over(
-            Window.partitionBy(key, "_epoch").orderBy("_run", "_ev").rowsBetween(*upto))
-        unplaced = F.max(F.when(F.col("_epoch").isNull(), F.col("_s"))).over(
-            Window.partitionBy(key).orderBy("_run", "_ev").rowsBetween(*upto))
-        cur = (seq.withColumn("_cur", F.greatest(placed, unplaced)).where(F.col("_ev") == 1)
-               .select(key, "_run", "_cur").join(run_info, "_run"))
+        cur = current_rows(cand, runs, key, first_run, last_run, h_open)
     else:
+        in_step = (F.col("_run") >= first_run) & (F.col("_run") <= last_run)
+        run_info = F.broadcast(runs.select("_run", "_epoch", "_r"))
         cur = cand.where(in_step).select(key, "_run", F.col("_s").alias("_cur")).join(run_info, "_run")
 
     w = Window.partitionBy(key).orderBy("_run")
@@ -126,6 +136,7 @@ def replay(history: DataFrame, rows: DataFrame, runs: DataFrame, key: str, track
                                                                                          Window.currentRow))))
            .withColumn("_bound", F.when(present, F.col("_b")).otherwise(F.col("_r")))
            .withColumn("_next", F.lead("_bound").over(ew))
+           .withColumn("_closed", F.lead("_r").over(ew))
            .withColumn("_n", F.row_number().over(ew)))
     if keep is not None:
         eff = keep(eff, "effective")
@@ -133,16 +144,17 @@ def replay(history: DataFrame, rows: DataFrame, runs: DataFrame, key: str, track
     inserts = eff.where(present).select(
         key, *[F.col(f"_cur.{c}").alias(c) for c in cols if c != key],
         version_id(key, F.col("_b"), F.col("_r")).alias("scd_id"),
-        F.col("_b").alias("valid_from"), F.col("_next").alias("valid_to"))
+        F.col("_b").alias("valid_from"), F.col("_next").alias("valid_to"), F.col("_r").alias("known_from"), "_closed")
 
     first_applied = eff.where(F.col("_i") == 1).select(key, F.lit(1).alias("_first_eff"))
-    bounds = eff.select(key, F.col("_n").alias("_k"), F.col("_bound").alias("_close"))
+    bounds = eff.select(key, F.col("_n").alias("_k"), F.col("_bound").alias("_close"), F.col("_r").alias("_closed"))
     stays = (F.coalesce(F.col("_first_eff"), F.lit(0)) == 1) & F.col("_first").isNotNull() & ~F.col("_hdiff")
     closed_open = (h_cmp.join(first_applied, key, "left")
                    .withColumn("_k", F.when(stays, 2).otherwise(1))
                    .join(bounds, [key, "_k"], "left")
                    .withColumn("valid_to", F.col("_close")))
-    out_cols = history.columns
-    return (history.where(F.col("valid_to").isNotNull()).select(*out_cols)
+    out_cols = history.columns + ["_closed"] * known
+    untouched = history.where(F.col("valid_to").isNotNull()).withColumn("_closed", F.lit(None).cast("timestamp"))
+    return (untouched.select(*out_cols)
             .unionByName(closed_open.select(*out_cols))
             .unionByName(inserts.select(*out_cols)))

@@ -67,7 +67,7 @@ def visible_batches(load_runs: DataFrame) -> DataFrame:
     """Batch ids of succeeded loads since the latest succeeded full refresh."""
     ok = succeeded_runs(load_runs)
     floor = ok.where(F.col("load_mode") == "full_refresh").select(F.max("started_at")).scalar()
-    return ok.where(floor.isNull() | (F.col("started_at") >= floor)).select("batch_id")
+    return ok.where(floor.isNull() | (F.col("started_at") >= floor)).select("batch_id").distinct()
 
 
 def with_visible_batch(raw: DataFrame, marks: RunMarks) -> DataFrame:

@@ -88,8 +88,10 @@ def replay_rows(entity: Entity, raw: DataFrame, runs: DataFrame, cleaner) -> Dat
     Rows of failed or unknown batches are never visible.
     """
     cleaned = cleaner(raw, keep=("batch_id",)).where(F.col(entity.key).isNotNull())
+    # A day landed twice has two runs of one id; its rows belong to the later one.
+    once = runs.groupBy("batch_id").agg(F.max(F.struct("_run", "_epoch")).alias("_at")).select("batch_id", "_at.*")
     placed = (cleaned.where(F.col("batch_id").isNotNull())
-              .join(F.broadcast(runs.select("batch_id", "_run", "_epoch")), "batch_id")
+              .join(F.broadcast(once), "batch_id")
               .drop("batch_id"))
     lone = cleaned.where(F.col("batch_id").isNull()).drop("batch_id")
     run_type, epoch_type = placed.schema["_run"].dataType, placed.schema["_epoch"].dataType
@@ -101,3 +103,28 @@ def replay_rows(entity: Entity, raw: DataFrame, runs: DataFrame, cleaner) -> Dat
     lone = lone.select(*lone.columns, run_of.cast(run_type).alias("_run"))
     lone = lone.withColumn("_epoch", F.lit(None).cast(epoch_type))
     return placed.unionByName(lone)
+
+
+def known_states(replayed: DataFrame) -> DataFrame:
+    """One row per state of a version, from a replay that knows its runs (``known_from``, ``_closed``).
+
+    A version that a run closed was known as open until then (``known_to``) and as closed from then on.
+    """
+    cols = [c for c in replayed.columns if c not in ("valid_to", "known_from", "_closed")]
+    never = F.lit(None).cast("timestamp")
+
+    def state(valid_to: Column, known_from: Column, known_to: Column) -> Column:
+        return F.struct(valid_to.alias("valid_to"), known_from.alias("known_from"), known_to.alias("known_to"))
+
+    to, since, closed = F.col("valid_to"), F.col("known_from"), F.col("_closed")
+    states = F.when(closed.isNull(), F.array(state(to, since, never))).otherwise(
+        F.array(state(never, since, closed), state(to, closed, never)))
+    return replayed.select(*cols, F.explode(states).alias("_state")).select(*cols, "_state.*")
+
+
+def as_known(states: DataFrame, at: Column | None = None) -> DataFrame:
+    """The history as it was known after the run that started at ``at``; by default, after the last."""
+    later = F.col("known_to").isNull()
+    if at is not None:
+        later = (F.col("known_from").isNull() | (F.col("known_from") <= at)) & (later | (F.col("known_to") > at))
+    return states.where(later).drop("known_from", "known_to")

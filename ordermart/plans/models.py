@@ -10,7 +10,7 @@ pruned Parquet, and a lost executor never forces a rebuild from raw.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 
@@ -19,6 +19,7 @@ from ordermart.plans import facts, history, marts, staging
 from ordermart.schemas import CUSTOMERS, ENTITIES, PRODUCTS
 from ordermart.session import new_run_dir
 from ordermart.sources import store
+from ordermart.sources.landing import run_together
 from ordermart.sources.tables import ShopTables
 
 MODEL_NAMES = (
@@ -27,6 +28,22 @@ MODEL_NAMES = (
     "mart_customer_churn",
 )
 
+#: Published models and their layers.  Models of the staging layer are views, the others tables.
+LAYERS = {
+    "stg_customers": "staging", "stg_products": "staging", "stg_orders": "staging", "stg_order_items": "staging",
+    "snp_customers": "snapshots", "snp_products": "snapshots",
+    "dim_customer": "core", "dim_product": "core", "fct_orders": "core", "fct_order_items": "core",
+    "mart_daily_revenue": "marts", "mart_top_products": "marts", "mart_customer_retention": "marts",
+    "mart_customer_churn": "marts",
+}
+
+#: Models that can be written side by side, once those before them are.
+STEPS = (
+    ("stg_customers", "stg_products", "stg_orders", "stg_order_items"), ("snp_customers", "snp_products"),
+    ("dim_customer", "dim_product"), ("fct_orders",), ("fct_order_items", "mart_daily_revenue", "mart_customer_retention"),
+    ("mart_top_products", "mart_customer_churn"),
+)
+
 
 class ShopModels:
     def __init__(self, tables: ShopTables, workdir: str | None = None,
@@ -41,6 +58,7 @@ class ShopModels:
         self._reuse = reuse
         self._lazy: dict[str, DataFrame] = {}
         self._kept: dict[str, DataFrame] = {}
+        self._paths: dict[str, str] = {}
         self._histories = dict(histories or {})
         self._run_ts = run_ts
 
@@ -66,7 +84,7 @@ class ShopModels:
             path = store.latest_version(self.spark, base) if self._reuse else None
             if path is None:
                 path = store.write_version(self._model(name, build), base)
-            self._kept[name] = self.spark.read.parquet(path)
+            self._kept[name], self._paths[name] = self.spark.read.parquet(path), path
         return self._kept[name]
 
     @cached_property
@@ -167,6 +185,8 @@ class ShopModels:
 
     def model_table(self, name: str) -> DataFrame:
         """A model by its table name, written once and read back."""
+        if name.startswith("snp_"):
+            return self.snapshot_table(name[len("snp_"):])
         if name.startswith("stg_"):
             return self.staged_table(name[len("stg_"):])
         if name.startswith("dim_"):
@@ -176,3 +196,13 @@ class ShopModels:
         if name == "fct_order_items":
             return self.fct_order_items_table
         return self.mart_table(name)
+
+    def write_all(self) -> None:
+        """Write every model that isn't written yet, independent ones as concurrent Spark jobs."""
+        for names in STEPS:
+            run_together([partial(self.model_table, name) for name in names])
+
+    def written(self, name: str) -> str:
+        """Folder of a model's written rows, by its table name (snp_* for histories)."""
+        self.model_table(name)
+        return self._paths[name.replace("snp_", "snapshot_")]

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -212,7 +213,9 @@ def full_refresh(pages: DataFrame, target: str, day: str | None = None,
     """
     spark = pages.sparkSession
     day = day or latest_day(pages)
-    version = f"{target}/full_refresh/{new_version_name(refreshes(spark, target))}"
+    log = read_log(spark, f"{target}/load_runs")
+    position = log.count()
+    version = f"{target}/full_refresh/{new_version_name(refreshes(log))}"
     typed = day_records(pages, day, f"{version}/_typed")
     good = typed.where(F.size("_faults") == 0)
     counts = {r["endpoint"]: r["count"] for r in good.groupBy("endpoint").count().collect()}
@@ -224,24 +227,34 @@ def full_refresh(pages: DataFrame, target: str, day: str | None = None,
             .write.partitionBy("batch_id").parquet(f"{version}/raw_{n}.parquet")
     quarantined(typed).write.parquet(f"{version}/quarantine")
     run = run_of_day(spark, day, "full_refresh")
-    run.write.parquet(f"{version}/load_runs.parquet")
+    run.withColumn("position", F.lit(position)).write.parquet(f"{version}/load_runs.parquet")
     record_runs(spark, run, f"{target}/load_runs")
     return spark.createDataFrame([(n, counts[n]) for n in DATASETS], "dataset string, rows_loaded bigint")
 
 
-def refreshes(spark: SparkSession, target: str) -> int:
-    """Full refreshes recorded under ``target``."""
-    return read_log(spark, f"{target}/load_runs").where(F.col("load_mode") == "full_refresh").count()
+def refreshes(log: DataFrame) -> int:
+    """Full refreshes recorded in a load log."""
+    return log.where(F.col("load_mode") == "full_refresh").count()
 
 
-def current_refresh(spark: SparkSession, target: str) -> str | None:
-    """Folder of the raw tables of the latest recorded full refresh under ``target``."""
-    number = refreshes(spark, target)
+class Refresh(NamedTuple):
+    """A full refresh: the folder of its raw tables, its batch, and how many runs were recorded before it."""
+
+    folder: str
+    batch_id: str
+    position: int
+
+
+def current_refresh(spark: SparkSession, target: str) -> Refresh | None:
+    """The latest recorded full refresh under ``target``."""
+    number = refreshes(read_log(spark, f"{target}/load_runs"))
     if not number:
         return None
     # Of several attempts at one refresh only the last was recorded.
     lead = new_version_name(number - 1).split("-")[0]
-    return f"{target}/full_refresh/" + [v for v in list_dirs(spark, f"{target}/full_refresh") if v.startswith(f"{lead}-")][-1]
+    folder = f"{target}/full_refresh/" + [v for v in list_dirs(spark, f"{target}/full_refresh") if v.startswith(f"{lead}-")][-1]
+    run = spark.read.parquet(f"{folder}/load_runs.parquet").first()
+    return Refresh(folder, run["batch_id"], run["position"])
 
 
 def amend(newest: DataFrame, changes: dict[str, Column], batch_id: str, ingested_at: str) -> DataFrame:

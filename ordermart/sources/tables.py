@@ -5,9 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.schemas import ENTITIES, Entity
-from ordermart.sources import landing, store
+from ordermart.sources import landing
+from ordermart.sources.catalogue import Catalogue, UnknownModel
 
 
 @dataclass(frozen=True)
@@ -54,28 +56,34 @@ class LandedTables(ShopTables):
         object.__setattr__(self, "root", root)
         object.__setattr__(self, "landed", landed.rstrip("/"))
 
-    def _with_landed(self, base: DataFrame, *folders: str) -> DataFrame:
-        for folder in folders:
-            extra = landing.read_written(self.spark, f"{self.landed}/{folder}")
+    def raw(self, entity: Entity | str) -> DataFrame:
+        e = ENTITIES[entity] if isinstance(entity, str) else entity
+        refresh = landing.current_refresh(self.spark, self.landed)
+        base = super().raw(e) if refresh is None else self.spark.read.parquet(f"{refresh.folder}/{e.raw_table}.parquet")
+        batches = landing.read_written(self.spark, f"{self.landed}/{e.raw_table}")
+        changes = landing.read_written(self.spark, f"{self.landed}/{landing.CHANGES}/{e.raw_table}")
+        if refresh is not None:
+            # What was landed before the refresh is replaced, also under the refresh's own batch id.
+            batches = batches and batches.where(F.col("batch_id") != refresh.batch_id)
+            changes = changes and changes.where(F.col("_load") > refresh.position)
+        for extra in (batches, changes):
             if extra is not None:
                 base = base.unionByName(extra.select(*base.columns))
         return base
 
-    def raw(self, entity: Entity | str) -> DataFrame:
-        e = ENTITIES[entity] if isinstance(entity, str) else entity
-        refreshed = landing.current_refresh(self.spark, self.landed)
-        base = self.spark.read.parquet(f"{refreshed}/{e.raw_table}.parquet") if refreshed else super().raw(e)
-        return self._with_landed(base, e.raw_table, f"{landing.CHANGES}/{e.raw_table}")
-
     @property
     def load_runs(self) -> DataFrame:
-        return self._with_landed(self.table("load_runs"), "load_runs")
+        landed = landing.read_written(self.spark, f"{self.landed}/load_runs")
+        return self.table("load_runs") if landed is None else self.table("load_runs").unionByName(landed)
 
-    def history_folder(self, entity: Entity | str) -> str:
-        """Where new versions of an entity's history are published."""
-        e = ENTITIES[entity] if isinstance(entity, str) else entity
-        return f"{self.landed}/{e.name[:-1]}_history"
+    @property
+    def catalogue_folder(self) -> str:
+        """Where jobs publish the models they build from these tables."""
+        return f"{self.landed}/catalogue"
 
     def history(self, entity: Entity | str) -> DataFrame:
-        published = store.read_latest(self.spark, self.history_folder(entity))
-        return super().history(entity) if published is None else published
+        e = ENTITIES[entity] if isinstance(entity, str) else entity
+        try:
+            return Catalogue(self.spark, self.catalogue_folder).read("snapshots", f"snp_{e.name}")
+        except UnknownModel:
+            return super().history(entity)

@@ -83,7 +83,7 @@ def test_daily_refresh_fails_on_model_tests_after_publishing(spark):
     folder = f"{data_dir()}/sf0.001"
     base = new_run_dir(spark, "test_daily_refresh_skip_gate")
     with pytest.raises(ModelTestsFailed):
-        daily_refresh(spark, folder, base=base, skip_gate=True)
+        daily_refresh(spark, folder, base=base, skip_gate=True, fail_on_test_failure=True)
     report = _load_report(spark, base)
     failed = {step for step in STEPS if report[step][0] == "failed"}
     assert failed and failed <= set(MODEL_TESTS)
