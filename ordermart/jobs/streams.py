@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.jobs.common import tables
-from ordermart.jobs.history_jobs import replay_history
 from ordermart.operators.visibility import run_marks
-from ordermart.plans.staging import clean_customers
-from ordermart.schemas import CUSTOMERS, ORDERS, history_columns
+from ordermart.schemas import CUSTOMERS, ORDERS
 from ordermart.session import new_run_dir
 from ordermart.sources import landing, store
 from ordermart.sources.landing import read_written
+from ordermart.streaming import customers as stream_customers
 from ordermart.streaming import orders as stream_orders
 from ordermart.streaming.sources import run_available, stream_parquet, use_disk_state
 
@@ -85,22 +84,15 @@ def stream_land_pages(spark: SparkSession, root: str, base: str | None = None,
 
 def stream_customer_snapshot(spark: SparkSession, root: str, base: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Extend customer history from each landed customer batch, in run order, never closing absent keys."""
+    """Extend customer history from landed customer batches in run order, however they arrive, never closing absent keys."""
     t = tables(spark, root)
     base = base or new_run_dir(spark, "stream_customer_snapshot")
     stream = stream_parquet(spark, _raw_path(root, "raw_customers"), t.raw(CUSTOMERS).schema,
                             max_files_per_trigger)
-    cols = list(history_columns(CUSTOMERS))
+    history, load_runs = t.history(CUSTOMERS), t.load_runs
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        latest = store.read_latest(spark, f"{base}/history")
-        history = latest if latest is not None else t.history(CUSTOMERS).select(*cols)
-        placed = batch.where(F.col("batch_id").isNotNull())
-        out = replay_history(spark, CUSTOMERS, history, placed, t.load_runs, clean_customers,
-                             f"{base}/_epochs/{epoch}", runs_per_step=1 << 30, cumulative=False,
-                             close_missing=False)
-        store.write_version(out.select(*cols), f"{base}/history", seq=epoch)
+        stream_customers.extend(batch, epoch, base, history, load_runs)
 
     run_available(stream.writeStream.foreachBatch(apply), f"{base}/_checkpoint")
-    latest = store.read_latest(spark, f"{base}/history")
-    return latest if latest is not None else t.history(CUSTOMERS).select(*cols)
+    return stream_customers.current(spark, base, history)

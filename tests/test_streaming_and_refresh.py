@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordermart.jobs import landing as landing_jobs
@@ -12,6 +13,7 @@ from ordermart.plans.history import replay_rows, run_table, snapshot
 from ordermart.plans.staging import clean_customers, stage_customers
 from ordermart.schemas import CUSTOMERS
 from ordermart.session import new_run_dir
+from ordermart.streaming import customers as stream_customers
 from ordermart.streaming import orders as stream_orders
 from tests.builders import history_rows, load_runs, raw_customer, raw_customers
 from tests.compare import multiset
@@ -75,8 +77,6 @@ def test_daily_refresh_stops_at_the_gate_and_resumes(spark):
 
 
 def test_daily_refresh_fails_on_model_tests_after_publishing(spark):
-    import pytest
-
     from ordermart.jobs.refresh import MODEL_TESTS, ModelTestsFailed, _load_report
     from ordermart.sources.store import read_latest
 
@@ -91,7 +91,10 @@ def test_daily_refresh_fails_on_model_tests_after_publishing(spark):
     assert read_latest(spark, f"{base}/steps/mart_check_report").count() == 15
 
 
-def test_stream_customer_snapshot_matches_per_batch_loop(spark, tmp_path):
+@pytest.mark.parametrize("files", [[[0, 1, 2, 3, 4]], [[3], [4, 1], [2, 0]]])
+def test_stream_customer_snapshot_matches_per_batch_loop(spark, tmp_path, files, monkeypatch):
+    """Also when later runs arrive first and a run is split over files."""
+    monkeypatch.setattr(stream_customers, "MERGE_EVERY", 2)
     folder = str(tmp_path / "shop")
     runs = load_runs(spark, [("b1", "full_refresh", "2024-01-02 02:00:00", "succeeded"),
                              ("b2", "incremental", "2024-01-03 02:00:00", "failed"),
@@ -105,7 +108,10 @@ def test_stream_customer_snapshot_matches_per_batch_loop(spark, tmp_path):
     ])
     history = history_rows(spark, [
         ("C2", "Rome", "active", "a@x.example", "2023-06-01 00:00:00", "h2", "2023-06-01 00:00:00", None)])
-    raw.write.parquet(f"{folder}/raw_customers.parquet")
+    rows = raw.collect()
+    for some in files:
+        part = spark.createDataFrame([rows[i] for i in some], raw.schema).coalesce(1)
+        part.write.mode("append").parquet(f"{folder}/raw_customers.parquet")
     runs.write.parquet(f"{folder}/load_runs.parquet")
     history.write.parquet(f"{folder}/customer_history.parquet")
 
@@ -114,7 +120,7 @@ def test_stream_customer_snapshot_matches_per_batch_loop(spark, tmp_path):
         staged = stage_customers(raw.where(F.col("batch_id") == batch))
         expected = snapshot(CUSTOMERS, expected, staged, F.to_timestamp(F.lit(at)), close_missing=False)
         expected = spark.createDataFrame(expected.collect(), history.schema)
-    got = streams.stream_customer_snapshot(spark, folder).select(*history.columns)
+    got = streams.stream_customer_snapshot(spark, folder, max_files_per_trigger=1).select(*history.columns)
     assert multiset(got.collect()) == multiset(expected.collect())
 
 
