@@ -23,7 +23,7 @@ from ordermart.llm import (
 )
 from ordermart.llm.tables import stored
 from ordermart.llm.text import fold_of, tuned
-from ordermart.session import shared_root
+from ordermart.session import new_run_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -108,14 +108,15 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2(F.col("kept_text"), 256).alias("kept_sha256"))
 
 
-def document_token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None, limit: int = 512) -> DataFrame:
+def document_token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None, cache: str | None = None,
+                          limit: int = 512) -> DataFrame:
     """Tokens of every document, and whether they are more than ``limit``.
 
-    The tokenizer is a file; by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.  Counts
-    are kept in the shared folder for later runs.
+    The tokenizer is a file; by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.  ``cache`` is
+    a shared folder that keeps counts for later runs; by default nothing is kept.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    found = token_counts.counted(table(spark, folder, "documents"), tokenizer, f"{shared_root(spark)}/ordermart/stored-token-counts")
+    found = token_counts.counted(table(spark, folder, "documents"), tokenizer, cache or new_run_dir(spark, "stored-token-counts"))
     return found.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
