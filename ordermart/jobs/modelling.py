@@ -153,6 +153,15 @@ def approx_daily_buyers(spark: SparkSession, root: str, rsd: float = 0.01) -> Da
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
 
 
+def active_buyers_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per order day, estimated buyers so far and in the last 30, 60 and 90 days.
+
+    One sketch of buyers per day is written, from which any period can be counted without reading orders again.
+    """
+    m = models(spark, root)
+    return marts.active_buyers(m.kept_table("buyer_sketches", lambda: marts.buyer_sketches(m.staged_table("orders"))))
+
+
 def approx_order_value_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of recognised order totals per month (rank error 1/accuracy)."""
     rec = marts.recognised(models(spark, root).fct_orders_table).where(

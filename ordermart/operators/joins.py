@@ -21,6 +21,12 @@ def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
             .select(F.col(key).alias("_hot_key")))
 
 
+def apart(key: Column, row_key: Sequence[str]) -> Column:
+    """A join key that matches nothing where ``key`` is NULL, a different one for each row, so such rows
+    spread over tasks instead of meeting in one."""
+    return F.coalesce(key.cast("string"), F.concat(F.lit("\u0000"), F.xxhash64(*row_key).cast("string")))
+
+
 def as_of(facts: DataFrame, dim: DataFrame, key: str, at: str, fact_key: str | Sequence[str],
           take: Mapping[str, str], rank: str, valid_from: str = "valid_from", valid_to: str = "valid_to",
           hot: DataFrame | None = None) -> DataFrame:
@@ -46,8 +52,7 @@ def as_of(facts: DataFrame, dim: DataFrame, key: str, at: str, fact_key: str | S
         probing = (probing.join(F.broadcast(few), F.col("_probe") == F.col("_hot"), "left")
                    .withColumn("_probe", F.when(F.col("_hot").isNull(), F.col("_probe"))))
         found = F.coalesce("_hot_versions", "_versions")
-    apart = F.concat(F.lit("\u0000"), F.xxhash64(*fact_keys).cast("string"))
-    joined = probing.withColumn("_probe", F.coalesce("_probe", apart)).join(by_key, F.col("_probe") == F.col("_key"), "left")
+    joined = probing.withColumn("_probe", apart(F.col("_probe"), fact_keys)).join(by_key, F.col("_probe") == F.col("_key"), "left")
     valid = F.filter(found, lambda v: (v["_from"] <= F.col(at)) & (F.col(at) < v["_to"]))
     return joined.withColumn("_version", F.get(valid, F.lit(0))).select(
         *facts.columns, *[F.col(f"_version.{name}").alias(name) for name in take.values()])

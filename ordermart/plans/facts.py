@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import as_of, hot_keys
+from ordermart.operators.joins import apart, as_of, hot_keys
 from ordermart.schemas import MONEY
 
 ORDER_FACT_COLUMNS = (
@@ -63,7 +63,7 @@ def item_facts(stg_order_items: DataFrame, fct_orders: DataFrame, dim_product: D
     header = fct_orders.select(
         F.col("order_id").alias("_oid"), "customer_id", "customer_version_sk", "order_date", "order_status",
         "payment_method", "shipping_city", "shipping_country")
-    lines = stg_order_items.join(header, stg_order_items["order_id"] == header["_oid"], "left").drop("_oid")
+    lines = stg_order_items.join(header, apart(stg_order_items["order_id"], ["order_item_id"]) == header["_oid"], "left").drop("_oid")
     probe = lines.withColumn("_at", F.to_timestamp("order_date"))
     hot = hot_keys(stg_order_items, "product_id", hot_share) if hot_share else None
     joined = as_of(probe, dim_product, key="product_id", at="_at", fact_key="order_item_id",

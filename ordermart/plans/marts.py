@@ -7,6 +7,8 @@ does not fit, report sums stay wide.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,16 +55,21 @@ def daily_revenue(fct_orders: DataFrame) -> DataFrame:
 
 
 def product_sales(fct_order_items: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Units, orders and line revenue per product and the name and category it had when sold."""
+    """Units, orders and line revenue per product and the name and category it had when sold.
+
+    Lines are summed per version before versions get their names, so few rows are joined.  An order has one
+    day and so one version of a product: orders of different versions are different ones.
+    """
     attrs = version_attributes(dim_product, "product_version_sk", {"product_name": "_name", "category": "_cat"})
-    lines = recognised(fct_order_items)
-    named = lines.join(attrs, lines["product_version_sk"] == attrs["_sk"], "left")
+    sold = recognised(fct_order_items).groupBy("product_id", "product_version_sk").agg(
+        F.sum("quantity").alias("_units"), F.count_distinct("order_id").alias("_orders"), F.sum("line_amount").alias("_revenue"))
+    named = sold.join(attrs, sold["product_version_sk"] == attrs["_sk"], "left")
     return (named.groupBy("product_id",
                           F.coalesce("_name", F.lit(UNKNOWN)).alias("product_name"),
                           F.coalesce("_cat", F.lit(UNKNOWN)).alias("category"))
-            .agg(F.sum("quantity").cast("int").alias("units_sold"),
-                 F.count_distinct("order_id").alias("order_count"),
-                 F.sum("line_amount").cast(MONEY).alias("revenue")))
+            .agg(F.sum("_units").cast("int").alias("units_sold"),
+                 F.sum("_orders").alias("order_count"),
+                 F.sum("_revenue").cast(MONEY).alias("revenue")))
 
 
 def retention(fct_orders: DataFrame, repeat_at: int = 2) -> DataFrame:
@@ -149,3 +156,23 @@ def cohort_revenue(fct_orders: DataFrame, retention_mart: DataFrame) -> DataFram
         F.count_distinct("customer_id").alias("buyers"),
         F.count("order_id").alias("orders"),
         F.sum("total_amount").cast(WIDE_MONEY).alias("net_revenue"))
+
+
+def buyer_sketches(orders: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per order day a HyperLogLog sketch of its recognised buyers (16 KB at most, error below 1%)."""
+    known = recognised(orders).where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
+    return known.groupBy("order_date").agg(F.hll_sketch_agg("customer_id", lg_k).alias("buyers"))
+
+
+def active_buyers(sketches: DataFrame, periods: Sequence[int] = (30, 60, 90)) -> DataFrame:
+    """Per order day, buyers up to it and within each period of days before it, from daily sketches alone.
+
+    The window has one row for each day with orders, however many orders there are.
+    """
+    by_day = Window.orderBy(F.unix_date("order_date"))
+
+    def distinct(frame) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg("buyers").over(frame)).cast("double")
+
+    return sketches.select("order_date", distinct(by_day.rangeBetween(Window.unboundedPreceding, 0)).alias("buyers_to_date"),
+                           *[distinct(by_day.rangeBetween(-n, 0)).alias(f"active_{n}d") for n in periods])

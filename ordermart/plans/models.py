@@ -77,7 +77,7 @@ class ShopModels:
             self._lazy[name] = build()
         return self._lazy[name]
 
-    def _table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def kept_table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The model written once to the work folder, for use by later models."""
         if name not in self._kept:
             base = f"{self.workdir}/{name}"
@@ -110,7 +110,7 @@ class ShopModels:
         return self._model(f"stg_{entity}", lambda: staging.STAGERS[entity](self.visible(entity)))
 
     def staged_table(self, entity: str) -> DataFrame:
-        return self._table(f"stg_{entity}", lambda: self.staged(entity))
+        return self.kept_table(f"stg_{entity}", lambda: self.staged(entity))
 
     def history_before(self, entity: str) -> DataFrame:
         if entity in self._histories:
@@ -124,7 +124,7 @@ class ShopModels:
             e, self.history_before(entity), self.staged_table(entity), self.run_ts))
 
     def snapshot_table(self, entity: str) -> DataFrame:
-        return self._table(f"snapshot_{entity}", lambda: self.snapshot(entity))
+        return self.kept_table(f"snapshot_{entity}", lambda: self.snapshot(entity))
 
     @property
     def dim_customer(self) -> DataFrame:
@@ -137,7 +137,7 @@ class ShopModels:
     def dim_table(self, entity: str) -> DataFrame:
         """The dimension, written once: facts, marts, reports and tests all read it."""
         name = "dim_customer" if entity == "customers" else "dim_product"
-        return self._table(name, lambda: getattr(self, name))
+        return self.kept_table(name, lambda: getattr(self, name))
 
     @property
     def fct_orders(self) -> DataFrame:
@@ -146,7 +146,7 @@ class ShopModels:
 
     @property
     def fct_orders_table(self) -> DataFrame:
-        return self._table("fct_orders", lambda: self.fct_orders)
+        return self.kept_table("fct_orders", lambda: self.fct_orders)
 
     @property
     def fct_order_items(self) -> DataFrame:
@@ -155,7 +155,7 @@ class ShopModels:
 
     @property
     def fct_order_items_table(self) -> DataFrame:
-        return self._table("fct_order_items", lambda: self.fct_order_items)
+        return self.kept_table("fct_order_items", lambda: self.fct_order_items)
 
     @property
     def mart_daily_revenue(self) -> DataFrame:
@@ -175,7 +175,7 @@ class ShopModels:
         return self._model("mart_customer_churn", lambda: marts.churn(self.mart_table("mart_customer_retention")))
 
     def mart_table(self, name: str) -> DataFrame:
-        return self._table(name, lambda: getattr(self, name))
+        return self.kept_table(name, lambda: getattr(self, name))
 
     def model(self, name: str) -> DataFrame:
         """A model by its table name (stg_*, dim_*, fct_*, mart_*), as a lazy DataFrame."""

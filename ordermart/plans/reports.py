@@ -120,11 +120,13 @@ def revenue_by_city(fct_orders: DataFrame, dim_customer: DataFrame) -> DataFrame
     """Monthly recognised revenue by the customer's city and country on the order day."""
     attrs = version_attributes(dim_customer, "customer_version_sk", {"city": "_city", "country": "_country"})
     rec = recognised(fct_orders).where(F.col("order_date").isNotNull())
-    j = rec.join(attrs, rec["customer_version_sk"] == attrs["_sk"], "left")
-    return (j.groupBy(_month(), F.coalesce("_country", F.lit(UNKNOWN)).alias("country"),
+    # Summed per version first, so few rows are joined.
+    sums = rec.groupBy(_month(), "customer_version_sk").agg(F.count("order_id").alias("_orders"), F.sum("total_amount").alias("_revenue"))
+    j = sums.join(attrs, sums["customer_version_sk"] == attrs["_sk"], "left")
+    return (j.groupBy("month", F.coalesce("_country", F.lit(UNKNOWN)).alias("country"),
                       F.coalesce("_city", F.lit(UNKNOWN)).alias("city"))
-            .agg(F.count("order_id").alias("order_count"),
-                 F.sum("total_amount").cast(WIDE_MONEY).alias("net_revenue")))
+            .agg(F.sum("_orders").alias("order_count"),
+                 F.sum("_revenue").cast(WIDE_MONEY).alias("net_revenue")))
 
 
 def category_margin(fct_order_items: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -132,8 +134,10 @@ def category_margin(fct_order_items: DataFrame, dim_product: DataFrame) -> DataF
     attrs = version_attributes(dim_product, "product_version_sk", {"category": "_cat"})
     lines = recognised(fct_order_items).where(F.col("order_date").isNotNull()
                                               & F.col("product_version_sk").isNotNull())
-    j = lines.join(attrs, lines["product_version_sk"] == attrs["_sk"], "left")
-    agg = j.groupBy(_month(), F.coalesce("_cat", F.lit(UNKNOWN)).alias("category")).agg(
+    amounts = ("line_amount", "estimated_cost_amount", "estimated_gross_margin_amount")
+    sums = lines.groupBy(_month(), "product_version_sk").agg(*[F.sum(c).alias(c) for c in amounts])
+    j = sums.join(attrs, sums["product_version_sk"] == attrs["_sk"], "left")
+    agg = j.groupBy("month", F.coalesce("_cat", F.lit(UNKNOWN)).alias("category")).agg(
         F.sum("line_amount").cast(WIDE_MONEY).alias("revenue"),
         F.sum("estimated_cost_amount").cast(WIDE_MONEY).alias("estimated_cost"),
         F.sum("estimated_gross_margin_amount").cast(WIDE_MONEY).alias("gross_margin"))
