@@ -30,7 +30,7 @@ SHARE = 1 << 22
 END = b"\n"
 SLICE = 8_000_000
 #: Distinct words that a counting task holds before it passes their counts on.
-HELD = 300_000
+HELD = 500_000
 
 
 def sequence(texts: list[bytes]) -> tuple[np.ndarray, list[bytes], np.ndarray]:
@@ -88,14 +88,13 @@ def counts_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     held: Counter = Counter()
     heads: list[tuple[np.ndarray, np.ndarray]] = []
-    for frame in frames:
-        for some in T.slices((bytes(x) for x in frame["text"]), SLICE):
-            ids, distinct, _ = sequence(some)
-            held.update(dict(zip(distinct, np.bincount(ids, minlength=len(distinct)).tolist(), strict=True)))
-            heads.append(np.unique(heads_of(ids, distinct), return_counts=True))
-            if len(held) > HELD:
-                yield passed(held, heads)
-                held, heads = Counter(), []
+    for some in T.slices((bytes(x) for frame in frames for x in frame["text"]), 2 * SLICE):
+        ids, distinct, _ = sequence(some)
+        held.update(dict(zip(distinct, np.bincount(ids, minlength=len(distinct)).tolist(), strict=True)))
+        heads.append(np.unique(heads_of(ids, distinct), return_counts=True))
+        if len(held) > HELD:
+            yield passed(held, heads)
+            held, heads = Counter(), []
     if held:
         yield passed(held, heads)
 
