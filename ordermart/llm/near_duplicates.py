@@ -104,7 +104,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     own = sets.select(F.col("node").alias("a"), F.col("codes").alias("codes_a"))
     other = sets.select(F.col("node").alias("b"), F.col("codes").alias("codes_b"))
     both = F.size(F.array_intersect("codes_a", "codes_b"))
-    return pairs.join(own, "a").join(other, "b").filter(alike(F.size("codes_a"), F.size("codes_b"), both, percent)).select("a", "b")
+    # Merge joins throughout: the many joins of a run would else all leave tables in the driver.
+    return pairs.join(own.hint("merge"), "a").join(other.hint("merge"), "b").filter(alike(F.size("codes_a"), F.size("codes_b"), both, percent)).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -122,9 +123,9 @@ def components(links: DataFrame) -> DataFrame:
         before = state
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = both.filter("b > a").join(lowest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a")
+        small = large.join(lowest.hint("merge"), "a")
         small = small.select("a", F.col("low").alias("b")).unionByName(small.filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b")))
         edges = stored(small.distinct(), "links")
 

@@ -9,6 +9,8 @@ scores every document in Arrow batches, a slice of texts at a time.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -201,8 +203,18 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = 6000) -> Network:
     """
     marked = labels.filter(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("label"))
     chosen = labelled_sample(documents.select("doc_id", "text", "lang"), marked, {1: rows // 3, 0: rows - rows // 3})
-    sample = chosen.select(T.raw().alias("text"), "lang", "label", "doc_id").toPandas().sort_values(["doc_id", "text"])
-    return trained(list(map(bytes, sample["text"])), sample["label"].to_numpy(np.int64), list(sample["lang"]))
+
+    def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        some = list(frames)
+        if some:
+            sample = pd.concat(some).sort_values(["doc_id", "text"])
+            net = trained(list(map(bytes, sample["text"])), sample["label"].to_numpy(np.int64), list(sample["lang"]))
+            yield pd.DataFrame({"net": [pickle.dumps(net)]})
+
+    # The sample is bounded, so one task takes it; only the weights come back.
+    sample = chosen.select(T.raw().alias("text"), "lang", "label", "doc_id")
+    found = sample.repartition(1).mapInPandas(learn, "net binary").first()
+    return pickle.loads(found["net"]) if found else trained([], np.zeros(0, np.int64), [])
 
 
 def score(net: Network, text: str = "text") -> Column:
