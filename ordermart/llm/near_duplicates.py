@@ -6,22 +6,21 @@ about the square root of what separate bands need.
 
 Texts with equal shingle sets are one class and count once from the start.  In each table a class is
 compared with one partner of its key, not with all.  Where a key still holds several groups after
-that, the classes outside its main group are compared with all others of the key, in blocks, so
-no link between groups is lost and no task gets more than a block.
+that, the classes outside its main group are compared with all that share one of their rarest
+shingles.  Sets that are similar enough always do, so no link between groups is lost.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm import text as T
-from ordermart.llm.tables import join_keys, row_key, stored
+from ordermart.llm.tables import FREQUENT_SHARE, row_key, stored
 
 HALVES, HASHES = 8, 2
-BLOCK = 200
 
 
 def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,36 +129,59 @@ def components(links: DataFrame) -> DataFrame:
         edges = stored(small.distinct(), "links")
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Inner join of rows with keys (key, held, ...), where ``held`` says how many rows hold a key.
+
+    The most frequent keys, FREQUENT_SHARE of them at most, are broadcast, so none fills a task.
+    """
+    total = keys.agg(F.sum("held")).first()[0] or 0
+    frequent = [r["key"] for r in keys.filter(F.col("held") * FREQUENT_SHARE > total).select("key").collect()]
+    if not frequent:
+        return rows.join(keys.hint("merge"), "key")
+    few = F.col("key").isin(frequent)
+    return rows.filter(few).join(F.broadcast(keys.filter(few)), "key").unionByName(
+        rows.filter(~few).join(keys.filter(~few).hint("merge"), "key"))
+
+
 def grouped(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members (key, node, n) of keys that hold several groups, with each one's root, whether it's
+    """Members (key, node) of keys that hold several groups, with each one's root, whether it's
     outside the key's main group, and the key's number of members."""
-    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = members.join(roots.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node"))
     parts = rooted.groupBy("key", "root").agg(F.count("*").alias("part"))
     keys = parts.groupBy("key").agg(F.max_by("root", F.struct("part", "root")).alias("main"), F.sum("part").alias("held"), F.count("*").alias("parts"))
     # A key of two has had its one pair compared.
     keys = stored(keys.filter("parts > 1 AND held > 2").drop("parts"), "open-keys")
-    return join_keys(rooted, keys, ["key"], "held").withColumn("outside", F.col("root") != F.col("main"))
-
-
-def linked_in_block(percent: int):
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        """Links from the visiting classes to others of the block, one at most for each pair of groups."""
-        sets = list(rows["codes"])
-        sizes = np.array([len(x) for x in sets])
-        _, codes = np.unique(np.concatenate(sets), return_inverse=True)
-        starts = np.cumsum(sizes) - sizes
-        node, root, found, seen = rows["node"].to_numpy(), rows["root"].to_numpy(), [], set()
-        for i in np.flatnonzero(rows["outside"]):
-            own = np.zeros(codes.max() + 1, np.int64)
-            own[codes[starts[i] : starts[i] + sizes[i]]] = 1
-            both = np.add.reduceat(own[codes], starts)
-            for j in np.flatnonzero((100 * both >= percent * (sizes[i] + sizes - both)) & (root != root[i])):
-                if (root[i], root[j]) not in seen:
-                    seen |= {(root[i], root[j]), (root[j], root[i])}
-                    found.append((node[i], node[j]))
-        return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
-
-    return compare
+    return with_keys(rooted, keys).withColumn("outside", F.col("root") != F.col("main"))
+
+
+def rarest(classes: DataFrame, percent: int) -> DataFrame:
+    """Each class's rarest shingles that another class has too: node, root, outside, n, key and place.
+
+    ``place`` counts the class's rarer shingles.  Two sets that are similar enough have their rarest
+    common shingle among the first of both, so the others are left out.
+    """
+    held = classes.select(F.explode("codes").alias("key")).groupBy("key").agg(F.count("*").alias("held")).filter("held > 1")
+    shared = with_keys(classes.select("node", "root", "outside", F.size("codes").cast("long").alias("n"), F.explode("codes").alias("key")), stored(held, "shingle-counts"))
+    own = Window.partitionBy("node")
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("held", "key")) - 1
+    return shared.withColumn("place", place).filter(100 * F.col("place") <= (100 - percent) * F.col("n")).drop("held")
+
+
+def possible(classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of classes (node, root, outside, codes) of different groups that may be similar
+    enough, one of them outside its key's main group.
+
+    The smaller set of a pair shares more of its shingles than the larger one has to, so fewer of its
+    rarest ones need looking up; a text with many words of its own has none to look up.
+    """
+    rare = stored(rarest(classes, percent), "rarest-shingles")
+    larger = rare.select("key", *(F.col(c).alias(f"{c}_a") for c in ("node", "root", "outside", "n", "place")))
+    smaller = rare.filter((100 + percent) * F.col("place") <= (100 - percent) * F.col("n"))
+    both = F.least(F.col("n_a") - F.col("place_a"), F.col("n") - F.col("place"))
+    near = (100 + percent) * both >= percent * (F.col("n_a") + F.col("n"))
+    ordered = F.struct("n_a", "node_a") > F.struct("n", "node")
+    apart = (F.col("root_a") != F.col("root")) & (F.col("outside_a") | F.col("outside"))
+    return larger.join(smaller.hint("merge"), "key").filter(apart & ordered & near).select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
 
 
 def duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -178,7 +200,7 @@ def duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
     tables = F.array(*(F.xxhash64(F.lit(i * HALVES + j), F.col("halves")[i], F.col("halves")[HALVES + j]) for i in range(HALVES) for j in range(HALVES)))
     members = classes.select("node", "n", F.explode(tables).alias("key"))
     keys = stored(members.groupBy("key").agg(F.count("*").alias("held"), F.min(F.struct("node", "n")).alias("first")).filter("held > 1"), "shared-keys")
-    members = stored(join_keys(members, keys, ["key"], "held"), "key-members")
+    members = stored(with_keys(members, keys), "key-members")
     near = 100 * F.least("n", "first.n") >= percent * F.greatest("n", "first.n")
     pairs = stored(members.filter((F.col("node") != F.col("first.node")) & near).select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct(), "pairs")
     needed = classes.join(members.select("node").distinct(), "node", "left_semi").select("node", "d1", "d2")
@@ -191,13 +213,10 @@ def duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
     partner = rest.groupBy("key").agg(F.min_by("node", F.xxhash64("node", "key")).alias("b"))
     more = rest.filter("outside").join(partner, "key").filter("node != b").select(F.col("node").alias("a"), "b").distinct()
     links = stored(links.unionByName(confirmed(more, sets, percent)), "confirmed")
-    # What is still outside visits every block of its key.
-    rest = stored(grouped(members, components(links)), "rest")
-    blocks = F.ceil(F.col("held") / BLOCK).cast("int")
-    home = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    visits = F.explode(F.when(F.col("outside"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(home)))
-    visits = rest.select("key", "node", "root", "outside", visits.alias("block")).join(sets, "node")
-    links = links.unionByName(visits.groupBy("key", "block").applyInPandas(linked_in_block(percent), "a long, b long"))
+    # What is still outside is compared with every class that shares one of its rarest shingles.
+    rest = grouped(members, components(links)).groupBy("node", "root").agg(F.max("outside").alias("outside"))
+    open_ = rest.join(sets.hint("merge"), "node")
+    links = links.unionByName(confirmed(stored(possible(open_, percent), "pairs"), sets, percent))
     roots = stored(components(links), "roots")
     found = rows.select("doc_id", "d1", "d2", "n", "node").join(roots, "node", "left")
     root = F.when(F.col("n") > 0, F.coalesce("root", "node"))

@@ -76,6 +76,9 @@ def test_near_duplicates_against_all_pairs(documents, width):
         for copy in range(8):
             changed = [f"n{rng.randrange(10**6)}" if rng.random() < 0.015 * copy else w for w in words]
             rows.append((len(rows), " ".join(changed), "a"))
+    # One letter with a passage of each sender's own: too different from each other, but for the last two.
+    letter = prose(50, 100)
+    rows += [(200 + i, f"{letter} {' '.join(f'own{i}x{j}' for j in range(16 if i < 30 else 4))}", "a") for i in range(32)]
     rows += [(100, "One", "a"), (101, "one", "a"), *ODD]
     sets = {}
     for doc_id, text, _ in rows:
@@ -96,6 +99,19 @@ def test_near_duplicates_against_all_pairs(documents, width):
     assert near_duplicates.duplicates(empty(documents), width).count() == 0
 
 
+def test_rarest_shingles_lose_no_pair(spark):
+    """Every pair of sets that is similar enough is a candidate, whatever the sets' sizes."""
+    rng = random.Random(8)
+    sets = []
+    for base in range(5):
+        whole = [rng.randrange(200) for _ in range(60)]
+        sets += [sorted({x if rng.random() > 0.04 else rng.randrange(10**6) for x in whole[: rng.randrange(35, 60)]}) for _ in range(16)]
+    classes = spark.createDataFrame([(i, i, True, codes) for i, codes in enumerate(sets)], "node long, root long, outside boolean, codes array<long>")
+    found = {frozenset(r) for r in near_duplicates.possible(classes, 80).collect()}
+    want = {frozenset((a, b)) for a, x in enumerate(sets) for b, y in enumerate(sets[:a]) if 100 * len({*x} & {*y}) >= 80 * len({*x} | {*y})}
+    assert len(want) > 20 and want <= found and len(found) < 5 * len(want)
+
+
 def test_mix_meets_targets_and_limits(documents):
     rows = [(i, prose(i, 5 + 37 * (i % 9)), f"s{i % 4}" if i % 5 else None) for i in range(120)] + ODD
     table = documents(rows)
