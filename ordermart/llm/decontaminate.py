@@ -8,7 +8,7 @@ off in blocks of bounded size, each against all documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,8 @@ from ordermart.llm import text as T
 from ordermart.llm.tables import stored
 
 MASKS = ("111111", "11011011", "1110010011", "101100110001")
+#: Items too short for the masks are looked up by these: whole up to five words, else in pieces of three.
+SHORT_MASKS = ("1", "11", "111", "1111", "11111")
 PUNCTUATION = b".,;:!?\"'()[]{}*_-"
 #: An overlap has this many words in a row, or all of a shorter item, of which this share agree.
 WINDOW, AGREE = 15, 0.8
@@ -36,6 +38,7 @@ class Index:
     seeds: np.ndarray  # sorted seed hashes
     places: np.ndarray  # where in codes each seed begins
     present: np.ndarray  # by the low bits of a hash: whether any seed has them
+    masks: list[str]  # the masks that any item uses
 
 
 def codes_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -45,16 +48,16 @@ def codes_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return codes[ids] if len(ids) else np.zeros(0, np.uint64), counts
 
 
-def seeded(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each mask its width and the hash of the words it selects, from every start."""
-    for number, mask in enumerate(MASKS):
+def seeded(codes: np.ndarray, masks: Iterable[str]) -> Iterator[tuple[str, np.ndarray]]:
+    """For each mask the hash of the words it selects, from every start."""
+    for mask in masks:
         n = len(codes) - len(mask) + 1
         if n > 0:
-            value = np.full(n, number + 1, np.uint64)
+            value = np.full(n, int(mask, 2), np.uint64)
             for j, used in enumerate(mask):
                 if used == "1":
                     value = value * np.uint64(0x9E3779B97F4A7C15) + codes[j : n + j]
-            yield len(mask), value ^ (value >> np.uint64(29))
+            yield mask, value ^ (value >> np.uint64(29))
 
 
 def inside(n: int, width: int, ends: np.ndarray) -> np.ndarray:
@@ -65,19 +68,37 @@ def inside(n: int, width: int, ends: np.ndarray) -> np.ndarray:
     return before[width - 1 : n + width - 1] == before[:n]
 
 
+def short_starts(width: int, ends: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Where short items are looked up by ``width`` neighbouring words.
+
+    An item of up to five words has to be there as it is.  A longer one, shorter than the window, is cut
+    into one piece of three words more than it may have changed words, so one piece is unchanged.
+    """
+    first = ends - counts
+    starts = [first[counts == width]]
+    if width == 3:
+        changes = counts - np.ceil(AGREE * counts).astype(np.int64)
+        longer = (counts > len(SHORT_MASKS)) & (counts < WINDOW)
+        starts += [first[longer & (changes >= piece)] + 3 * piece for piece in range(WINDOW // 3)]
+    return np.concatenate(starts)
+
+
 def indexed(items: np.ndarray, texts: list[bytes]) -> Index:
     codes, counts = codes_of(texts)
     ends = np.cumsum(counts)
     seeds, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for width, value in seeded(codes):
-        at = np.flatnonzero(inside(len(value), width, ends))
-        seeds.append(value[at])
-        places.append(at)
+    masks = []
+    for mask, value in seeded(codes, MASKS + SHORT_MASKS):
+        at = np.flatnonzero(inside(len(value), len(mask), ends)) if mask in MASKS else short_starts(len(mask), ends, counts)
+        if len(at):
+            masks.append(mask)
+            seeds.append(value[at])
+            places.append(at)
     seed, place = np.concatenate(seeds), np.concatenate(places)
     order = np.argsort(seed, kind="stable")
     present = np.zeros(FILTER, bool)
     present[(seed % np.uint64(FILTER)).astype(np.int64)] = True
-    return Index(items, codes, np.concatenate([[0], ends]), seed[order], place[order], present)
+    return Index(items, codes, np.concatenate([[0], ends]), seed[order], place[order], present, masks)
 
 
 def overlaps(index: Index, texts: list[bytes]) -> list[list[dict]]:
@@ -87,13 +108,13 @@ def overlaps(index: Index, texts: list[bytes]) -> list[list[dict]]:
         codes, counts = codes_of(some)
         ends = np.cumsum(counts)
         found: set[tuple[int, int, int]] = set()
-        for width, value in seeded(codes):
+        for mask, value in seeded(codes, index.masks):
             at = np.flatnonzero(index.present[(value & np.uint64(FILTER - 1)).astype(np.int64)])
             low = np.searchsorted(index.seeds, value[at], "left")
             high = np.searchsorted(index.seeds, value[at], "right")
             for p, a, b in zip(at[high > low], low[high > low], high[high > low], strict=True):
                 text = int(np.searchsorted(ends, p, "right"))
-                if p + width <= ends[text]:
+                if p + len(mask) <= ends[text]:
                     for q in index.places[a:b]:
                         found.add((text, int(np.searchsorted(index.starts, q, "right")) - 1, int(p - q)))
         rows: list[dict[int, dict]] = [{} for _ in some]
@@ -141,6 +162,7 @@ def found_in(index: Index, text: str = "text") -> Column:
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item that overlap: doc_id, item_id, start, words, same.
 
+    Items of up to five words are found as they are, longer ones also with a fifth of the words changed.
     Clean documents have no row; nor do null or empty texts.  Repeated rows each have their own.
     """
     parts = [documents.select("doc_id", F.explode(found_in(index)).alias("hit")) for index in indexes(benchmark)]
