@@ -143,8 +143,11 @@ def counted(texts: list[bytes]) -> pd.DataFrame:
         for i, (text, n) in enumerate(zip(some, counts, strict=True)):
             if n >= 4:
                 own = ids[start : start + n].astype(np.uint64)
-                # Ids stay under 2**21 within a slice, so three of them fit one number exactly.
-                code = own[:-2] << np.uint64(42) | own[1:-1] << np.uint64(21) | own[2:]
+                if len(distinct) <= 1 << 21:  # three ids fit one number
+                    code = own[:-2] << np.uint64(42) | own[1:-1] << np.uint64(21) | own[2:]
+                else:
+                    pair = np.unique(own[:-1] << np.uint64(32) | own[1:], return_inverse=True)[1].astype(np.uint64)
+                    code = pair[:-1] << np.uint64(32) | own[2:]
                 order = np.argsort(code, kind="stable")
                 same = code[order[1:]] == code[order[:-1]]
                 again = np.zeros(len(code), bool)
