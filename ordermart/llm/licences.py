@@ -188,7 +188,7 @@ def scanned(text: str = "text", match_at: float = MATCH_AT) -> Column:
 
     @F.pandas_udf("array<struct<licence: string, dice: double, line: int>>")
     def scan(texts: pd.Series) -> pd.Series:
-        return pd.Series([scanner.scan(bytes(x).decode()) for x in texts], dtype=object)
+        return pd.Series([scanner.scan(bytes(x).decode("utf-8", "replace")) for x in texts], dtype=object)
 
     return scan(T.raw(text))
 

@@ -127,7 +127,8 @@ def without_repeats(documents: DataFrame, length: int = 35) -> DataFrame:
     """
     starts = subtrees(documents, length)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    rows = documents.select("doc_id", T.raw().alias("text"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BLOCK_BYTES)).alias("block"))
+    # Ids travel without nulls, which would turn a block's ids into floats.
+    rows = documents.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("no_id"), T.raw().alias("text"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BLOCK_BYTES)).alias("block"))
     rows = rows.repartition("block")
 
     def grown(frame: pd.DataFrame) -> pd.DataFrame:
@@ -152,10 +153,11 @@ def without_repeats(documents: DataFrame, length: int = 35) -> DataFrame:
             at += len(own)
             turn = np.flatnonzero(np.diff(mine.astype(np.int8), prepend=0, append=0))
             runs.append([{"start": int(a), "length": int(b - a)} for a, b in zip(turn[::2], turn[1::2], strict=True)])
-            kept.append(b" ".join(compress(own, ~mine)).decode() if len(turn) else b" ".join(own).decode())
-        return pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "n_words": [len(x) for x in words], "repeats": runs, "kept_text": kept})
+            kept.append(b" ".join(compress(own, ~mine)) if len(turn) else b" ".join(own))
+        return pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "no_id": frame["no_id"].to_numpy(), "n_words": [len(x) for x in words], "repeats": runs, "kept_text": kept})
 
     leaves_ = rows.groupBy("block").applyInPandas(grown, "block long, tree int, paths binary, often binary")
     marks = leaves_.groupBy("tree").applyInPandas(deep_nodes, "block long, tree int, several binary")
-    return rows.groupBy("block").cogroup(marks.groupBy("block")).applyInPandas(
-        removed, "doc_id long, n_words long, repeats array<struct<start: int, length: int>>, kept_text string")
+    found = rows.groupBy("block").cogroup(marks.groupBy("block")).applyInPandas(
+        removed, "doc_id long, no_id boolean, n_words long, repeats array<struct<start: int, length: int>>, kept_text binary")
+    return found.select(F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "n_words", "repeats", F.col("kept_text").cast("string").alias("kept_text"))

@@ -6,6 +6,7 @@ All texts are made up for these tests.
 import math
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -152,12 +153,48 @@ def test_benchmark_passages_with_changed_words(spark, documents):
     assert decontaminate.clean(table, benchmark.filter("false")).count() == len(rows)
 
 
+@pytest.mark.parametrize("n", range(1, 15))
+def test_short_benchmark_items(n):
+    """Up to five words as they are; longer items with every choice of changed words that leaves four fifths."""
+    item = [f"w{i}" for i in range(n)]
+    index = decontaminate.indexed(np.array([7]), [" ".join(item).encode()])
+    changes = n - math.ceil(0.8 * n) if n > 5 else 0
+    texts = []
+    for places in combinations(range(n), changes):
+        own = ["other" if i in places else w for i, w in enumerate(item)]
+        texts.append(" ".join(["before", *own, "after"]).encode())
+    assert all([x["item_id"] for x in found] == [7] for found in decontaminate.overlaps(index, texts))
+    assert decontaminate.overlaps(index, [b"before after", b"", " ".join(["a", *item[1:], "b"] if n < 6 else item[: n // 2]).encode()]) == [[], [], []]
+
+
+def test_repeated_words_of_a_text_with_millions_of_different_ones():
+    many = (1 << 21) + 8
+    text = " ".join(map(str, range(many))) + f" x 0 {(1 << 21) + 5} x 1 5"
+    found = quality.counted([text.encode()]).iloc[0]
+    assert (found["n_words"], found["n_repeat_words"]) == (many + 6, 0)
+    assert quality.counted([f"{text} 7 8 9".encode()]).iloc[0]["n_repeat_words"] == 6
+
+
+def test_repeats_keep_ids_and_bytes(spark):
+    """Ids above 2**53 beside a null one, and a text whose bytes (made up here) aren't valid UTF-8."""
+    rows = spark.createDataFrame([(2**60 + 1, b"a \xff b"), (None, b"c")], "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
+    found = repeats.without_repeats(rows.coalesce(1)).select("doc_id", F.col("kept_text").cast("binary").alias("kept")).collect()
+    assert {(r["doc_id"], bytes(r["kept"])) for r in found} == {(2**60 + 1, b"a \xff b"), (None, b"c")}
+
+
 def test_licence_notices(documents):
     rows = [(1, "text\nLicensed under CC BY-NC 4.0.\nmore", "a"), (2, licences.NOTICES["ISC"].replace(",", ",\n"), "a"),
             (3, "We were licensed to fish under the old bridge of the city.", "a"), *ODD]
     assert {(r["doc_id"], r["licence"]) for r in licences.notices(documents(rows)).collect()} == {(1, "CC-BY-NC-4.0"), (2, "ISC")}
 
 
+def test_licence_beside_bytes_that_are_not_utf8(spark):
+    """The odd byte is made up for this test."""
+    text = b"\xff\n" + licences.NOTICES["ISC"].encode()
+    rows = spark.createDataFrame([(1, text)], "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
+    assert [r["licence"] for r in licences.notices(rows).collect()] == ["ISC"]
+
+
 def test_every_template_is_found_as_its_own_licence():
     scanner = licences.Scanner(licences.templates(), 0.8)
     for name, text in licences.templates():
