@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordermart.jobs.common import models
+from ordermart.jobs.common import job_tables, models
 from ordermart.operators.quality import union_all
-from ordermart.plans import checks
+from ordermart.plans import checks, checks_by_run
+from ordermart.plans.history import run_table
 from ordermart.plans.models import MODEL_NAMES, ShopModels
 from ordermart.schemas import ENTITIES
+from ordermart.session import new_run_dir
+from ordermart.sources import store
+from ordermart.sources.tables import ShopTables
 
 
 def _counts(df: DataFrame) -> DataFrame:
@@ -81,6 +86,52 @@ def raw_gate(spark: SparkSession, root: str, fail_on_warn: bool = False) -> Data
     return checks.raw_gate(raw_report_of(models(spark, root)), fail_on_warn)
 
 
+def checked_runs(shop: ShopTables, base: str) -> DataFrame:
+    """The raw checks after every landing run, kept under ``base`` with the counts they come from.
+
+    Only batches landed since the last call are read, and rows without a batch id.  Rows reported once
+    never change later.  A stopped call leaves no report, so the next one starts over.
+    """
+    spark = shop.spark
+    reports = [f"{base}/reports/{v}" for v in store.committed_versions(spark, f"{base}/reports")]
+    ends = [int(path.rsplit("/", 1)[1][1:9]) for path in reports]
+    applied = max(ends, default=0)
+    runs = run_table(shop.load_runs)
+    # One row per landing run, the same ones in all steps.
+    runs = spark.createDataFrame(runs.collect(), runs.schema)
+    count = runs.count()
+    if reports and applied >= count:
+        return spark.read.parquet(*reports).drop("_run")
+
+    new = [r["batch_id"] for r in runs.where(F.col("_run") > applied).select("batch_id").collect()]
+    landed = F.col("batch_id").isNull() | F.col("batch_id").isin(new) if applied else F.lit(True)
+    fresh = checks_by_run.partial_counts(lambda entity: shop.raw(entity).where(landed), runs)
+    counts = checks_by_run.PartialCounts(*(
+        spark.read.parquet(store.write_version(part, f"{base}/{name}", seq=count)) for name, part in vars(fresh).items()))
+    if applied:
+        # Earlier batches still visible, each under the last run of its id; rows without one were counted anew.
+        epoch = runs.where(F.col("_run") == applied).first()["_epoch"]
+        last = F.broadcast(runs.groupBy("batch_id").agg(F.max("_run").alias("_run")).select("_run"))
+
+        def earlier(name: str) -> DataFrame:
+            newest = {int(v[1:9]): f"{base}/{name}/{v}" for v in store.committed_versions(spark, f"{base}/{name}")}
+            return spark.read.parquet(*(newest[end] for end in ends)).where(F.col("_epoch") >= epoch).join(last, "_run", "left_semi")
+
+        counts = counts.plus(checks_by_run.PartialCounts(earlier("violations"), earlier("keys")))
+    before = spark.read.parquet(reports[-1]).where(F.col("_run") == applied) if reports else None
+    found = checks_by_run.after_each_run(counts, runs).where(F.col("_run") > applied)
+    reports.append(store.write_version(checks_by_run.report(found, runs, before), f"{base}/reports", seq=count))
+    return spark.read.parquet(*reports).drop("_run")
+
+
+def raw_checks_by_run(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """All raw checks as they stood after each load, to see which load brought or cured which fault.
+
+    With the same ``warehouse`` folder, a later call only reads what was landed since.
+    """
+    return checked_runs(job_tables(spark, root, warehouse), f"{warehouse or new_run_dir(spark, 'raw_checks_by_run')}/checked_runs")
+
+
 def mart_report_of(m: ShopModels) -> DataFrame:
     """The mart business checks of a model graph."""
     return checks.mart_checks(m.mart_table("mart_daily_revenue"), m.mart_table("mart_top_products"),

@@ -55,13 +55,13 @@ def surplus_rows(key: str) -> Column:
     return F.count_if(valid) - F.count_distinct(F.when(valid, F.col(key)))
 
 
-def evaluate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule: check_name, severity, label, violation_count (one aggregate over ``df``)."""
-    agg = df.agg(*[r.measure.cast("bigint").alias(f"_r{i}") for i, r in enumerate(rules)])
+def evaluate(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
+    """One row per rule, and per group of ``by``: check_name, severity, label, violation_count (one aggregate over ``df``)."""
+    agg = df.groupBy(*by).agg(*[r.measure.cast("bigint").alias(f"_r{i}") for i, r in enumerate(rules)])
     entries = [F.struct(F.lit(r.name).alias("check_name"), F.lit(r.severity).alias("severity"),
                         F.lit(r.label).alias("label"), F.col(f"_r{i}").alias("violation_count"))
                for i, r in enumerate(rules)]
-    return agg.select(F.inline(F.array(*entries)))
+    return agg.select(*by, F.inline(F.array(*entries)))
 
 
 def row_count_check(df: DataFrame, name: str) -> DataFrame:

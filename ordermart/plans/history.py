@@ -78,8 +78,8 @@ def run_table(load_runs: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("load_mode") == "full_refresh", 1).otherwise(0)).over(upto).alias("_epoch"))
 
 
-def replay_rows(entity: Entity, raw: DataFrame, runs: DataFrame, cleaner) -> DataFrame:
-    """Cleaned raw rows with the run from which each is visible and its epoch.
+def placed(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Raw rows with the run from which each is visible (``_run``) and its epoch.
 
     A row of a succeeded batch is visible from that run until the next full
     refresh.  A row without a batch id cannot be placed in a batch; it is
@@ -87,14 +87,11 @@ def replay_rows(entity: Entity, raw: DataFrame, runs: DataFrame, cleaner) -> Dat
     (without a time: from the last run), and never expires.
     Rows of failed or unknown batches are never visible.
     """
-    cleaned = cleaner(raw, keep=("batch_id",)).where(F.col(entity.key).isNotNull())
     # A day landed twice has two runs of one id; its rows belong to the later one.
     once = runs.groupBy("batch_id").agg(F.max(F.struct("_run", "_epoch")).alias("_at")).select("batch_id", "_at.*")
-    placed = (cleaned.where(F.col("batch_id").isNotNull())
-              .join(F.broadcast(once), "batch_id")
-              .drop("batch_id"))
-    lone = cleaned.where(F.col("batch_id").isNull()).drop("batch_id")
-    run_type, epoch_type = placed.schema["_run"].dataType, placed.schema["_epoch"].dataType
+    batched = rows.where(F.col("batch_id").isNotNull()).join(F.broadcast(once), "batch_id")
+    lone = rows.where(F.col("batch_id").isNull())
+    run_type, epoch_type = batched.schema["_run"].dataType, batched.schema["_epoch"].dataType
     # One value per landing run.
     ends = [r[0] for r in runs.orderBy("_run").select("_until").collect()]
     ended = F.array(*[F.lit(e) for e in ends[:-1]]).cast("array<timestamp>")
@@ -102,7 +99,13 @@ def replay_rows(entity: Entity, raw: DataFrame, runs: DataFrame, cleaner) -> Dat
         F.size(F.filter(ended, lambda e: e <= F.col("ingested_at"))) + 1)
     lone = lone.select(*lone.columns, run_of.cast(run_type).alias("_run"))
     lone = lone.withColumn("_epoch", F.lit(None).cast(epoch_type))
-    return placed.unionByName(lone)
+    return batched.unionByName(lone)
+
+
+def replay_rows(entity: Entity, raw: DataFrame, runs: DataFrame, cleaner) -> DataFrame:
+    """Cleaned raw rows with a key, each with the run from which it is visible and its epoch (see ``placed``)."""
+    cleaned = cleaner(raw, keep=("batch_id",)).where(F.col(entity.key).isNotNull())
+    return placed(cleaned, runs).drop("batch_id")
 
 
 def known_states(replayed: DataFrame) -> DataFrame:
