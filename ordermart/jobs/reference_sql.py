@@ -346,6 +346,11 @@ ORPHAN_ORDER_LINES_SQL = _with(RUNS, STG_ORDERS_CTE, STG_ORDER_ITEMS_CTE) + """
 SELECT order_item_id, order_id, product_id, line_amount FROM stg_order_items i
 WHERE order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_orders o WHERE o.order_id = i.order_id)"""
 
+PRODUCT_SALES_SQL = _with(RUNS, STG_ORDERS_CTE, STG_ORDER_ITEMS_CTE) + f"""
+SELECT i.product_id, CAST(sum(i.quantity) AS BIGINT) AS units_sold, count(DISTINCT i.order_id) AS order_count,
+  CAST(sum(i.line_amount) AS DECIMAL(22,2)) AS revenue
+FROM stg_order_items i JOIN stg_orders o ON o.order_id = i.order_id WHERE o.{RECOGNISED} GROUP BY i.product_id"""
+
 HISTORY_VERSION_SUMMARY_SQL = """
 WITH s AS (SELECT customer_id, count(*) AS version_count, min(valid_from) AS first_version_from,
   max(valid_from) AS latest_version_from, count(*) FILTER (WHERE valid_to IS NULL) AS current_version_count
@@ -710,4 +715,5 @@ ORACLES = {
     "amend_churned_customers": AMEND_CHURNED_CUSTOMERS_SQL,
     "stream_latest_orders": STG_ORDERS_SQL,
     "stream_daily_revenue": MART_DAILY_REVENUE_SQL,
+    "stream_product_sales": PRODUCT_SALES_SQL,
 }

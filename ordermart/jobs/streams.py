@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from ordermart.jobs.common import tables
 from ordermart.operators.visibility import run_marks
-from ordermart.schemas import CUSTOMERS, ORDERS
+from ordermart.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
 from ordermart.session import new_run_dir
 from ordermart.sources import landing, store
 from ordermart.sources.landing import read_written
 from ordermart.streaming import customers as stream_customers
 from ordermart.streaming import orders as stream_orders
+from ordermart.streaming.product_sales import ProductSales, both
 from ordermart.streaming.sources import run_available, stream_parquet, use_disk_state
 
 
@@ -63,6 +64,20 @@ def stream_daily_revenue(spark: SparkSession, root: str, base: str | None = None
                         "avg_order_value")
 
 
+def stream_product_sales(spark: SparkSession, root: str, base: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep units, orders and revenue per product current from appended raw orders and order lines."""
+    t = tables(spark, root)
+    base = base or new_run_dir(spark, "stream_product_sales")
+    orders, lines = (stream_parquet(spark, _raw_path(root, e.raw_table), t.raw(e).schema, max_files_per_trigger) for e in (ORDERS, ORDER_ITEMS))
+    sales = ProductSales(spark, base, run_marks(t.load_runs))
+    run_available(both(orders, lines).writeStream.foreachBatch(sales.apply), f"{base}/_checkpoint")
+    found = sales.current()
+    if found is None:
+        return spark.createDataFrame([], "product_id string, units_sold bigint, order_count bigint, revenue decimal(22,2)")
+    return found
+
+
 def stream_land_pages(spark: SparkSession, root: str, base: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Land API pages as they arrive; batches are recorded once all available pages are landed."""
