@@ -4,64 +4,57 @@ from its checkpoint.  Each returns its final table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermart.jobs.common import tables
 from ordermart.operators.visibility import run_marks
+from ordermart.plans.marts import daily_revenue
 from ordermart.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
 from ordermart.session import new_run_dir
-from ordermart.sources import landing, store
+from ordermart.sources import landing
 from ordermart.sources.landing import read_written
 from ordermart.streaming import customers as stream_customers
-from ordermart.streaming import orders as stream_orders
+from ordermart.streaming.orders import OrderStream
 from ordermart.streaming.product_sales import ProductSales, both
-from ordermart.streaming.sources import run_available, stream_parquet, use_disk_state
+from ordermart.streaming.sources import run_available, stream_parquet
+from ordermart.streaming.state import newest, staged_changes
 
 
 def _raw_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _order_stream(spark: SparkSession, root: str, base: str, max_files_per_trigger: int | None) -> tuple[DataFrame, OrderStream]:
+    t = tables(spark, root)
+    stream = stream_parquet(spark, _raw_path(root, "raw_orders"), t.raw(ORDERS).schema, max_files_per_trigger)
+    return stream, OrderStream(spark, base, run_marks(t.load_runs))
+
+
 def stream_latest_orders(spark: SparkSession, root: str, base: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep staged orders current from appended raw order rows."""
-    t = tables(spark, root)
-    use_disk_state(spark)
     base = base or new_run_dir(spark, "stream_latest_orders")
-    marks = run_marks(t.load_runs)
-    stream = stream_parquet(spark, _raw_path(root, "raw_orders"), t.raw(ORDERS).schema, max_files_per_trigger)
+    stream, state = _order_stream(spark, root, base, max_files_per_trigger)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        stream_orders.upsert(batch, f"{base}/state", f"{base}/_work/{epoch}", keep_previous=False)
+        state.take_orders(batch, epoch)
 
-    run_available(stream_orders.latest_orders(stream, marks).writeStream.outputMode("update").foreachBatch(apply),
-                  f"{base}/_checkpoint")
-    return read_written(spark, f"{base}/state").select(*ORDERS.staged_columns)
+    run_available(stream.writeStream.foreachBatch(apply), f"{base}/_checkpoint")
+    rows = state.orders.changes()
+    if rows is None:
+        rows = staged_changes(tables(spark, root).raw(ORDERS).limit(0), ORDERS, state.marks)
+    return newest(rows, ORDERS).select(*ORDERS.staged_columns)
 
 
 def stream_daily_revenue(spark: SparkSession, root: str, base: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Maintain daily revenue from appended raw order rows, retracting changed orders from their old day."""
-    t = tables(spark, root)
-    use_disk_state(spark)
+    """Maintain daily revenue from appended raw order rows, taking changed orders off their old day."""
     base = base or new_run_dir(spark, "stream_daily_revenue")
-    marks = run_marks(t.load_runs)
-    stream = stream_parquet(spark, _raw_path(root, "raw_orders"), t.raw(ORDERS).schema, max_files_per_trigger)
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        work = f"{base}/_work/{epoch}"
-        previous = stream_orders.upsert(batch, f"{base}/state", work)
-        changed = spark.read.parquet(f"{work}/changed")
-        days = previous.select("order_date").unionByName(changed.select("order_date"))
-        state = spark.read.parquet(f"{base}/state")
-        daily = store.read_latest(spark, f"{base}/daily")
-        store.write_version(stream_orders.refresh_days(daily, state, days), f"{base}/daily", seq=epoch)
-
-    run_available(stream_orders.latest_orders(stream, marks).writeStream.outputMode("update").foreachBatch(apply),
-                  f"{base}/_checkpoint")
-    daily = store.read_latest(spark, f"{base}/daily")
-    return daily.select("order_date", "order_count", "customer_count", "gross_revenue", "net_revenue",
-                        "avg_order_value")
+    stream, state = _order_stream(spark, root, base, max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(state.take_revenue), f"{base}/_checkpoint")
+    daily = state.daily_revenue()
+    if daily is None:
+        return daily_revenue(staged_changes(tables(spark, root).raw(ORDERS).limit(0), ORDERS, state.marks))
+    return daily
 
 
 def stream_product_sales(spark: SparkSession, root: str, base: str | None = None,

@@ -1,74 +1,75 @@
-"""Staged order state and daily revenue maintained from a stream of raw order rows.
+"""Staged orders and daily revenue kept current from a stream of raw order rows.
 
-A streaming aggregate keeps, per cleaned order id, the row staging would keep
-(the greatest by updated_at, ingested_at, then the remaining columns), so late
-rows with older times never replace newer ones.  Each micro-batch emits the
-orders whose row changed; they are upserted into a state table split into hash
-buckets, and only the touched buckets are rewritten.
+The row of an order that staging would keep (the greatest by updated_at, ingested_at, then the remaining
+columns) is the same in whatever order rows arrive, so a micro-batch only appends its own.  Revenue
+changes by differences: an order that changed is taken off its old day and buyer and added to the new ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.visibility import RunMarks, with_visible_batch
-from ordermart.plans import marts
-from ordermart.plans.staging import clean_orders
-from ordermart.schemas import ORDERS
-from ordermart.sources.landing import read_written, write_batches
-from ordermart.sources.store import exists
-
-STATE_BUCKETS = 64
-TIE_ORDER = ["updated_at", "ingested_at"] + [c for c in ORDERS.staged_columns
-                                             if c not in ("order_id", "updated_at", "ingested_at")]
-
-
-def latest_orders(raw_stream: DataFrame, marks: RunMarks) -> DataFrame:
-    """Streaming aggregate: the current staged row per cleaned order id (update mode)."""
-    cleaned = clean_orders(with_visible_batch(raw_stream, marks)).where(F.col("order_id").isNotNull())
-    best = F.max(F.struct(*[F.col(c) for c in TIE_ORDER])).alias("_best")
-    return cleaned.groupBy("order_id").agg(best).select(
-        "order_id", *[F.col(f"_best.{c}").alias(c) for c in TIE_ORDER])
-
-
-def bucket(col: str = "order_id", n: int = STATE_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
-
-
-def upsert(changed: DataFrame, state_path: str, work_path: str, n_buckets: int = STATE_BUCKETS,
-           keep_previous: bool = True) -> DataFrame | None:
-    """Replace the rows of ``changed`` orders in the bucketed state table.
-
-    Returns the orders' previous rows (written to the work folder) when ``keep_previous``.  The work
-    folder belongs to one micro-batch: when that runs again after the state has changed, the previous
-    rows written the first time count, not the changed state.
-    """
-    spark = changed.sparkSession
-    changed = changed.withColumn("_bucket", bucket("order_id", n_buckets))
-    changed.write.mode("overwrite").parquet(f"{work_path}/changed")
-    changed = spark.read.parquet(f"{work_path}/changed")
-    state = read_written(spark, state_path)
-    if state is None:
-        previous = changed.limit(0)
-        merged = changed
-    else:
-        touched = state.join(changed.select("_bucket").distinct(), "_bucket", "left_semi")
-        previous = touched.join(changed.select("order_id"), "order_id", "left_semi")
-        merged = touched.join(changed.select("order_id"), "order_id", "left_anti").unionByName(changed)
-    if keep_previous and not exists(spark, f"{work_path}/previous/_SUCCESS"):
-        previous.write.mode("overwrite").parquet(f"{work_path}/previous")
-    merged.write.mode("overwrite").parquet(f"{work_path}/merged")
-    write_batches(spark.read.parquet(f"{work_path}/merged"), state_path, ("_bucket",))
-    return spark.read.parquet(f"{work_path}/previous") if keep_previous else None
-
-
-def refresh_days(daily: DataFrame | None, state: DataFrame, days: DataFrame) -> DataFrame:
-    """Daily revenue with the given days recomputed from the order state (others kept)."""
-    affected = days.select("order_date").distinct()
-    fresh = marts.daily_revenue(state.join(affected, state["order_date"].eqNullSafe(affected["order_date"]),
-                                           "left_semi"))
-    if daily is None:
-        return fresh
-    kept = daily.join(affected, daily["order_date"].eqNullSafe(affected["order_date"]), "left_anti")
-    return kept.unionByName(fresh)
+from ordermart.operators.visibility import RunMarks
+from ordermart.plans.marts import average, recognised
+from ordermart.schemas import MONEY, ORDERS, WIDE_MONEY
+from ordermart.streaming.state import AppendedState, newest, staged_changes
+
+SUMS = ("orders", "gross", "gross_known", "net", "net_known")
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    sums = [F.sum(c).cast(WIDE_MONEY if c in ("gross", "net") else "long").alias(c) for c in SUMS]
+    return changes.groupBy("order_date", "customer_id").agg(*sums)
+
+
+def _counted(orders: DataFrame, sign: int) -> DataFrame:
+    """What orders add to (1) or take from (-1) their day and buyer."""
+    def amount(c: str) -> Column:
+        return (sign * F.coalesce(c, F.lit(0))).cast(WIDE_MONEY)
+
+    def known(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), sign).otherwise(0)
+
+    return recognised(orders).select(
+        "order_date", "customer_id", F.lit(sign).alias("orders"), amount("subtotal").alias("gross"), known("subtotal").alias("gross_known"),
+        amount("total_amount").alias("net"), known("total_amount").alias("net_known"))
+
+
+class OrderStream:
+    """Orders, and revenue by day and buyer, kept under ``base``."""
+
+    def __init__(self, spark: SparkSession, base: str, marks: RunMarks):
+        self.marks = marks
+        self.orders = AppendedState(spark, f"{base}/orders", lambda rows: newest(rows, ORDERS))
+        self.revenue = AppendedState(spark, f"{base}/revenue", _summed)
+
+    def take_orders(self, batch: DataFrame, epoch: int) -> DataFrame:
+        """Append a micro-batch's orders and return them."""
+        return self.orders.append(staged_changes(batch, ORDERS, self.marks), epoch)
+
+    def take_revenue(self, batch: DataFrame, epoch: int) -> None:
+        """Append a micro-batch's orders and by how much they change the revenue."""
+        keys = self.take_orders(batch, epoch).select("order_id")
+
+        def state(before: int) -> DataFrame | None:
+            rows = self.orders.changes(before)
+            return None if rows is None else newest(rows.join(keys, "order_id", "left_semi"), ORDERS)
+
+        old, changes = state(epoch), _counted(state(epoch + 1), 1)
+        changed = _summed(changes if old is None else changes.unionByName(_counted(old, -1)))
+        self.revenue.append(changed.where(" OR ".join(f"{c} != 0" for c in SUMS)), epoch)
+
+    def daily_revenue(self) -> DataFrame | None:
+        """Revenue per order day as the daily revenue mart has it."""
+        changes = self.revenue.changes()
+        if changes is None:
+            return None
+
+        def total(c: str) -> Column:
+            return F.when(F.sum(f"{c}_known") > 0, F.sum(c)).cast(MONEY)
+
+        days = _summed(changes).where("orders > 0").groupBy("order_date").agg(
+            F.sum("orders").alias("order_count"), F.count("customer_id").alias("customer_count"),
+            total("gross").alias("gross_revenue"), total("net").alias("net_revenue"))
+        return days.withColumn("avg_order_value", average(F.col("net_revenue"), F.col("order_count")))

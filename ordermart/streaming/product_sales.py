@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.visibility import RunMarks, with_visible_batch
+from ordermart.operators.visibility import RunMarks
 from ordermart.plans.marts import recognised
-from ordermart.plans.staging import CLEANERS
 from ordermart.schemas import ORDER_ITEMS, ORDERS, WIDE_MONEY, Entity
-from ordermart.streaming.state import AppendedState
+from ordermart.streaming.state import AppendedState, newest, staged_changes
 
 SUMS = ("lines", "units", "units_known", "revenue", "revenue_known")
 
@@ -25,13 +24,6 @@ def both(orders: DataFrame, lines: DataFrame) -> DataFrame:
         lines.select(F.lit("order_items").alias("table"), F.struct("*").alias("order_items")), allowMissingColumns=True)
 
 
-def _newest(rows: DataFrame, entity: Entity) -> DataFrame:
-    """The row per key that staging keeps.  A partial aggregate, so merging merged rows changes nothing."""
-    order = ["updated_at", "ingested_at"] + [c for c in entity.staged_columns if c not in (entity.key, "updated_at", "ingested_at")]
-    best = rows.groupBy(entity.key).agg(F.max(F.struct(*order)).alias("_best"))
-    return best.select(entity.key, *[F.col(f"_best.{c}").alias(c) for c in order])
-
-
 def _summed(changes: DataFrame) -> DataFrame:
     sums = [F.sum(c).cast(WIDE_MONEY if c == "revenue" else "long").alias(c) for c in SUMS]
     return changes.groupBy("product_id", "order_id").agg(*sums)
@@ -42,22 +34,21 @@ class ProductSales:
 
     def __init__(self, spark: SparkSession, base: str, marks: RunMarks):
         self.marks = marks
-        self.orders = AppendedState(spark, f"{base}/orders", lambda rows: _newest(rows, ORDERS))
-        self.lines = AppendedState(spark, f"{base}/lines", lambda rows: _newest(rows, ORDER_ITEMS))
+        self.orders = AppendedState(spark, f"{base}/orders", lambda rows: newest(rows, ORDERS))
+        self.lines = AppendedState(spark, f"{base}/lines", lambda rows: newest(rows, ORDER_ITEMS))
         self.sales = AppendedState(spark, f"{base}/sales", _summed)
 
     def _staged(self, batch: DataFrame, entity: Entity) -> DataFrame:
         raw = batch.where(F.col("table") == entity.name).select(f"{entity.name}.*")
-        cleaned = CLEANERS[entity.name](with_visible_batch(raw, self.marks))
-        return _newest(cleaned.where(F.col(entity.key).isNotNull()), entity)
+        return staged_changes(raw, entity, self.marks)
 
     def _counted(self, concerned: DataFrame, before: int, sign: int) -> DataFrame | None:
         """Sales of some lines as they were before a micro-batch, added (1) or taken away (-1)."""
         lines, orders = self.lines.changes(before), self.orders.changes(before)
         if lines is None or orders is None:
             return None
-        lines = _newest(lines.join(concerned, "order_item_id", "left_semi"), ORDER_ITEMS)
-        orders = _newest(orders.join(lines.select("order_id"), "order_id", "left_semi"), ORDERS)
+        lines = newest(lines.join(concerned, "order_item_id", "left_semi"), ORDER_ITEMS)
+        orders = newest(orders.join(lines.select("order_id"), "order_id", "left_semi"), ORDERS)
 
         def known(c: str) -> Column:
             return F.when(F.col(c).isNotNull(), sign).otherwise(0)

@@ -28,18 +28,6 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-
-
-def use_disk_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, checkpointed) rather than on the JVM heap,
-    unless the session already names a state store.  State here is one row per key (per order)."""
-    current = spark.conf.get(STATE_PROVIDER, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(STATE_PROVIDER, ROCKSDB_STATE)
-
-
 def run_available(stream_writer, checkpoint: str) -> None:
     """Process everything available now (resuming from ``checkpoint``) and wait for the end."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

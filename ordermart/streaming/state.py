@@ -5,13 +5,30 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermart.operators.visibility import RunMarks, with_visible_batch
+from ordermart.plans.staging import CLEANERS
+from ordermart.schemas import Entity
 from ordermart.sources import store
 
 #: After this many micro-batches their changes are merged, so readers don't meet ever more small files.
 MERGE_EVERY = 50
 
 
+def newest(rows: DataFrame, entity: Entity) -> DataFrame:
+    """The row per key that staging keeps.  A partial aggregate, so merging merged rows changes nothing."""
+    order = ["updated_at", "ingested_at"] + [c for c in entity.staged_columns if c not in (entity.key, "updated_at", "ingested_at")]
+    best = rows.groupBy(entity.key).agg(F.max(F.struct(*order)).alias("_best"))
+    return best.select(entity.key, *[F.col(f"_best.{c}").alias(c) for c in order])
+
+
+def staged_changes(raw: DataFrame, entity: Entity, marks: RunMarks) -> DataFrame:
+    """A micro-batch's visible raw rows, cleaned, one per key."""
+    cleaned = CLEANERS[entity.name](with_visible_batch(raw, marks))
+    return newest(cleaned.where(F.col(entity.key).isNotNull()), entity)
+
+
 class AppendedState:
     """A table kept as changes by micro-batch under ``base``.
 

@@ -1,6 +1,6 @@
 """Streaming jobs end in the batch results; the daily refresh stops at the gate and resumes."""
 
-import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,13 +9,14 @@ from ordermart.jobs import landing as landing_jobs
 from ordermart.jobs import modelling, streams
 from ordermart.jobs.refresh import STEPS, daily_refresh
 from ordermart.operators.scd2_replay import replay
+from ordermart.operators.visibility import RunMarks
 from ordermart.plans.history import replay_rows, run_table, snapshot
 from ordermart.plans.staging import clean_customers, stage_customers
-from ordermart.schemas import CUSTOMERS
+from ordermart.schemas import CUSTOMERS, ORDERS
 from ordermart.session import new_run_dir
 from ordermart.streaming import customers as stream_customers
-from ordermart.streaming import orders as stream_orders
-from tests.builders import history_rows, load_runs, raw_customer, raw_customers
+from ordermart.streaming.orders import OrderStream
+from tests.builders import history_rows, load_runs, raw_customer, raw_customers, ts
 from tests.compare import multiset
 from tests.conftest import data_dir
 
@@ -124,16 +125,20 @@ def test_stream_customer_snapshot_matches_per_batch_loop(spark, tmp_path, files,
     assert multiset(got.collect()) == multiset(expected.collect())
 
 
-def test_a_repeated_micro_batch_returns_the_same_previous_orders(spark, tmp_path):
-    """After a stop between the state write and the revenue write, the batch runs again."""
-    schema = "order_id string, order_date date"
+def test_a_repeated_micro_batch_changes_revenue_once(spark):
+    """After a stop between the write of orders and that of revenue, the batch runs again."""
+    def orders(*rows):
+        common = {"order_status": "paid", "subtotal": Decimal("5.00"), "total_amount": Decimal("4.00"), "ingested_at": ts("2025-01-09 00:00:00")}
+        values = [common | {"order_id": key, "customer_id": buyer, "order_date": ts(f"2025-01-0{day} 10:00:00"), "updated_at": ts(f"2025-01-0{day} 10:00:00")} for key, buyer, day in rows]
+        return spark.createDataFrame([tuple(v.get(c) for c in ORDERS.raw_columns) for v in values], ORDERS.raw_schema)
 
-    def orders(day):
-        return spark.createDataFrame([("O1", dt.date(2025, 1, day))], schema)
-
-    state = str(tmp_path / "state")
-    stream_orders.upsert(orders(1), state, str(tmp_path / "work-0"))
+    state = OrderStream(spark, new_run_dir(spark, "test"), RunMarks(None, None, ()))
+    state.take_revenue(orders(("O1", "C1", 1), ("O2", "C1", 1), ("O3", None, 1)), 0)
+    moved = orders(("O1", "C1", 2))
+    state.take_orders(moved, 1)
     for _ in range(2):
-        previous = stream_orders.upsert(orders(2), state, str(tmp_path / "work-1"))
-        assert [r["order_date"] for r in previous.collect()] == [dt.date(2025, 1, 1)]
-        assert [r["order_date"] for r in spark.read.parquet(state).collect()] == [dt.date(2025, 1, 2)]
+        state.take_revenue(moved, 1)
+        got = {r["order_date"].day: tuple(r)[1:] for r in state.daily_revenue().collect()}
+        assert got == {1: (2, 1, Decimal("10.00"), Decimal("8.00"), Decimal("4.00")), 2: (1, 1, Decimal("5.00"), Decimal("4.00"), Decimal("4.00"))}
+    # The second batch wrote its order and two changed days, not the rest.
+    assert state.orders.changes().count() == 4 and state.revenue.changes().count() == 4
