@@ -38,6 +38,12 @@ def landing_latency(spark: SparkSession, root: str) -> DataFrame:
     return union_all(reports.landing_latency(t.raw(d), d) for d in DATASETS)
 
 
+def payload_field_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Fields the source began to send without a raw column for them, and declared ones it left out."""
+    t = tables(spark, root)
+    return union_all(reports.payload_field_changes(t.raw(d), ENTITIES[d]) for d in DATASETS)
+
+
 def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
     """Per landing run and order day that it changed: orders and net revenue before and after."""
     t = tables(spark, root)

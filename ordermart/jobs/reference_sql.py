@@ -286,6 +286,18 @@ UNION ALL SELECT 'products', max(updated_at) FROM vis_products
 UNION ALL SELECT 'orders', max(updated_at) FROM vis_orders
 UNION ALL SELECT 'order_items', max(updated_at) FROM vis_order_items"""
 
+PAYLOAD_FIELD_CHANGES_SQL = "WITH " + ", ".join(f"""
+p_{d} AS (SELECT ingested_at, json_keys(raw_payload) AS sent FROM raw_{d}
+  WHERE CASE WHEN json_valid(raw_payload) THEN json_type(raw_payload) = 'OBJECT' ELSE false END),
+d_{d} AS (SELECT column_name AS field FROM (DESCRIBE raw_{d})
+  WHERE column_name NOT IN ('ingested_at', 'batch_id', 'source_system', 'raw_payload')),
+c_{d} AS (SELECT '{d}' AS dataset, field, 'added' AS change, ingested_at
+    FROM (SELECT ingested_at, unnest(list_distinct(sent)) AS field FROM p_{d}) WHERE field NOT IN (SELECT field FROM d_{d})
+  UNION ALL SELECT '{d}', field, 'missing', ingested_at FROM p_{d}, d_{d} WHERE NOT list_contains(sent, field))"""
+    for d in ("customers", "products", "orders", "order_items")) + """
+SELECT dataset, field, change, count(*) AS record_count, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM (FROM c_customers UNION ALL FROM c_products UNION ALL FROM c_orders UNION ALL FROM c_order_items) GROUP BY ALL"""
+
 LOAD_AUDIT_SQL = """
 WITH c AS (
   SELECT batch_id, 'customers' AS dataset, count(*) AS n FROM raw_customers GROUP BY 1
@@ -668,6 +680,7 @@ ORACLES = {
     "new_vs_returning": NEW_VS_RETURNING_SQL,
     "high_water_marks": HIGH_WATER_MARKS_SQL,
     "load_audit": LOAD_AUDIT_SQL,
+    "payload_field_changes": PAYLOAD_FIELD_CHANGES_SQL,
     "staging_row_counts": STAGING_ROW_COUNTS_SQL,
     "status_value_counts": STATUS_VALUE_COUNTS_SQL,
     "duplicate_keys": DUPLICATE_KEYS_SQL,

@@ -268,3 +268,24 @@ def bought_together(stg_orders: DataFrame, stg_order_items: DataFrame) -> DataFr
         pairs = pairs.join(sold.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}")),
                            f"product_{side}")
     return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b")
+
+
+def payload_field_changes(raw: DataFrame, entity: Entity) -> DataFrame:
+    """Fields that payloads have without a declared column ('added'), and declared ones they lack ('missing').
+
+    Per field and change: the rows concerned and when the first and last of them were ingested.  Payloads
+    that aren't JSON objects are ignored; a field whose value is null is there.
+    """
+    declared = F.array(*[F.lit(name) for name, _ in entity.raw_fields])
+    # The key function alone also takes single quotes and text after the object.
+    whole = F.col("raw_payload").rlike(r'(?s)^\s*\{\s*(".*)?\}\s*$')
+    sent = F.json_object_keys(F.when(whole, F.col("raw_payload")))
+    rows = raw.select("ingested_at", sent.alias("sent")).where(F.col("sent").isNotNull())
+
+    def change(fields: Column, name: str) -> Column:
+        return F.transform(fields, lambda field: F.struct(field.alias("field"), F.lit(name).alias("change")))
+
+    changes = F.concat(change(F.array_except("sent", declared), "added"), change(F.array_except(declared, F.col("sent")), "missing"))
+    return rows.select("ingested_at", F.inline(changes)).groupBy("field", "change").agg(
+        F.count(F.lit(1)).alias("record_count"), F.min("ingested_at").alias("first_ingested_at"), F.max("ingested_at").alias("last_ingested_at")
+    ).select(F.lit(entity.name).alias("dataset"), "field", "change", "record_count", "first_ingested_at", "last_ingested_at")

@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 from ordermart.plans import checks, reports
-from ordermart.schemas import PRODUCTS
+from ordermart.schemas import CUSTOMERS, PRODUCTS
 from tests.builders import load_runs, ts
 
 
@@ -55,3 +55,16 @@ def test_not_null_tests_count_missing_values(spark):
     got = checks.not_null_tests(model).collect()
     assert len(got) == len(checks.NULLABLE) + sum(map(len, checks.REQUIRED.values()))
     assert {(r["failures"], r["status"]) for r in got} == {(1, "fail")}
+
+
+def test_payload_field_changes(spark):
+    """Made-up payloads: a new field, one named twice, a null value, missing fields, and text that is no object."""
+    fields = [name for name, _ in CUSTOMERS.raw_fields]
+    full = ", ".join(f'"{name}": null' for name in fields)
+    few = ", ".join(f'"{name}": 1' for name in fields if name != "phone")
+    payloads = [f"{{{full}}}", f'{{{full}, "tier": 1, "tier": 2}}', f'{{"Phone": 1, {few}}}', f'{{{few}, "tier": {{"x": 1}}}}', f"{{{few}}} x", f"[{{{few}}}]", "{'x': 1}", "", None]
+    rows = spark.createDataFrame([(ts(f"2025-01-0{i + 1} 00:00:00"), p) for i, p in enumerate(payloads)], "ingested_at timestamp, raw_payload string")
+    got = {(r["field"], r["change"]): (r["record_count"], r["first_ingested_at"].day, r["last_ingested_at"].day) for r in reports.payload_field_changes(rows, CUSTOMERS).collect()}
+    assert got == {("tier", "added"): (2, 2, 4), ("Phone", "added"): (1, 3, 3), ("phone", "missing"): (2, 3, 4)}
+    empty = reports.payload_field_changes(rows.where("raw_payload = '{}'").unionByName(rows.limit(0)), CUSTOMERS)
+    assert empty.collect() == []
