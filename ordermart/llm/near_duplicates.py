@@ -107,19 +107,22 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(own.hint("merge"), "a").join(other.hint("merge"), "b").filter(alike(F.size("codes_a"), F.size("codes_b"), both, percent)).select("a", "b")
 
 
+def only_stars(edges: DataFrame) -> bool:
+    """Whether every node of edges (a, b) either hangs on one other node or has others hang on it."""
+    ends = F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                   F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    nodes = edges.select(F.inline(ends)).groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.filter("up > 1 OR up + down > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of links (a, b): node and root, its smallest node.
 
     Each turn hangs every node's larger neighbours on its smallest one, then each node and its
     smaller neighbours on the smallest of these, until only stars are left.
     """
-    edges, before = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct(), "links"), None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        before = state
+    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct(), "links")
+    while not only_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         large = both.filter("b > a").join(lowest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
@@ -127,6 +130,8 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(lowest.hint("merge"), "a")
         small = small.select("a", F.col("low").alias("b")).unionByName(small.filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b")))
         edges = stored(small.distinct(), "links")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -100,6 +100,18 @@ def test_near_duplicates_against_all_pairs(documents, width):
     assert near_duplicates.duplicates(empty(documents), width).count() == 0
 
 
+def test_components_stop_once_only_stars_are_left(spark, monkeypatch):
+    written, stored = [], near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", lambda rows, name: written.append(name) or stored(rows, name))
+
+    def roots(links):
+        return {tuple(r) for r in near_duplicates.components(spark.createDataFrame(links, "a long, b long")).collect()}
+
+    assert roots([(1, 2), (3, 1), (5, 4), (4, 4)]) == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)}
+    assert len(written) == 1
+    assert roots([(i, i + 1) for i in range(9)] + [(20, 22), (21, 22)]) == {(i, 0) for i in range(10)} | {(20, 20), (21, 20), (22, 20)}
+
+
 def test_rarest_shingles_lose_no_pair(spark):
     """Every pair of sets that is similar enough is a candidate, whatever the sets' sizes."""
     rng = random.Random(8)
