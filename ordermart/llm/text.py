@@ -23,8 +23,9 @@ SLICE_BYTES = 2_000_000
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """The session with batches of texts that fit a Python worker."""
+    """The session with batches of texts that fit a Python worker, and larger shuffled shares, as texts shrink less."""
     prepare(spark)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
     spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")

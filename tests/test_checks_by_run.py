@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ordermart.jobs import quality
-from ordermart.plans import checks
+from ordermart.plans import checks, checks_by_run
 from ordermart.plans.history import placed, run_table
 from ordermart.schemas import ENTITIES
 from ordermart.session import new_run_dir
@@ -95,3 +95,17 @@ def test_last_run_agrees_with_the_report(spark, sf0001):
     last = rows.where(F.col("started_at") == rows.agg(F.max("started_at")).first()[0]).collect()
     report = quality.raw_check_report(spark, sf0001).collect()
     assert {(r["check_name"], r["violation_count"], r["status"]) for r in last} == {(r["check_name"], r["violation_count"], r["status"]) for r in report}
+
+
+def test_tasks_grow_with_the_keys(spark, monkeypatch):
+    shop, tasks, changes = Shop(spark, len(RUNS)), [], checks_by_run._key_changes
+
+    def seen(keys, n):
+        found = changes(keys, n)
+        tasks.append((n, found.rdd.getNumPartitions()))
+        return found
+
+    monkeypatch.setattr(checks_by_run, "_key_changes", seen)
+    monkeypatch.setattr(checks_by_run, "KEYS_PER_TASK", 10)
+    assert _figures(quality.checked_runs(shop, new_run_dir(spark, "test"))) == _whole_reports(shop)
+    assert tasks[0][0] == tasks[0][1] > 8
