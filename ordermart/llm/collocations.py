@@ -27,7 +27,7 @@ SHARDS = 8
 #: Phrases never cross these.
 ENDS = b".,;:!?\n\x0b\x0c\r"
 #: Texts whose phrases a task counts together, and the rows that it passes on at once.
-PART_BYTES, PART_ROWS = 16 << 20, 200_000
+PART_BYTES, PART_ROWS = 4 << 20, 100_000
 #: Places in the bitmap for each candidate, and the logarithms of the fewest and most in all (32 MB).
 PLACES, FEWEST, MOST = 16, 20, 28
 BUCKET = 32768
@@ -133,7 +133,7 @@ def phrase_counts(texts: DataFrame, longest: int, min_count: int) -> DataFrame:
             part = Part(langs, some)
             for length, starts, codes in part.phrases(longest, lambda length, codes: slice(None) if length == 1 else candidate(codes)):
                 if length == 1:
-                    words = pd.Series(1, index=np.array(langs, object)[part.owner[starts]]).groupby(level=0).sum()
+                    words = pd.Series(np.bincount(part.owner[starts], minlength=len(langs))).groupby(np.array(langs, object)).sum()
                     yield pd.DataFrame({"lang": words.index, "length": 0, "phrase": b"", "n": words.to_numpy()})
                 _, first, counts = np.unique(codes, return_index=True, return_counts=True)
                 for i in range(0, len(first), PART_ROWS):

@@ -2,8 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +52,23 @@ def test_collocations_against_counting(documents, monkeypatch, top):
     assert sorted(map(tuple, collocations.collocations(rows, min_count=20, top=top).collect())) == want
 
 
+def test_counting_phrases_takes_bounded_memory():
+    """20 MB of made-up words: two tasks that count their phrases have to fit one executor."""
+    text = " ".join(f"w{i * 7919 % 10007}" for i in range(20_000)).encode()
+    batches = (pd.DataFrame({"lang": "en", "text": [text] * 20}) for _ in range(9))
+    pairs = 0
+    tracemalloc.start()
+    try:
+        for langs, some in collocations.parts(batches):
+            for length, _, codes in collocations.Part(langs, some).phrases(2, lambda length, codes: slice(None)):
+                counts = np.unique(codes, return_counts=True)[1]
+                pairs += int(counts.sum()) if length == 2 else 0
+        assert tracemalloc.get_traced_memory()[1] < 120 << 20
+    finally:
+        tracemalloc.stop()
+    assert pairs == 180 * 19_999
+
+
 def test_products_beyond_64_bits(spark):
     n = 9 * 10**12
     rows = [("en", 0, "", n), ("en", 1, "a", n // 3 + 1), ("en", 1, "b", n // 7), ("en", 2, "a b", n // 8 - 5)]
