@@ -11,7 +11,6 @@ Scores add up the logarithms over a text's words, each closed by a space, and it
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,27 +27,33 @@ ORDER = 6
 SHARE = 1 << 22
 #: The token that ends a text; no word contains a newline.
 END = b"\n"
-SLICE = 8_000_000
+#: Rows that a counting task passes on at once.
+ROWS = 50_000
 #: Distinct words that a counting task holds before it passes their counts on.
-HELD = 500_000
+HELD = 250_000
 
 
-def sequence(texts: list[bytes]) -> tuple[np.ndarray, list[bytes], np.ndarray]:
-    """The texts' tokens as ids, END closing each, the distinct tokens, and token counts."""
-    ids, distinct, counts = T.words(texts, lower=True)
-    return np.insert(ids, np.cumsum(counts), len(distinct)), [*distinct, END], counts + 1
+def sequence(texts: list[bytes], ids: T.Ids | None = None) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """The texts' tokens as ids, END closing each, the distinct tokens, END first, and token counts."""
+    ids, distinct, counts = T.words(texts, lower=True, ids=T.Ids({END: 0}) if ids is None else ids)
+    return np.insert(ids, np.cumsum(counts), 0), distinct, counts + 1
 
 
 def number(part: bytes) -> int:
     return int.from_bytes(part, "big")
 
 
-def heads_of(ids: np.ndarray, distinct: list[bytes]) -> np.ndarray:
-    """For each token seven bytes: the four before it and the first three of it, zeros where END cuts
-    either short.  A word brings the space that closes it; a text begins after an END."""
-    before = np.array([number((b" " + w + b" ")[-4:]) if w != END else number(END) for w in distinct], np.int64)
+def edges_of(distinct: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's last four bytes and its first three, zeros where END cuts either short.  A word brings the
+    space that closes it."""
+    last = np.array([number((b" " + w + b" ")[-4:]) if w != END else number(END) for w in distinct], np.int64)
     first = np.array([number((w + b" ")[:3].ljust(3, b"\0")) if w != END else END[0] << 16 for w in distinct], np.int64)
-    return before[np.roll(ids, 1)] << 24 | first[ids]
+    return last, first
+
+
+def heads_of(ids: np.ndarray, last: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each token seven bytes: the four before it and the first three of it.  A text begins after an END."""
+    return last[np.roll(ids, 1)] << 24 | first[ids]
 
 
 def head_strings(heads: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,31 +77,60 @@ def rest_strings(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return code[own], np.minimum(place[own] + 1, ORDER + 1), np.maximum(sizes - 4, 0)
 
 
+def totals(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sums of their counts."""
+    key, count = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(key)
+    key, count = key[order], count[order]
+    new = np.ones(len(key), bool)
+    new[1:] = key[1:] != key[:-1]
+    return key[new], np.add.reduceat(count, np.flatnonzero(new))
+
+
+def string_counts(words: list[bytes], times: np.ndarray, heads: np.ndarray, head_times: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The strings of some words and heads, as keys with their size above them, and how often each occurs.
+
+    They come in parts, each with its own counts.
+    """
+    # Sizes go above the string's bytes, so strings of different sizes stay apart.
+    for i in range(0, len(heads), ROWS):
+        code, size, of = head_strings(heads[i : i + ROWS])
+        yield totals([code | size << 56], [head_times[i : i + ROWS][of]])
+    for i in range(0, len(words), ROWS):
+        code, size, each = rest_strings(words[i : i + ROWS])
+        yield totals([code | size << 56], [np.repeat(times[i : i + ROWS], each)])
+
+
 def counts_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Local counts: rows of size 0 are word hashes, others strings of that many bytes."""
-    def passed(held: Counter, heads: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
-        words, times = list(held), np.fromiter(held.values(), np.int64, len(held))
-        head, at = np.unique(np.concatenate([h for h, _ in heads]), return_inverse=True)
-        head_times = np.bincount(at, np.concatenate([n for _, n in heads])).astype(np.int64)
-        code, size, of = head_strings(head)
-        rest, rest_size, each = rest_strings(words)
-        # Sizes go above the string's bytes, so strings of different sizes stay apart.
-        key, at = np.unique(np.concatenate([code | size << 56, rest | rest_size << 56]), return_inverse=True)
-        total = np.bincount(at, np.concatenate([head_times[of], np.repeat(times, each)]), len(key)).astype(np.int64)
-        return pd.DataFrame({"size": np.concatenate([np.zeros(len(words), np.int32), (key >> 56).astype(np.int32)]),
-                             "key": np.concatenate([T.hashed(words).view(np.int64), key & ((1 << 56) - 1)]), "n": np.concatenate([times, total])})
-
-    held: Counter = Counter()
-    heads: list[tuple[np.ndarray, np.ndarray]] = []
-    for some in T.slices((bytes(x) for frame in frames for x in frame["text"]), 2 * SLICE):
-        ids, distinct, _ = sequence(some)
-        held.update(dict(zip(distinct, np.bincount(ids, minlength=len(distinct)).tolist(), strict=True)))
-        heads.append(np.unique(heads_of(ids, distinct), return_counts=True))
+    def passed(words: list[bytes]) -> Iterator[pd.DataFrame]:
+        for i in range(0, len(words), ROWS):
+            yield pd.DataFrame({"size": np.int32(0), "key": T.hashed(words[i : i + ROWS]).view(np.int64), "n": times[i : i + ROWS]})
+        for key, n in string_counts(words, times, *totals(heads, head_times)):
+            yield pd.DataFrame({"size": (key >> 56).astype(np.int32), "key": key & ((1 << 56) - 1), "n": n})
+
+    def empty() -> tuple:
+        return T.Ids({END: 0}), np.zeros(0, np.int64), np.zeros((2, 0), np.int64), [], []
+
+    held, times, edges, heads, head_times = empty()
+    # Words keep their ids from slice to slice, so small slices cost little more than large ones.
+    for some in T.slices((bytes(x) for frame in frames for x in frame["text"])):
+        ids, distinct, _ = sequence(some, held)
+        edges = np.concatenate([edges, edges_of(distinct[edges.shape[1]:])], axis=1)
+        now = np.bincount(ids, minlength=len(distinct))
+        now[: len(times)] += times
+        times = now
+        head, n = np.unique(heads_of(ids, *edges), return_counts=True)
+        heads.append(head)
+        head_times.append(n)
+        if sum(map(len, heads)) > 2 * HELD:
+            head, n = totals(heads, head_times)
+            heads, head_times = [head], [n]
         if len(held) > HELD:
-            yield passed(held, heads)
-            held, heads = Counter(), []
-    if held:
-        yield passed(held, heads)
+            yield from passed(distinct)
+            held, times, edges, heads, head_times = empty()
+    if heads:
+        yield from passed(list(held))
 
 
 @dataclass
@@ -190,11 +224,11 @@ def scored(corpus: Corpus, text: str = "text") -> Column:
     @F.pandas_udf("n_tokens long, score double, base double, n_known long, rare array<long>, inner array<long>, outer array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
         out = []
-        for some in T.slices((bytes(x) for x in texts), SLICE):
+        for some in T.slices((bytes(x) for x in texts)):
             ids, distinct, counts = sequence(some)
             code, size, each = rest_strings(distinct)
             logs, inner = split(code | size << 56, np.repeat(np.arange(len(distinct)), each), len(distinct), ids, counts)
-            heads, at = np.unique(heads_of(ids, distinct), return_inverse=True)
+            heads, at = np.unique(heads_of(ids, *edges_of(distinct)), return_inverse=True)
             code, size, of = head_strings(heads)
             code &= (1 << 8 * size) - 1
             more, outer = split(code | size << 56, of, len(heads), at, counts)

@@ -57,15 +57,20 @@ def slices(texts: Iterable[bytes], size: int = SLICE_BYTES) -> Iterator[list[byt
         yield held
 
 
-class _Ids(dict):
+class Ids(dict):
+    """Words numbered in the order in which they are first asked for."""
+
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
         return number
 
 
-def words(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, list[bytes], np.ndarray]:
-    """The texts' words in order as ids, the distinct words by id, and each text's word count."""
-    ids = _Ids()
+def words(texts: list[bytes], lower: bool = False, ids: Ids | None = None) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """The texts' words in order as ids, the distinct words by id, and each text's word count.
+
+    Words already in ``ids`` keep their numbers, and new ones are added to it.
+    """
+    ids = Ids() if ids is None else ids
     parts = []
     for text in texts:
         own = (text.lower() if lower else text).split()

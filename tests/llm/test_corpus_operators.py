@@ -5,10 +5,12 @@ All texts are made up for these tests.
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -248,6 +250,21 @@ def test_unigram_scores_and_a_proper_byte_model(documents):
     assert len(logs) == 256 and (10**logs).sum() == pytest.approx(1, abs=1e-6)
 
 
+def test_counting_bytes_takes_bounded_memory():
+    """24 MB of made-up words, most of them new: two tasks that count them have to fit one executor."""
+    numbers = np.random.default_rng(3).integers(0, 1 << 20, (600, 5000))
+    frames = (pd.DataFrame({"text": [" ".join(map(hex, row)).encode() for row in some]}) for some in np.split(numbers, 60))
+    tokens = 0
+    tracemalloc.start()
+    try:
+        for out in byte_model.counts_of(frames):
+            tokens += int(out["n"][out["size"] == 0].sum())
+        assert tracemalloc.get_traced_memory()[1] < 250 << 20
+    finally:
+        tracemalloc.stop()
+    assert tokens == numbers.size + len(numbers)
+
+
 @pytest.mark.parametrize("share", [20, 1 << 22])
 def test_byte_model_uses_every_string_however_rare(documents, monkeypatch, share):
     monkeypatch.setattr(byte_model, "SHARE", share)
