@@ -33,21 +33,25 @@ ROWS = 50_000
 HELD = 250_000
 
 
-def sequence(texts: list[bytes], ids: T.Ids | None = None) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+def sequence(texts: list[bytes], ids: dict[bytes, int] | None = None) -> tuple[np.ndarray, list[bytes], np.ndarray]:
     """The texts' tokens as ids, END closing each, the distinct tokens, END first, and token counts."""
-    ids, distinct, counts = T.words(texts, lower=True, ids=T.Ids({END: 0}) if ids is None else ids)
+    ids, distinct, counts = T.words(texts, lower=True, ids={END: 0} if ids is None else ids)
     return np.insert(ids, np.cumsum(counts), 0), distinct, counts + 1
 
 
-def number(part: bytes) -> int:
-    return int.from_bytes(part, "big")
-
-
 def edges_of(distinct: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Each token's last four bytes and its first three, zeros where END cuts either short.  A word brings the
     space that closes it."""
-    last = np.array([number((b" " + w + b" ")[-4:]) if w != END else number(END) for w in distinct], np.int64)
-    first = np.array([number((w + b" ")[:3].ljust(3, b"\0")) if w != END else END[0] << 16 for w in distinct], np.int64)
+    # Both lie at fixed places of the padded tokens, so one pass over the joined bytes finds them all.
+    padded = [b"\0 " + w + b" \0" if w != END else b"\0\0" + END + b"\0\0\0" + END + b"\0" for w in distinct]
+    joined = np.frombuffer(b"".join(padded), np.uint8)
+    sizes = np.fromiter(map(len, padded), np.int64, len(padded))
+    ends = np.cumsum(sizes)
+    last, first = np.zeros((2, len(padded)), np.int64)
+    for at in range(4):
+        last = last << 8 | joined[ends - 5 + at]
+    for at in range(3):
+        first = first << 8 | joined[ends - sizes + 2 + at]
     return last, first
 
 
@@ -110,7 +114,7 @@ def counts_of(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"size": (key >> 56).astype(np.int32), "key": key & ((1 << 56) - 1), "n": n})
 
     def empty() -> tuple:
-        return T.Ids({END: 0}), np.zeros(0, np.int64), np.zeros((2, 0), np.int64), [], []
+        return {END: 0}, np.zeros(0, np.int64), np.zeros((2, 0), np.int64), [], []
 
     held, times, edges, heads, head_times = empty()
     # Words keep their ids from slice to slice, so small slices cost little more than large ones.
@@ -211,39 +215,50 @@ def scored(corpus: Corpus, text: str = "text") -> Column:
     known, times, strings, string_logs = corpus.known, corpus.times, corpus.strings, corpus.logs
     base = np.log10((times + 1) / (corpus.tokens + corpus.words + 1))
 
-    def split(key: np.ndarray, of: np.ndarray, n: int, items: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """For n items, each with strings: the frequent strings' logs by place, and the others by text."""
+    def split(key: np.ndarray, of: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For n items, each with strings: the sum of the frequent strings' logs, the number of others, and the others."""
         place = np.minimum(np.searchsorted(strings, key), max(len(strings) - 1, 0))
         hit = strings[place] == key if len(strings) else np.zeros(len(key), bool)
-        logs = np.bincount(of[hit], string_logs[place[hit]], n)[items]
-        order = np.argsort(of[~hit], kind="stable")
-        others = np.bincount(of[~hit], minlength=n)
-        ends = np.cumsum(T.summed(others[items], counts))
-        return logs, np.split(picked(key[~hit][order], others, items), ends[:-1])
+        of_others = of[~hit]
+        order = np.argsort(of_others, kind="stable")
+        return np.bincount(of[hit], string_logs[place[hit]], n), np.bincount(of_others, minlength=n), key[~hit][order]
+
+    def learned_of(words: list[bytes]) -> tuple[np.ndarray, ...]:
+        """What the scores of texts need of each word: log, number of rare strings, edges, hash, whether it's
+        frequent, and its base score; then the rare strings of all words."""
+        code, size, each = rest_strings(words)
+        logs, others, rare = split(code | size << 56, np.repeat(np.arange(len(words)), each), len(words))
+        keys = T.hashed(words).view(np.int64)
+        place = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+        frequent = known[place] == keys if len(known) else np.zeros(len(keys), bool)
+        value = np.where(frequent, base[place], 0) if len(known) else np.zeros(len(keys))
+        return logs, others, *edges_of(words), keys, frequent, value, rare
+
+    def shares(found: np.ndarray, numbers: np.ndarray, items: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+        """Each text's strings, where numbers has how many each item has."""
+        ends = np.cumsum(T.summed(numbers[items], counts))
+        return np.split(picked(found, numbers, items), ends[:-1])
 
     @F.pandas_udf("n_tokens long, score double, base double, n_known long, rare array<long>, inner array<long>, outer array<long>")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        out = []
-        for some in T.slices((bytes(x) for x in texts)):
-            ids, distinct, counts = sequence(some)
-            code, size, each = rest_strings(distinct)
-            logs, inner = split(code | size << 56, np.repeat(np.arange(len(distinct)), each), len(distinct), ids, counts)
-            heads, at = np.unique(heads_of(ids, *edges_of(distinct)), return_inverse=True)
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        held, of_words = {END: 0}, learned_of([])
+        # Words keep what was found for them from slice to slice; most of a slice's words were in an earlier one.
+        for some in T.slices(bytes(x) for texts in batches for x in texts):
+            if len(held) > HELD:
+                held, of_words = {END: 0}, learned_of([])
+            ids, distinct, counts = sequence(some, held)
+            of_words = [np.concatenate(x) for x in zip(of_words, learned_of(distinct[len(of_words[0]):]))]
+            logs, others, last, first, keys, frequent, value, rest = of_words
+            heads, at = np.unique(heads_of(ids, last, first), return_inverse=True)
             code, size, of = head_strings(heads)
             code &= (1 << 8 * size) - 1
-            more, outer = split(code | size << 56, of, len(heads), at, counts)
-            logs += more
-            keys = T.hashed(distinct).view(np.int64)
-            place = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-            frequent = known[place] == keys if len(known) else np.zeros(len(keys), bool)
-            value = np.where(frequent, base[place], 0) if len(known) else np.zeros(len(keys))
+            head_logs, head_others, outer = split(code | size << 56, of, len(heads))
             rare = ~frequent[ids]
             ends = np.cumsum(T.summed(rare.astype(np.int64), counts))
-            out.append(pd.DataFrame({
-                "n_tokens": counts, "score": T.summed(logs, counts), "base": T.summed(value[ids], counts),
+            yield pd.DataFrame({
+                "n_tokens": counts, "score": T.summed(logs[ids] + head_logs[at], counts), "base": T.summed(value[ids], counts),
                 "n_known": T.summed(frequent[ids].astype(np.int64), counts), "rare": np.split(keys[ids[rare]], ends[:-1]),
-                "inner": inner, "outer": outer}))
-        return pd.concat(out, ignore_index=True)
+                "inner": shares(rest, others, ids, counts), "outer": shares(outer, head_others, at, counts)})
 
     return score(T.raw(text))
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -57,31 +59,30 @@ def slices(texts: Iterable[bytes], size: int = SLICE_BYTES) -> Iterator[list[byt
         yield held
 
 
-class Ids(dict):
-    """Words numbered in the order in which they are first asked for."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
-
-
-def words(texts: list[bytes], lower: bool = False, ids: Ids | None = None) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+def words(texts: list[bytes], lower: bool = False, ids: dict[bytes, int] | None = None) -> tuple[np.ndarray, list[bytes], np.ndarray]:
     """The texts' words in order as ids, the distinct words by id, and each text's word count.
 
-    Words already in ``ids`` keep their numbers, and new ones are added to it.
+    Words already in ``ids`` keep their numbers, and new ones are added to it.  Arrow splits and numbers
+    the words, so Python handles each distinct one once, not each occurrence.
     """
-    ids = Ids() if ids is None else ids
-    parts = []
-    for text in texts:
-        own = (text.lower() if lower else text).split()
-        parts.append(np.fromiter(map(ids.__getitem__, own), np.int32, len(own)))
-    counts = np.array([len(x) for x in parts], np.int64)
-    return np.concatenate(parts) if parts else np.zeros(0, np.int32), list(ids), counts
+    trimmed = [(text.lower() if lower else text).strip() for text in texts]
+    # Arrow's split would give an empty text one empty word.
+    full = np.array([len(x) > 0 for x in trimmed], bool)
+    split = pc.ascii_split_whitespace(pa.array([x for x in trimmed if x], pa.binary()).view(pa.string()))
+    counts = np.zeros(len(texts), np.int64)
+    counts[full] = pc.list_value_length(split).to_numpy()
+    found = split.flatten().dictionary_encode()
+    distinct, numbers = found.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist(), found.indices.to_numpy()
+    if ids is None:
+        return numbers, distinct, counts
+    new = [x for x in distinct if x not in ids]
+    ids.update(zip(new, range(len(ids), len(ids) + len(new))))
+    return np.fromiter(map(ids.__getitem__, distinct), np.int32, len(distinct))[numbers], list(ids), counts
 
 
 def hashed(distinct: Iterable[bytes]) -> np.ndarray:
     """A 64-bit hash for each word."""
-    return np.array([xxhash.xxh3_64_intdigest(x) for x in distinct], np.uint64)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -24,6 +24,7 @@ from ordermart.llm import (
     quality,
     repeats,
     site_quality,
+    text,
     toxicity,
 )
 
@@ -250,6 +251,17 @@ def test_unigram_scores_and_a_proper_byte_model(documents):
     assert len(logs) == 256 and (10**logs).sum() == pytest.approx(1, abs=1e-6)
 
 
+def test_numbering_words_costs_no_object_for_each_occurrence():
+    tracemalloc.start()
+    try:
+        ids, distinct, counts = text.words([b" one\ttwo " * 500_000, b"", b" \n", b"two\x0bThree\xff"], lower=True)
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
+    assert distinct == [b"one", b"two", b"three\xff"] and counts.tolist() == [1_000_000, 0, 0, 2]
+    assert ids[:3].tolist() == [0, 1, 0] and ids[-2:].tolist() == [1, 2]
+
+
 def test_counting_bytes_takes_bounded_memory():
     """24 MB of made-up words, most of them new: two tasks that count them have to fit one executor."""
     numbers = np.random.default_rng(3).integers(0, 1 << 20, (600, 5000))
